@@ -17,10 +17,12 @@ from zipmarts.plans.models import Models
 from zipmarts.sources import tables
 
 MICROS_PER_HOUR = 3_600_000_000.0
+# Request columns the resolution-time and backlog jobs read.
+_DURATION_COLUMNS = ["agency", "created_at", "closed_at"]
 
 
-def _zip_requests(m: Models) -> DataFrame:
-    return m.stg_311_requests.where(F.col("zip_code").isNotNull())
+def _zip_requests(m: Models, *cols: str) -> DataFrame:
+    return m.requests("zip_code", *cols).where(F.col("zip_code").isNotNull())
 
 
 def monthly_complaints(requests: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def monthly_complaints(requests: DataFrame) -> DataFrame:
 
 
 def monthly_complaints_by_zip(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_complaints(Models.from_folder(spark, folder).stg_311_requests)
+    return monthly_complaints(Models.from_folder(spark, folder).requests("zip_code", "created_at", "request_status"))
 
 
 def type_counts_per_zip(requests: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def top_types_per_zip(requests: DataFrame, k: int = 3) -> DataFrame:
 
 
 def complaint_type_rank_per_zip(spark: SparkSession, folder: str) -> DataFrame:
-    return top_types_per_zip(Models.from_folder(spark, folder).stg_311_requests)
+    return top_types_per_zip(Models.from_folder(spark, folder).requests("zip_code", "complaint_type"))
 
 
 def closed_durations(requests: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def resolution_times(requests: DataFrame) -> DataFrame:
 
 
 def agency_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
-    return resolution_times(Models.from_folder(spark, folder).stg_311_requests)
+    return resolution_times(Models.from_folder(spark, folder).requests(*_DURATION_COLUMNS))
 
 
 def approx_resolution_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +99,7 @@ def approx_resolution_percentiles(spark: SparkSession, folder: str) -> DataFrame
     1 / accuracy of the group size) and merges sketches map-side, so it is
     cheap for the full history and every returned value is an observed one.
     """
-    durations = closed_durations(Models.from_folder(spark, folder).stg_311_requests)
+    durations = closed_durations(Models.from_folder(spark, folder).requests(*_DURATION_COLUMNS))
     hours = F.col("micros") / MICROS_PER_HOUR
     pct = F.percentile_approx(hours, [0.5, 0.9, 0.99], 10000)
     agg = durations.groupBy("agency").agg(F.count(F.lit(1)).alias("closed_requests"), pct.alias("p"))
@@ -138,7 +140,7 @@ def backlog(requests: DataFrame, first_year: int = 2010, last_year: int = 2025)
 
 
 def open_backlog_by_agency(spark: SparkSession, folder: str) -> DataFrame:
-    return backlog(Models.from_folder(spark, folder).stg_311_requests)
+    return backlog(Models.from_folder(spark, folder).requests(*_DURATION_COLUMNS))
 
 
 def _requests_per_zip(m: Models) -> DataFrame:
@@ -146,7 +148,8 @@ def _requests_per_zip(m: Models) -> DataFrame:
 
 
 def _lots_per_zip(m: Models) -> DataFrame:
-    return m.stg_pluto.where(F.col("zip_code").isNotNull()).groupBy("zip_code").agg(
+    lots = m.lots("zip_code", "residential_units", "assessed_total_value")
+    return lots.where(F.col("zip_code").isNotNull()).groupBy("zip_code").agg(
         F.count(F.lit(1)).alias("tax_lot_count"),
         F.sum(F.col("residential_units").cast("long")).alias("residential_units"),
         F.avg("assessed_total_value").alias("mean_value"),
@@ -159,7 +162,7 @@ def _businesses_per_zip(m: Models) -> DataFrame:
 
 def land_use_mix(m: Models) -> DataFrame:
     """Complaint volume of ZIPs grouped by their dominant land use (most lots, ties to smallest code)."""
-    lots = m.stg_pluto.where(F.col("zip_code").isNotNull())
+    lots = m.lots("zip_code", "land_use_code").where(F.col("zip_code").isNotNull())
     code_counts = lots.where(F.col("land_use_code").isNotNull()).groupBy("zip_code", "land_use_code").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -218,11 +221,11 @@ def zip_features(m: Models) -> DataFrame:
 def zip_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per ZIP: volume, 2025 volume, top type, businesses and housing."""
     m = Models.from_folder(spark, folder)
-    reqs = _zip_requests(m).groupBy("zip_code").agg(
+    reqs = _zip_requests(m, "created_at").groupBy("zip_code").agg(
         F.count(F.lit(1)).alias("complaints"),
         F.count_if(F.year("created_at") == 2025).alias("complaints_2025"),
     )
-    top = top_types_per_zip(m.stg_311_requests, k=1).select("zip_code", F.col("complaint_type").alias("top_complaint_type"))
+    top = top_types_per_zip(m.requests("zip_code", "complaint_type"), k=1).select("zip_code", F.col("complaint_type").alias("top_complaint_type"))
     lots = _lots_per_zip(m).select("zip_code", "residential_units")
     joined = reqs.join(_businesses_per_zip(m), "zip_code", "full").join(lots, "zip_code", "full").join(top, "zip_code", "left")
     complaints = F.coalesce(F.col("complaints"), F.lit(0)).cast("long")
@@ -258,7 +261,7 @@ def approx_top_complaint_types(spark: SparkSession, folder: str, share: float =
     bound of a heavy-hitter sketch at lower cost than building one. The total
     is computed in the same aggregate as a window over the (small) type table.
     """
-    requests = Models.from_folder(spark, folder).stg_311_requests
+    requests = Models.from_folder(spark, folder).requests("complaint_type")
     typed = requests.select(normalize_text("complaint_type").alias("complaint_type"))
     counts = typed.groupBy("complaint_type").agg(F.count(F.lit(1)).alias("approx_requests"))
     total = F.sum("approx_requests").over(Window.partitionBy(F.lit(0)))
@@ -305,4 +308,4 @@ def volume_forecast(requests: DataFrame, first_year: int = 2015, last_year: int
 
 
 def complaint_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return volume_forecast(Models.from_folder(spark, folder).stg_311_requests)
+    return volume_forecast(Models.from_folder(spark, folder).requests("zip_code", "created_at"))

@@ -126,7 +126,7 @@ def cause_features(m: Models) -> DataFrame:
     Adds to ``zip_features`` the share of lots per land-use group, the mean
     floor count and the mean year built, each from the keyed lot table.
     """
-    lots = m.stg_pluto.where(F.col("zip_code").isNotNull())
+    lots = m.lots("zip_code", "floor_count", "year_built", "land_use_code").where(F.col("zip_code").isNotNull())
     built = lots.groupBy("zip_code").agg(
         F.avg("floor_count").alias("mean_floors"),
         F.avg(F.when(F.col("year_built") > 0, F.col("year_built"))).alias("mean_year_built"),

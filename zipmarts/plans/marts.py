@@ -22,6 +22,8 @@ from zipmarts.functions import decode_borough, guarded_ratio, int_avg
 from zipmarts.plans.staging import active_licenses, latest_year_only, with_zip
 
 GROUP = ["zip_code", "borough"]
+# Lot columns the built-environment mart reads.
+UNIT_COLUMNS = ["zip_code", "borough", "year_built", "assessed_total_value", "residential_units"]
 
 
 def business_density(licenses: DataFrame, latest_only: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipmarts.functions import try_int
+from zipmarts.operators.incremental import latest_per_key
 from zipmarts.plans import marts, staging
 from zipmarts.sources import tables
 
@@ -58,6 +59,26 @@ class Models:
     def stg_pluto(self) -> DataFrame:
         return staging.stage_lots(self.raw_lots)
 
+    def requests(self, *columns: str) -> DataFrame:
+        """The latest version of each request, restricted to ``columns`` (plus request_id).
+
+        Same rows as ``stg_311_requests``: versions still tied on the order
+        are identical rows, so dedup on a projection picks the same values.
+        Only the key, the order and the wanted columns are shuffled, which
+        keeps long text such as descriptors out of the exchange.
+        """
+        cols = [c for c in columns if c != "request_id"]
+        order = [c for c in staging.REQUEST_ORDER if c not in cols]
+        typed = staging.typed_requests(self.raw_requests).select("request_id", *cols, *order)
+        return latest_per_key(typed, "request_id", staging.REQUEST_ORDER).select("request_id", *cols)
+
+    def lots(self, *columns: str) -> DataFrame:
+        """The latest row of each tax lot, restricted to ``columns`` (plus bbl)."""
+        cols = [c for c in columns if c != "bbl"]
+        order = [c for c in staging.LOT_ORDER if c not in cols]
+        typed = staging.typed_lots(self.raw_lots).select("bbl", *cols, *order)
+        return latest_per_key(typed, "bbl", staging.LOT_ORDER).select("bbl", *cols)
+
     @cached_property
     def active_licenses(self) -> DataFrame:
         return staging.active_licenses(self.stg_issued_licenses)
@@ -72,11 +93,11 @@ class Models:
 
     @cached_property
     def mart_complaints_by_zip(self) -> DataFrame:
-        return marts.complaints_by_zip(self._grouped(self.stg_311_requests))
+        return marts.complaints_by_zip(self._grouped(self.requests("zip_code", "borough", "complaint_type")))
 
     @cached_property
     def mart_resident_units(self) -> DataFrame:
-        return marts.resident_units(self._grouped(self.stg_pluto))
+        return marts.resident_units(self._grouped(self.lots(*marts.UNIT_COLUMNS)))
 
     @cached_property
     def mart_business_complaint_per_zip(self) -> DataFrame:
@@ -157,7 +178,7 @@ def complaints_per_business_exact(spark: SparkSession, folder: str) -> DataFrame
 
 def resident_units_exact_avg(spark: SparkSession, folder: str) -> DataFrame:
     """The built-environment mart with a fractional mean year built."""
-    return marts.resident_units(Models.from_folder(spark, folder).stg_pluto, exact=True)
+    return marts.resident_units(Models.from_folder(spark, folder).lots(*marts.UNIT_COLUMNS), exact=True)
 
 
 def complaint_land_value_by_borough(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,8 @@ UNIQUE_CHECKED = [
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Key values found in more than one row of the staged models."""
     m = Models.from_folder(spark, folder)
-    return union_all([duplicate_keys(m.model(t), t, c) for t, c in UNIQUE_CHECKED])
+    keyed = {"stg_311_requests": m.requests(), "stg_pluto": m.lots()}
+    return union_all([duplicate_keys(keyed[t] if t in keyed else m.model(t), t, c) for t, c in UNIQUE_CHECKED])
 
 
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -171,12 +172,13 @@ def zip_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 def zip_borough_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """ZIPs found under two or more normalised boroughs across the staged models."""
     m = Models.from_folder(spark, folder)
+    staged = [m.stg_issued_licenses, m.requests("zip_code", "borough"), m.lots("zip_code", "borough")]
     pairs = union_all(
         [
-            m.model(name).select("zip_code", decode_borough("borough").alias("borough"))
+            df.select("zip_code", decode_borough("borough").alias("borough"))
             .where(F.col("zip_code").isNotNull() & F.col("borough").isNotNull())
             .distinct()
-            for name in STAGED_MODELS
+            for df in staged
         ]
     ).distinct()
     return (
