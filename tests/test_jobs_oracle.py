@@ -70,3 +70,20 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), duck(folder), sql)
+
+
+PERSISTED = [
+    (transform.year_by_year_rebuild, "YEAR_BY_YEAR_SQL"),
+    (transform.refresh_with_new_pull, "REFRESH_WITH_NEW_PULL_SQL"),
+    (transform.annual_refresh, "ANNUAL_REFRESH_SQL"),
+    (transform.yearly_ingest_run, "YEARLY_INGEST_2026_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,name", PERSISTED, ids=[c[0].__name__ for c in PERSISTED])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_persisted_job_matches_sql(spark, request, which, job, name):
+    from zipmarts.plans import transform_sql
+
+    folder = request.getfixturevalue(which)
+    assert_matches(job(spark, folder), duck(folder), getattr(transform_sql, name))
