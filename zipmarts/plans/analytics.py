@@ -71,8 +71,14 @@ def closed_durations(requests: DataFrame) -> DataFrame:
 
 
 def resolution_times(requests: DataFrame) -> DataFrame:
-    """Count, mean, exact median and longest time to close per agency, in hours."""
-    durations = closed_durations(requests)
+    """Count, mean, exact median and longest time to close per agency, in hours.
+
+    The (agency, duration) pairs are checkpointed to the shared checkpoint
+    folder first: the median's selection passes then read two narrow columns
+    instead of deduplicating the request versions again, and a lost executor
+    re-reads the checkpoint rather than recomputing the lineage.
+    """
+    durations = closed_durations(requests).checkpoint()
     stats = durations.groupBy("agency").agg(
         F.count(F.lit(1)).alias("closed_requests"),
         (F.avg("micros") / MICROS_PER_HOUR).alias("mean_hours"),

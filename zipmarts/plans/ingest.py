@@ -290,6 +290,23 @@ def pulled_records(api: DataFrame, dataset_id: str, run_year: str) -> DataFrame:
     return parsed.select(*named, *LINEAGE_COLUMNS)
 
 
+def stage_pull(records: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """The pull written once to ``path``, range-partitioned and sorted in cursor order.
+
+    Each later batch reads it with an "after cursor" filter that Parquet
+    row-group statistics turn into skipped row groups, so a batch costs about
+    one row group rather than a scan of the whole pull. A resumed run reuses
+    the staged copy once it is committed; the landed pages it comes from do
+    not change.
+    """
+    spark = records.sparkSession
+    marker = os.path.join(path, "_COMMITTED")
+    if not fs.exists(spark, marker):
+        records.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+        fs.write_marker(spark, marker)
+    return spark.read.parquet(path)
+
+
 def resume_ingest(
     records: DataFrame,
     root: str,
@@ -309,6 +326,7 @@ def resume_ingest(
         "__key", F.coalesce(F.col(spec.key_column), F.lit(""))
     )
     order = ["__cursor", "__key", *LINEAGE_COLUMNS]
+    records = stage_pull(records, os.path.join(root, "_pull", spec.name, year), order)
     saved = log.latest(spec.name, year)
     if saved == "":
         return 0

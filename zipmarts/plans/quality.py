@@ -129,9 +129,25 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     return bad.select(*REQUEST_RAW_COLUMNS, "reason")
 
 
-def duplicate_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct rows and repeated rows per snapshot year; NULL equals NULL."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+# Columns that identify a raw row: rows equal on them are exact copies, so
+# distinct rows are distinct identifying tuples and only these are shuffled.
+IDENTIFYING_COLUMNS = {
+    "service_requests": ["partition_0", "unique_key", "updated_at"],
+    "issued_licenses": ["license_nbr", "partition_0"],
+    "tax_lots": ["bbl", "partition_0"],
+}
+
+
+def duplicate_profile(df: DataFrame, table_name: str, identifying: list[str] | None = None) -> DataFrame:
+    """Rows, distinct rows and repeated rows per snapshot year; NULL equals NULL.
+
+    ``identifying`` names columns on which equal rows are known copies; the
+    rows are then compared on those alone. Without it every column counts.
+    """
+    cols = identifying or df.columns
+    if "partition_0" not in cols:
+        cols = ["partition_0", *cols]
+    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.groupBy("partition_0").agg(
         F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).select(
@@ -144,7 +160,9 @@ def duplicate_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def raw_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return union_all([duplicate_profile(df, name) for name, df in raw_tables(spark, folder).items()])
+    return union_all(
+        [duplicate_profile(df, name, IDENTIFYING_COLUMNS[name]) for name, df in raw_tables(spark, folder).items()]
+    )
 
 
 ZIP_COLUMNS = {"service_requests": "incident_zip", "issued_licenses": "address_zip", "tax_lots": "zipcode"}
