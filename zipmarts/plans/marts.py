@@ -72,7 +72,8 @@ def resident_units(lots: DataFrame, exact: bool = False) -> DataFrame:
 
 
 def _outer_match(left: DataFrame, right: DataFrame, by_borough: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    l, r = left.alias("l"), right.alias("r")
+    # Both sides hold one row per (ZIP, borough) group: hash them rather than sort.
+    l, r = left.hint("shuffle_hash").alias("l"), right.alias("r")
     cond = F.col("l.zip_code") == F.col("r.zip_code")
     if by_borough:
         cond = cond & F.col("l.borough").eqNullSafe(F.col("r.borough"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from zipmarts.operators.quality import (
 )
 from zipmarts.plans.models import Models
 from zipmarts.schemas import REQUEST_RAW_COLUMNS
+from zipmarts.session import fresh_work_dir
 from zipmarts.sources import tables
 
 STAGED_MODELS = ["stg_issued_licenses", "stg_311_requests", "stg_pluto"]
@@ -124,9 +127,18 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def quarantine(raw: DataFrame, path: str) -> DataFrame:
+    """Write rows that fail typing to ``path`` by reason; return the clean rows for staging."""
+    clean, bad = split_quarantine(raw)
+    bad.write.mode("overwrite").partitionBy("reason").parquet(path)
+    return clean
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    _, bad = split_quarantine(tables.service_requests(spark, folder))
-    return bad.select(*REQUEST_RAW_COLUMNS, "reason")
+    """Quarantine the raw request rows that cannot be typed cleanly and read them back."""
+    path = os.path.join(fresh_work_dir(spark, "quarantine"), "service_requests")
+    quarantine(tables.service_requests(spark, folder), path)
+    return spark.read.parquet(path).select(*REQUEST_RAW_COLUMNS, "reason")
 
 
 # Columns that identify a raw row: rows equal on them are exact copies, so
