@@ -7,8 +7,6 @@ ANSI mode raises on division by zero, so every divisor is guarded.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,32 +92,28 @@ def kmeans(
     """Lloyd's k-means from given initial centers; adds ``cluster`` and ``distance``.
 
     Centers are kept on the driver (k x d numbers) and enter each round as
-    literals, so assignment needs no join. A round stops the loop when no
-    assignment changes; an empty cluster keeps its center.
+    literals, so assignment needs no join. One aggregate per round gives the
+    members' means under the current assignment and how many rows changed
+    cluster since the previous round; the loop stops when none did. An empty
+    cluster keeps its center.
     """
     centers = [list(map(float, c)) for c in centers]
+    previous = None
     for _ in range(max_rounds):
         assign, _ = _nearest(cols, centers)
-        means = df.withColumn("__c", assign).groupBy("__c").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        new_centers = [list(c) for c in centers]
-        for r in means:
-            new_centers[r["__c"]] = [float(r[c]) for c in cols]
-        old_assign, _ = _nearest(cols, centers)
-        new_assign, _ = _nearest(cols, new_centers)
-        changed = df.where(old_assign != new_assign).limit(1).count()
-        centers = new_centers
-        if changed == 0:
+        changed = F.lit(1) if previous is None else (assign != _nearest(cols, previous)[0]).cast("int")
+        stats = (
+            df.select(assign.alias("__c"), changed.alias("__changed"), *cols)
+            .groupBy("__c")
+            .agg(F.sum("__changed").alias("__changed"), *[F.avg(c).alias(c) for c in cols])
+            .collect()
+        )
+        moved = [list(c) for c in centers]
+        for r in stats:
+            moved[r["__c"]] = [float(r[c]) for c in cols]
+        done = previous is not None and sum(r["__changed"] for r in stats) == 0
+        previous, centers = centers, moved
+        if done:
             break
     assign, dist = _nearest(cols, centers)
     return df.withColumn("cluster", assign.cast("int")).withColumn("distance", dist)
-
-
-def linear_trend_points(x_min: int, x_max: int) -> tuple[float, float]:
-    """Mean of x and the sum of squared deviations for the integer points x_min..x_max."""
-    xs = list(range(x_min, x_max + 1))
-    mean = sum(xs) / len(xs)
-    return mean, float(sum((x - mean) ** 2 for x in xs))
-
-
-def is_finite(v: float | None) -> bool:
-    return v is not None and math.isfinite(v)

@@ -71,9 +71,8 @@ _COEF_SCHEMA = T.StructType(
 
 def complaint_rate_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares fit of complaints on businesses, residential units and mean value."""
-    data = complete_features(zip_features(Models.from_folder(spark, folder))).cache()
+    data = complete_features(zip_features(Models.from_folder(spark, folder))).checkpoint()
     coefs, n = least_squares(data, "complaints", FEATURES)
-    data.unpersist()
     terms = ["intercept", *FEATURES]
     return spark.createDataFrame([(t, c, n) for t, c in zip(terms, coefs)], _COEF_SCHEMA)
 
@@ -81,9 +80,11 @@ def complaint_rate_regression(spark: SparkSession, folder: str) -> DataFrame:
 def profile_clusters(features: DataFrame, k: int = 4) -> DataFrame:
     """k-means over standardised log features, seeded at spread quantiles of complaints."""
     cols = ["complaints", *FEATURES]
-    data = complete_features(features)
+    # One row per ZIP: checkpointed once so every k-means round reads it
+    # instead of re-aggregating the raw tables.
+    data = complete_features(features).checkpoint()
     logged = data.select("zip_code", *[F.log1p(F.col(c)).alias(c) for c in cols])
-    scaled = standardise(logged, cols).cache()
+    scaled = standardise(logged, cols).checkpoint()
     n = scaled.count()
     if n == 0:
         return scaled.select("zip_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
@@ -104,7 +105,7 @@ def zip_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_scores(features: DataFrame, threshold: float = 3.0) -> DataFrame:
     """z-score of each ZIP's complaints per business against the citywide spread."""
-    rows = _with_ratio(features).where(F.col("businesses") > 0)
+    rows = _with_ratio(features).where(F.col("businesses") > 0).checkpoint()
     stats = rows.agg(F.avg("ratio").alias("m"), F.stddev_pop("ratio").alias("s")).first()
     m, s = stats["m"], stats["s"]
     if m is None or not s:
