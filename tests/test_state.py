@@ -7,7 +7,6 @@ import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
 from zipmarts.functions import try_int

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from zipmarts.plans.ingest_sql import REQUEST_RECORDS_CTE
 from zipmarts.plans.models_sql import (
     LOT_TYPED_SELECT,
     REQUEST_COLUMNS_SQL,
