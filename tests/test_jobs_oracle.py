@@ -32,6 +32,7 @@ CASES = [
     (analytics.approx_top_complaint_types, analytics_sql.TOP_COMPLAINT_TYPES_SQL),
     (analytics.business_density_by_category, analytics_sql.DENSITY_BY_CATEGORY_SQL),
     (analytics.complaint_volume_forecast, analytics_sql.VOLUME_FORECAST_SQL),
+    (analytics.open_request_age_by_zip, analytics_sql.OPEN_REQUEST_AGE_SQL),
     (drivers.complaint_driver_correlation, analytics_sql.DRIVER_CORRELATION_SQL),
     (drivers.complaint_outlier_zips, analytics_sql.OUTLIER_ZIPS_SQL),
     (history.license_status_changes, history_sql.STATUS_CHANGES_SQL),

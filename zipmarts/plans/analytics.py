@@ -315,3 +315,31 @@ def volume_forecast(requests: DataFrame, first_year: int = 2015, last_year: int
 
 def complaint_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return volume_forecast(Models.from_folder(spark, folder).requests("zip_code", "created_at"))
+
+
+def open_request_age(requests: DataFrame) -> DataFrame:
+    """Per ZIP, requests still open in their latest version and how long they have been open.
+
+    A request is open when its latest version has no closing time and a
+    status other than exactly 'Closed'. Ages are in days up to the newest
+    creation time in the table, so the result depends on the data alone, not
+    on when the job runs; that one timestamp is read first and enters the
+    plan as a literal.
+    """
+    rows = requests.where(F.col("zip_code").isNotNull() & F.col("created_at").isNotNull())
+    ref = rows.agg(F.max("created_at").alias("ref")).first()["ref"]
+    open_rows = rows.where(
+        F.col("closed_at").isNull() & ~F.coalesce(F.col("request_status") == "Closed", F.lit(False))
+    )
+    days = F.timestamp_diff("SECOND", F.col("created_at"), F.lit(ref)) / 86400.0
+    return open_rows.groupBy("zip_code").agg(
+        F.count(F.lit(1)).alias("open_requests"),
+        F.avg(days).alias("mean_age_days"),
+        F.max(days).alias("max_age_days"),
+        F.count_if(days > 365).alias("open_over_a_year"),
+    )
+
+
+def open_request_age_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    m = Models.from_folder(spark, folder)
+    return open_request_age(m.requests("zip_code", "created_at", "closed_at", "request_status"))

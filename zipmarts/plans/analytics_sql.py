@@ -145,3 +145,13 @@ FROM b, s"""
 DISTINCT_REQUESTS_BY_ZIP_EXACT_SQL = f"""
 SELECT {zip_sql('incident_zip')} AS zip_code, count(DISTINCT unique_key) AS requests
 FROM service_requests WHERE {zip_sql('incident_zip')} IS NOT NULL GROUP BY 1"""
+
+OPEN_REQUEST_AGE_SQL = _q(
+    """r AS (SELECT * FROM stg_311_requests WHERE zip_code IS NOT NULL AND created_at IS NOT NULL),
+ref AS (SELECT max(created_at) AS t FROM r),
+o AS (SELECT zip_code, (epoch(ref.t) - epoch(created_at)) / 86400.0 AS days FROM r, ref
+      WHERE closed_at IS NULL AND NOT coalesce(request_status = 'Closed', false))
+SELECT zip_code, count(*) AS open_requests, avg(days) AS mean_age_days, max(days) AS max_age_days,
+       count(*) FILTER (WHERE days > 365) AS open_over_a_year
+FROM o GROUP BY zip_code"""
+)
