@@ -13,6 +13,7 @@ def _plan(df) -> str:
 
 JOBS = [
     models.mart_complaint_by_land_value,
+    models.top_complaint_zips,
     models.complaint_land_value_by_borough,
     models.stg_311_requests,
     analytics.agency_resolution_times,
@@ -32,8 +33,9 @@ def test_no_python_evaluation(spark, sf001, job):
 
 
 def test_complaint_mart_reads_only_needed_columns(spark, sf001):
-    plan = _plan(models.mart_complaints_by_zip(spark, sf001))
-    assert "descriptor" not in plan.split("ReadSchema")[1].split("\n")[0]
+    plan = _plan(models.Models.from_folder(spark, sf001).mart_complaints_by_zip)
+    schemas = [part.split("\n")[0] for part in plan.split("ReadSchema")[1:]]
+    assert schemas and all("descriptor" not in s and "agency" not in s for s in schemas)
 
 
 def test_cursor_filter_is_pushed_to_the_scan(spark, sf001):

@@ -8,6 +8,7 @@ the folder that holds the raw tables and returns one model.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 from zipmarts.functions import try_int
 from zipmarts.operators.incremental import latest_per_key
 from zipmarts.plans import marts, staging
+from zipmarts.plans.keyed import incremental_merge, merge_lots, merge_requests, typed_request_versions
+from zipmarts.session import fresh_work_dir
 from zipmarts.sources import tables
+from zipmarts.sources.versioned import VersionedTable
 
 
 class Models:
@@ -127,19 +131,38 @@ MODEL_NAMES = [
 ]
 
 
-# Jobs: (spark, folder) -> DataFrame
+# Jobs: (spark, folder) -> DataFrame. Each model is materialized as its
+# pipeline keeps it (a view, a keyed table merged by year, or a table
+# replaced in full) in a fresh folder under the checkpoint root, and read back.
+
+
+def _table(spark: SparkSession, name: str) -> VersionedTable:
+    return VersionedTable(spark, os.path.join(fresh_work_dir(spark, name), name))
+
+
+def _replace_in_full(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    table = _table(spark, name)
+    return table.read(table.write(df))
 
 
 def stg_issued_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.from_folder(spark, folder).stg_issued_licenses
+    """Staged licenses, exposed as a view over every landed snapshot."""
+    Models.from_folder(spark, folder).stg_issued_licenses.createOrReplaceTempView("stg_issued_licenses")
+    return spark.table("stg_issued_licenses")
 
 
 def stg_311_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.from_folder(spark, folder).stg_311_requests
+    """The keyed request table, merged year by year into a versioned table and read back."""
+    table = _table(spark, "stg_311_requests")
+    incremental_merge(table, tables.service_requests(spark, folder), typed_request_versions, merge_requests)
+    return table.read().select(*staging.REQUEST_COLUMNS)
 
 
 def stg_pluto(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.from_folder(spark, folder).stg_pluto
+    """The keyed tax-lot table, merged year by year into a versioned table and read back."""
+    table = _table(spark, "stg_pluto")
+    incremental_merge(table, tables.tax_lots(spark, folder), staging.typed_lots, merge_lots)
+    return table.read().select(*staging.LOT_COLUMNS)
 
 
 def active_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,23 +170,28 @@ def active_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_business_density_by_zip(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.from_folder(spark, folder).mart_business_density_by_zip
+    m = Models.from_folder(spark, folder)
+    return _replace_in_full(spark, "mart_business_density_by_zip", m.mart_business_density_by_zip)
 
 
 def mart_complaints_by_zip(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.from_folder(spark, folder).mart_complaints_by_zip
+    m = Models.from_folder(spark, folder)
+    return _replace_in_full(spark, "mart_complaints_by_zip", m.mart_complaints_by_zip)
 
 
 def mart_resident_units(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.from_folder(spark, folder).mart_resident_units
+    m = Models.from_folder(spark, folder)
+    return _replace_in_full(spark, "mart_resident_units", m.mart_resident_units)
 
 
 def mart_business_complaint_per_zip(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.from_folder(spark, folder).mart_business_complaint_per_zip
+    m = Models.from_folder(spark, folder)
+    return _replace_in_full(spark, "mart_business_complaint_per_zip", m.mart_business_complaint_per_zip)
 
 
 def mart_complaint_by_land_value(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.from_folder(spark, folder).mart_complaint_by_land_value
+    m = Models.from_folder(spark, folder)
+    return _replace_in_full(spark, "mart_complaint_by_land_value", m.mart_complaint_by_land_value)
 
 
 def top_complaint_zips(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,8 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zipmarts.functions import try_int
-from zipmarts.operators.incremental import latest_per_key, newer_than, target_high_water, upsert
+from zipmarts.operators.incremental import upsert
 from zipmarts.plans import marts, staging
+from zipmarts.plans.keyed import (
+    REQUEST_MERGE_ORDER,
+    incremental_merge,
+    merge_lots,
+    merge_requests,
+    typed_request_versions,
+)
 from zipmarts.plans.ingest import (
     LINEAGE_COLUMNS,
     CursorLog,
@@ -42,46 +49,11 @@ from zipmarts.session import fresh_work_dir
 from zipmarts.sources import fs, lake, tables
 from zipmarts.sources.versioned import VersionedTable
 
-REQUEST_MERGE_ORDER = ["extract_date", staging.VERSION_COLUMN, *LINEAGE_COLUMNS]
-
 REQUESTS_DATASET = "311-service-request"
 LICENSES_DATASET = "issued-licenses"
 LOTS_DATASET = "pluto"
 
 
-def typed_request_versions(raw: DataFrame) -> DataFrame:
-    """Typed request rows with the hidden ordering columns (lineage NULL when absent)."""
-    lineage = [
-        (F.col(c).cast("int") if c in raw.columns else F.lit(None).cast("int")).alias(c) for c in LINEAGE_COLUMNS
-    ]
-    return staging.project(
-        raw, staging.REQUEST_STAGING, [F.col("updated_at").cast("string").alias(staging.VERSION_COLUMN), *lineage]
-    )
-
-
-def merge_requests(target: DataFrame | None, typed: DataFrame) -> DataFrame:
-    if target is None:
-        return latest_per_key(typed, "request_id", REQUEST_MERGE_ORDER)
-    return upsert(target, typed, "request_id", REQUEST_MERGE_ORDER)
-
-
-def merge_lots(target: DataFrame | None, typed: DataFrame) -> DataFrame:
-    return staging.latest_lots(typed, target)
-
-
-def incremental_merge(table: VersionedTable, raw: DataFrame, typer, merger, inclusive: bool = False) -> bool:
-    """Merge raw snapshot years above the table's high-water mark; True when a version was written."""
-    target = table.read()
-    high = target_high_water(target)
-    if high is None:
-        target = None
-    delta = typer(newer_than(raw, try_int("partition_0"), high, inclusive))
-    if target is not None and delta.isEmpty():
-        return False
-    table.write(merger(target, delta))
-    return True
-
-
 class Warehouse:
     """Staged tables and marts persisted under ``root``."""
 
