@@ -35,6 +35,7 @@ def monthly_complaints(requests: DataFrame) -> DataFrame:
 
 
 def monthly_complaints_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly request counts per ZIP by creation month, with how many are closed."""
     return monthly_complaints(Models.from_folder(spark, folder).requests("zip_code", "created_at", "request_status"))
 
 
@@ -56,6 +57,7 @@ def top_types_per_zip(requests: DataFrame, k: int = 3) -> DataFrame:
 
 
 def complaint_type_rank_per_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent normalised complaint types in each ZIP."""
     return top_types_per_zip(Models.from_folder(spark, folder).requests("zip_code", "complaint_type"))
 
 
@@ -95,6 +97,7 @@ def resolution_times(requests: DataFrame) -> DataFrame:
 
 
 def agency_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed requests, mean, exact median and longest hours to close per agency."""
     return resolution_times(Models.from_folder(spark, folder).requests(*_DURATION_COLUMNS))
 
 
@@ -146,6 +149,7 @@ def backlog(requests: DataFrame, first_year: int = 2010, last_year: int = 2025)
 
 
 def open_backlog_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Open requests each agency carried at every year end, 2010 to 2025."""
     return backlog(Models.from_folder(spark, folder).requests(*_DURATION_COLUMNS))
 
 
@@ -187,6 +191,7 @@ def land_use_mix(m: Models) -> DataFrame:
 
 
 def land_use_complaint_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaint volume of ZIPs grouped by their dominant land use."""
     return land_use_mix(Models.from_folder(spark, folder))
 
 
@@ -314,6 +319,7 @@ def volume_forecast(requests: DataFrame, first_year: int = 2015, last_year: int
 
 
 def complaint_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line trend of yearly requests per ZIP over 2015-2025 and its 2026 value."""
     return volume_forecast(Models.from_folder(spark, folder).requests("zip_code", "created_at"))
 
 
@@ -341,5 +347,6 @@ def open_request_age(requests: DataFrame) -> DataFrame:
 
 
 def open_request_age_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests still open per ZIP and how long they have been open."""
     m = Models.from_folder(spark, folder)
     return open_request_age(m.requests("zip_code", "created_at", "closed_at", "request_status"))

@@ -45,6 +45,7 @@ def driver_correlation(features: DataFrame) -> DataFrame:
 
 
 def complaint_driver_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of complaints per business with businesses, housing and value."""
     return driver_correlation(zip_features(Models.from_folder(spark, folder)))
 
 
@@ -100,6 +101,7 @@ def profile_clusters(features: DataFrame, k: int = 4) -> DataFrame:
 
 
 def zip_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Four ZIP profiles by k-means over log-scaled complaints, businesses, housing and value."""
     return profile_clusters(zip_features(Models.from_folder(spark, folder)))
 
 
@@ -118,6 +120,7 @@ def outlier_scores(features: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def complaint_outlier_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """z-score of each ZIP's complaints per business and whether it is an outlier."""
     return outlier_scores(zip_features(Models.from_folder(spark, folder)))
 
 

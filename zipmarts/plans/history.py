@@ -38,6 +38,7 @@ def status_changes(licenses: DataFrame) -> DataFrame:
 
 
 def license_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes of each license between consecutive snapshots."""
     return status_changes(Models.from_folder(spark, folder).stg_issued_licenses)
 
 
@@ -63,6 +64,7 @@ def version_history(raw_requests: DataFrame) -> DataFrame:
 
 
 def request_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request version as a validity interval, with the version that replaced it."""
     return version_history(tables.service_requests(spark, folder))
 
 
@@ -101,6 +103,7 @@ def lot_changes(raw_lots: DataFrame) -> DataFrame:
 
 
 def tax_lot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lots added, removed or changed between the two latest tax-lot snapshots."""
     return lot_changes(tables.tax_lots(spark, folder))
 
 
@@ -120,6 +123,7 @@ def first_year_businesses(licenses: DataFrame) -> DataFrame:
 
 
 def new_businesses_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses seen for the first time in each license snapshot, per ZIP."""
     return first_year_businesses(Models.from_folder(spark, folder).stg_issued_licenses)
 
 
@@ -143,6 +147,7 @@ def chain_footprint(licenses: DataFrame) -> DataFrame:
 
 
 def business_chain_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses licensed in two or more ZIPs: licenses, ZIPs, snapshots, still active."""
     return chain_footprint(Models.from_folder(spark, folder).stg_issued_licenses)
 
 
@@ -165,6 +170,7 @@ def late_reports(raw_requests: DataFrame) -> DataFrame:
 
 
 def late_reports_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per first snapshot year and how many first surfaced over a year after creation."""
     return late_reports(tables.service_requests(spark, folder))
 
 
@@ -181,4 +187,5 @@ def expired_but_active(licenses: DataFrame) -> DataFrame:
 
 
 def expired_but_active_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses active in the latest snapshot whose expiry fell before that year began."""
     return expired_but_active(Models.from_folder(spark, folder).stg_issued_licenses)

@@ -107,6 +107,7 @@ def latest_cursors(cursors: DataFrame) -> DataFrame:
 
 
 def open_cursors(spark: SparkSession, folder: str) -> DataFrame:
+    """Current resume cursor of each dataset and year, and whether its load is still open."""
     return latest_cursors(tables.load_cursors(spark, folder))
 
 
@@ -196,6 +197,7 @@ def pending(specs: DataFrame, landed: DataFrame, cursors: DataFrame, years: list
 
 
 def pending_loads(spark: SparkSession, folder: str, years: list[str] | None = None) -> DataFrame:
+    """Dataset-years a run must load: snapshot missing, or a load left open."""
     years = years or [str(y) for y in range(2021, 2027)]
     return pending(tables.dataset_specs(spark, folder), tables.landed_files(spark, folder), tables.load_cursors(spark, folder), years)
 
@@ -262,6 +264,7 @@ def page_audit(api: DataFrame) -> DataFrame:
 
 
 def api_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pull page: responses, failures, replays and records of distinct bodies."""
     return page_audit(tables.api_pages(spark, folder))
 
 

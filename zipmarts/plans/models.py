@@ -166,35 +166,42 @@ def stg_pluto(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged license rows that count toward density: status exactly 'Active' and a ZIP present."""
     return Models.from_folder(spark, folder).active_licenses
 
 
 def mart_business_density_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct businesses with an active license per ZIP and borough, over every snapshot."""
     m = Models.from_folder(spark, folder)
     return _replace_in_full(spark, "mart_business_density_by_zip", m.mart_business_density_by_zip)
 
 
 def mart_complaints_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and distinct complaint types per ZIP and borough, over every request version kept."""
     m = Models.from_folder(spark, folder)
     return _replace_in_full(spark, "mart_complaints_by_zip", m.mart_complaints_by_zip)
 
 
 def mart_resident_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Lot count, mean year built, mean assessed value and residential units per ZIP and borough."""
     m = Models.from_folder(spark, folder)
     return _replace_in_full(spark, "mart_resident_units", m.mart_resident_units)
 
 
 def mart_business_complaint_per_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Density beside complaints per ZIP (matched on ZIP alone) with complaints per business."""
     m = Models.from_folder(spark, folder)
     return _replace_in_full(spark, "mart_business_complaint_per_zip", m.mart_business_complaint_per_zip)
 
 
 def mart_complaint_by_land_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship: complaints per business beside the built environment of each ZIP."""
     m = Models.from_folder(spark, folder)
     return _replace_in_full(spark, "mart_complaint_by_land_value", m.mart_complaint_by_land_value)
 
 
 def top_complaint_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten ZIP and borough groups with the most service requests."""
     return marts.top_complaint_zips(Models.from_folder(spark, folder).mart_complaints_by_zip)
 
 

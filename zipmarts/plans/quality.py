@@ -172,6 +172,7 @@ def duplicate_profile(df: DataFrame, table_name: str, identifying: list[str] | N
 
 
 def raw_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct rows and repeated rows per raw table and snapshot year."""
     return union_all(
         [duplicate_profile(df, name, IDENTIFYING_COLUMNS[name]) for name, df in raw_tables(spark, folder).items()]
     )
@@ -195,6 +196,7 @@ def zip_cleaning_profile(df: DataFrame, table_name: str, column: str) -> DataFra
 
 
 def zip_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What ZIP cleaning does to each raw table's ZIP column."""
     raws = raw_tables(spark, folder)
     return union_all([zip_cleaning_profile(raws[t], t, c) for t, c in ZIP_COLUMNS.items()])
 
