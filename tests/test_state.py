@@ -117,3 +117,20 @@ def test_upsert_keeps_newest_and_is_idempotent(spark, target, delta):
     assert got == sorted([tuple(r) for r in twice.collect()], key=repr) or any(r[0] is None for r in delta)
     keyed = [r for r in got if r[0] is not None]
     assert keyed == [r for r in _brute_latest(list(target) + list(delta)) if r[0] is not None]
+
+
+def test_top_k_per_group_matches_a_full_sort(spark):
+    from pyspark.sql import functions as F
+
+    from zipmarts.operators.topk import top_k_per_group
+
+    # Made-up counts: group g1 has many terms with ties, g2 only two.
+    rows = [("g1", f"t{i:03d}", (i * 7) % 13) for i in range(300)] + [("g2", "a", 1), ("g2", "b", 1)]
+    df = spark.createDataFrame(rows, "g string, term string, n int")
+    got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("term").asc()], 5, spread="term", buckets=8)
+    got = sorted((r["g"], r["rank"], r["term"]) for r in got.collect())
+    want = []
+    for g in ("g1", "g2"):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1]) for i, r in enumerate(ordered)]
+    assert got == sorted(want)

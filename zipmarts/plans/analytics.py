@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from zipmarts.functions import clean_zip, normalize_text
 from zipmarts.operators.quantiles import exact_median
+from zipmarts.operators.topk import top_k_per_group
 from zipmarts.plans.models import Models
 from zipmarts.sources import tables
 
@@ -350,3 +351,31 @@ def open_request_age_by_zip(spark: SparkSession, folder: str) -> DataFrame:
     """Requests still open per ZIP and how long they have been open."""
     m = Models.from_folder(spark, folder)
     return open_request_age(m.requests("zip_code", "created_at", "closed_at", "request_status"))
+
+
+# A term is a maximal run of letters or digits, in any script, after lower-casing.
+TERM_SPLIT = r"[^\p{L}\p{N}]+"
+
+
+def descriptor_terms(requests: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent descriptor terms per normalised complaint type.
+
+    Every descriptor is split whole into terms on the executors; the counts
+    per (type, term) are aggregated map-side right after the split, so the
+    shuffle carries one row per distinct term per task, not one per word.
+    Ties go to the term that sorts first.
+    """
+    rows = requests.select(
+        normalize_text("complaint_type").alias("complaint_type"),
+        F.explode(F.split(F.lower(F.col("complaint_descriptor")), TERM_SPLIT)).alias("term"),
+    ).where(F.col("complaint_type").isNotNull() & (F.length("term") > 0))
+    counts = rows.groupBy("complaint_type", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+    ranked = top_k_per_group(
+        counts, ["complaint_type"], [F.col("occurrences").desc(), F.col("term").asc()], k, spread="term"
+    )
+    return ranked.select("complaint_type", F.col("rank").cast("int").alias("rank"), "term", "occurrences")
+
+
+def descriptor_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent descriptor terms per complaint type, over the full descriptor text."""
+    return descriptor_terms(Models.from_folder(spark, folder).requests("complaint_type", "complaint_descriptor"))

@@ -155,3 +155,14 @@ SELECT zip_code, count(*) AS open_requests, avg(days) AS mean_age_days, max(days
        count(*) FILTER (WHERE days > 365) AS open_over_a_year
 FROM o GROUP BY zip_code"""
 )
+
+DESCRIPTOR_TERMS_SQL = _q(
+    f"""t AS (SELECT {_NORM_TYPE} AS complaint_type,
+                unnest(regexp_split_to_array(lower(complaint_descriptor), '[^\\p{{L}}\\p{{N}}]+')) AS term
+         FROM stg_311_requests),
+c AS (SELECT complaint_type, term, count(*) AS occurrences FROM t
+      WHERE complaint_type IS NOT NULL AND length(term) > 0 GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY complaint_type ORDER BY occurrences DESC, term ASC) AS INTEGER) AS rank
+      FROM c)
+SELECT complaint_type, rank, term, occurrences FROM r WHERE rank <= 10"""
+)
