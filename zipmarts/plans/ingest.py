@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -303,11 +304,13 @@ def stage_pull(records: DataFrame, path: str, order: list[str]) -> DataFrame:
     not change.
     """
     spark = records.sparkSession
-    marker = os.path.join(path, "_COMMITTED")
-    if not fs.exists(spark, marker):
-        records.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
-        fs.write_marker(spark, marker)
-    return spark.read.parquet(path)
+    for name in sorted(fs.list_dirs(spark, path)):
+        if fs.exists(spark, os.path.join(path, name, "_COMMITTED")):
+            return spark.read.parquet(os.path.join(path, name))
+    attempt = os.path.join(path, uuid.uuid4().hex[:12])
+    records.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(attempt)
+    fs.write_marker(spark, os.path.join(attempt, "_COMMITTED"))
+    return spark.read.parquet(attempt)
 
 
 def resume_ingest(

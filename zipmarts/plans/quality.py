@@ -130,7 +130,7 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine(raw: DataFrame, path: str) -> DataFrame:
     """Write rows that fail typing to ``path`` by reason; return the clean rows for staging."""
     clean, bad = split_quarantine(raw)
-    bad.write.mode("overwrite").partitionBy("reason").parquet(path)
+    bad.write.partitionBy("reason").parquet(path)
     return clean
 
 

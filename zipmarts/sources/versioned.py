@@ -2,16 +2,18 @@
 
 Plain Parquet has no MERGE and a path must never be overwritten while it is
 being read (Spark would delete the files it is reading). A keyed table is
-therefore a folder of versions ``v=<n>``; a version counts only once its
-``_COMMITTED`` marker exists, written after the data. Readers take the
-highest committed version, so a crash mid-write leaves the previous version
-current and the next write simply takes a higher number. One writer per
-table is assumed.
+therefore a folder of versions; every write goes to its own new folder
+``v=<n>-<attempt>`` and counts only once its ``_COMMITTED`` marker exists,
+written after the data. Readers take the highest committed version, so a
+crash mid-write leaves the previous version current, and a retried write
+goes to a fresh attempt folder instead of deleting what the crash left.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,13 @@ from zipmarts.sources import fs
 _MARKER = "_COMMITTED"
 
 
+def _number(name: str) -> int | None:
+    if not name.startswith("v="):
+        return None
+    head = name[2:].split("-", 1)[0]
+    return int(head) if head.isdigit() else None
+
+
 class VersionedTable:
     """A table stored as committed version folders under ``path``."""
 
@@ -27,19 +36,18 @@ class VersionedTable:
         self.spark = spark
         self.path = path
 
-    def _version_path(self, n: int) -> str:
-        return os.path.join(self.path, f"v={n:08d}")
+    def _committed(self) -> dict[int, str]:
+        """Committed version number -> folder (the first committed attempt of each)."""
+        out: dict[int, str] = {}
+        for name in sorted(fs.list_dirs(self.spark, self.path)):
+            n = _number(name)
+            if n is not None and n not in out and fs.exists(self.spark, os.path.join(self.path, name, _MARKER)):
+                out[n] = os.path.join(self.path, name)
+        return out
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        out = []
-        for name in fs.list_dirs(self.spark, self.path):
-            if name.startswith("v=") and fs.exists(self.spark, os.path.join(self.path, name, _MARKER)):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _all_versions(self) -> list[int]:
-        return sorted(int(n[2:]) for n in fs.list_dirs(self.spark, self.path) if n.startswith("v="))
+        return sorted(self._committed())
 
     def current_version(self) -> int | None:
         v = self.versions()
@@ -47,13 +55,14 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given or the current version, None when nothing is committed."""
-        version = self.current_version() if version is None else version
-        if version is None:
+        committed = self._committed()
+        if not committed:
             return None
-        return self.spark.read.parquet(self._version_path(version))
+        version = max(committed) if version is None else version
+        return self.spark.read.parquet(committed[version])
 
     def has_version(self, version: int) -> bool:
-        return fs.exists(self.spark, os.path.join(self._version_path(version), _MARKER))
+        return version in self._committed()
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new committed version and return its number.
@@ -63,11 +72,11 @@ class VersionedTable:
         changes nothing.
         """
         if version is None:
-            existing = self._all_versions()
-            version = (existing[-1] + 1) if existing else 1
+            seen = [n for n in (_number(d) for d in fs.list_dirs(self.spark, self.path)) if n is not None]
+            version = (max(seen) + 1) if seen else 1
         elif self.has_version(version):
             return version
-        target = self._version_path(version)
-        df.write.mode("overwrite").parquet(target)
+        target = os.path.join(self.path, f"v={version:08d}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(target)
         fs.write_marker(self.spark, os.path.join(target, _MARKER))
         return version
