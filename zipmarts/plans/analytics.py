@@ -233,11 +233,13 @@ def zip_features(m: Models) -> DataFrame:
 def zip_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per ZIP: volume, 2025 volume, top type, businesses and housing."""
     m = Models.from_folder(spark, folder)
-    reqs = _zip_requests(m, "created_at").groupBy("zip_code").agg(
+    # One deduplication of the request versions feeds both the counts and the top type.
+    latest = m.requests("zip_code", "created_at", "complaint_type")
+    reqs = latest.where(F.col("zip_code").isNotNull()).groupBy("zip_code").agg(
         F.count(F.lit(1)).alias("complaints"),
         F.count_if(F.year("created_at") == 2025).alias("complaints_2025"),
     )
-    top = top_types_per_zip(m.requests("zip_code", "complaint_type"), k=1).select("zip_code", F.col("complaint_type").alias("top_complaint_type"))
+    top = top_types_per_zip(latest, k=1).select("zip_code", F.col("complaint_type").alias("top_complaint_type"))
     lots = _lots_per_zip(m).select("zip_code", "residential_units")
     joined = reqs.join(_businesses_per_zip(m), "zip_code", "full").join(lots, "zip_code", "full").join(top, "zip_code", "left")
     complaints = F.coalesce(F.col("complaints"), F.lit(0)).cast("long")
