@@ -381,3 +381,43 @@ def descriptor_terms(requests: DataFrame, k: int = 10) -> DataFrame:
 def descriptor_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent descriptor terms per complaint type, over the full descriptor text."""
     return descriptor_terms(Models.from_folder(spark, folder).requests("complaint_type", "complaint_descriptor"))
+
+
+def category_complaint_mix(m: Models) -> DataFrame:
+    """Each license category's share of a ZIP's active businesses beside the ZIP's complaints.
+
+    One row per (ZIP, license category) among active licenses: the
+    category's distinct active businesses, their share of all distinct
+    active businesses in the ZIP, the ZIP's request count and its most
+    frequent normalised complaint type. All inputs are per-ZIP or per-(ZIP,
+    category) aggregates, so the joins never see raw rows.
+    """
+    active = m.active_licenses
+    per_category = active.groupBy("zip_code", "license_category").agg(
+        F.count_distinct("business_id").alias("active_businesses")
+    )
+    per_zip = active.groupBy("zip_code").agg(F.count_distinct("business_id").alias("__zip_businesses"))
+    latest = m.requests("zip_code", "complaint_type")
+    complaints = latest.where(F.col("zip_code").isNotNull()).groupBy("zip_code").agg(
+        F.count(F.lit(1)).alias("zip_complaints")
+    )
+    top = top_types_per_zip(latest, k=1).select("zip_code", F.col("complaint_type").alias("top_complaint_type"))
+    share = F.col("active_businesses").cast("double") / F.nullif(F.col("__zip_businesses"), F.lit(0)).cast("double")
+    return (
+        per_category.join(per_zip, "zip_code")
+        .join(complaints, "zip_code", "left")
+        .join(top, "zip_code", "left")
+        .select(
+            "zip_code",
+            "license_category",
+            "active_businesses",
+            share.alias("business_share"),
+            F.coalesce(F.col("zip_complaints"), F.lit(0)).cast("long").alias("zip_complaints"),
+            "top_complaint_type",
+        )
+    )
+
+
+def license_category_complaint_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ZIP and license category: active businesses, their share of the ZIP, and the ZIP's complaints."""
+    return category_complaint_mix(Models.from_folder(spark, folder))

@@ -166,3 +166,18 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY complaint_type ORDER BY occ
       FROM c)
 SELECT complaint_type, rank, term, occurrences FROM r WHERE rank <= 10"""
 )
+
+CATEGORY_COMPLAINT_MIX_SQL = _q(
+    f"""pc AS (SELECT zip_code, license_category, count(DISTINCT business_id) AS active_businesses
+         FROM active_licenses GROUP BY 1, 2),
+pz AS (SELECT zip_code, count(DISTINCT business_id) AS zb FROM active_licenses GROUP BY 1),
+rc AS (SELECT zip_code, count(*) AS zip_complaints FROM stg_311_requests WHERE zip_code IS NOT NULL GROUP BY 1),
+t AS (SELECT zip_code, {_NORM_TYPE} AS complaint_type FROM stg_311_requests WHERE zip_code IS NOT NULL),
+c AS (SELECT zip_code, complaint_type, count(*) AS n FROM t WHERE complaint_type IS NOT NULL GROUP BY 1, 2),
+top AS (SELECT zip_code, complaint_type FROM (
+          SELECT *, row_number() OVER (PARTITION BY zip_code ORDER BY n DESC, complaint_type ASC) AS rn FROM c) WHERE rn = 1)
+SELECT pc.zip_code, pc.license_category, pc.active_businesses,
+       CAST(pc.active_businesses AS DOUBLE) / nullif(pz.zb, 0) AS business_share,
+       coalesce(rc.zip_complaints, 0) AS zip_complaints, top.complaint_type AS top_complaint_type
+FROM pc JOIN pz USING (zip_code) LEFT JOIN rc USING (zip_code) LEFT JOIN top USING (zip_code)"""
+)
