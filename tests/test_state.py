@@ -134,3 +134,67 @@ def test_top_k_per_group_matches_a_full_sort(spark):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         want += [(g, i + 1, r[1]) for i, r in enumerate(ordered)]
     assert got == sorted(want)
+
+
+def test_second_ingest_run_skips_and_changes_nothing(spark, sf0001):
+    from zipmarts.plans.ingest import read_specs, yearly_ingest
+
+    store = os.path.join(_scratch("ingest"), "raw")
+    args = dict(
+        api=tables.api_pages(spark, sf0001),
+        specs=read_specs(tables.dataset_specs(spark, sf0001)),
+        root=store,
+        run_date="2026-01-02",
+        landed=tables.landed_files(spark, sf0001),
+        saved_cursors=tables.load_cursors(spark, sf0001),
+    )
+    first = {r["dataset"]: r for r in yearly_ingest(spark, **args).collect()}
+    loaded = {d for d, r in first.items() if r["status"] == "loaded"}
+    assert loaded, first
+    counts = {d: lake.read_snapshots(spark, store, d).count() for d in loaded}
+    second = {r["dataset"]: r for r in yearly_ingest(spark, **args).collect()}
+    assert all(second[d]["status"] == "skipped" and second[d]["records"] == 0 for d in loaded)
+    assert counts == {d: lake.read_snapshots(spark, store, d).count() for d in loaded}
+
+
+def test_stream_upsert_survives_a_failed_batch(spark):
+    from pyspark.errors import StreamingQueryException
+
+    from zipmarts.streaming.upsert import stream_upsert
+
+    root = _scratch("stream-fail")
+    landing = os.path.join(root, "landing")
+    schema = "k string, y string, v string"
+    # Made-up rows: k2 gets a newer version in the second file, k3 an older one.
+    spark.createDataFrame([("k1", "2024", "a"), ("k2", "2024", "b"), ("k3", "2025", "c")], schema).coalesce(1).write.parquet(
+        os.path.join(landing, "f1")
+    )
+    spark.createDataFrame([("k2", "2025", "d"), ("k3", "2024", "e"), ("k4", "2024", "f")], schema).coalesce(1).write.parquet(
+        os.path.join(landing, "f2")
+    )
+    failures = {"left": 1}
+
+    def merger(target, typed):
+        if target is not None and failures["left"]:
+            failures["left"] -= 1
+            raise RuntimeError("made-up failure inside a micro-batch")
+        return upsert(target, typed, "k", ["y", "v"]) if target is not None else latest_per_key(typed, "k", ["y", "v"])
+
+    def run():
+        return stream_upsert(
+            spark, os.path.join(landing, "*"), spark.createDataFrame([], schema).schema,
+            os.path.join(root, "table"), os.path.join(root, "ckpt"), lambda df: df, merger, max_files_per_trigger=1,
+        )
+
+    try:
+        run()
+        raised = False
+    except StreamingQueryException:
+        raised = True
+    assert raised
+    table = run()
+    got = sorted(tuple(r) for r in table.read().collect())
+    assert got == [("k1", "2024", "a"), ("k2", "2025", "d"), ("k3", "2025", "c"), ("k4", "2024", "f")]
+    before = table.versions()
+    run()
+    assert table.versions() == before, "a rerun with no new files changes nothing"

@@ -402,10 +402,12 @@ def yearly_ingest(
             report.append((spec.name, year, 0, "skipped"))
             continue
         recs = pulled_records(api, spec.dataset_id, year).persist()
-        if spec.resumable:
-            resume_ingest(recs, root, spec, year, log)
-        elif not recs.isEmpty():
-            lake.write_snapshot(recs, root, spec.name, year)
+        # An empty pull writes nothing: no snapshot, no staged copy, no cursor.
+        if not recs.isEmpty():
+            if spec.resumable:
+                resume_ingest(recs, root, spec, year, log)
+            else:
+                lake.write_snapshot(recs, root, spec.name, year)
         recs.unpersist()
         landed_now = _landed_paths(spark, root, spec.name, year)
         n = lake.read_snapshots(spark, root, spec.name).where(F.col(lake.YEAR_COLUMN) == year).count() if landed_now else 0

@@ -212,10 +212,12 @@ def land_pull(spark: SparkSession, api: DataFrame, specs: DataFrame, root: str,
     """Land one dataset's pull for ``year`` into the snapshot store under ``root``."""
     spec = next(s for s in read_specs(specs) if s.dataset_id == dataset_id)
     records = pulled_records(api, dataset_id, year).persist()
-    if spec.resumable:
-        resume_ingest(records, root, spec, year, CursorLog(spark, os.path.join(root, "_cursors")))
-    elif not records.isEmpty():
-        lake.write_snapshot(records, root, spec.name, year)
+    # An empty pull writes nothing.
+    if not records.isEmpty():
+        if spec.resumable:
+            resume_ingest(records, root, spec, year, CursorLog(spark, os.path.join(root, "_cursors")))
+        else:
+            lake.write_snapshot(records, root, spec.name, year)
     records.unpersist()
 
 
