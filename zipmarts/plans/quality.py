@@ -17,7 +17,7 @@ from zipmarts.operators.quality import (
     union_all,
     unique_failures,
 )
-from zipmarts.plans.models import Models
+from zipmarts.plans.models import MODEL_NAMES, Models
 from zipmarts.schemas import REQUEST_RAW_COLUMNS
 from zipmarts.session import fresh_work_dir
 from zipmarts.sources import tables
@@ -95,10 +95,15 @@ def require_model_tests(report: DataFrame) -> DataFrame:
 def model_tests_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the declared tests over the models and report failures per test.
 
-    The report is returned; ``require_model_tests`` is the gate that fails a
-    run, used by the scheduled refresh.
+    The keyed models are tested on their key projection (same rows, only the
+    key shuffled). The report is returned; ``require_model_tests`` is the
+    gate that fails a run, used by the scheduled refresh.
     """
-    return run_model_tests(Models.from_folder(spark, folder))
+    m = Models.from_folder(spark, folder)
+    frames = {name: m.model(name) for name in MODEL_NAMES}
+    frames["stg_311_requests"] = m.requests()
+    frames["stg_pluto"] = m.lots()
+    return run_model_tests(frames)
 
 
 QUARANTINE_RULES = ["bad_created", "bad_closed", "closed_before_created", "bad_zip", "bad_coordinates"]
