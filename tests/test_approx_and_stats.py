@@ -56,7 +56,7 @@ def test_regression_matches_numpy(spark, sf001):
         assert math.isclose(got[term]["coefficient"], b, rel_tol=1e-6, abs_tol=1e-6), (term, got[term], b)
 
 
-def _kmeans_reference(points: np.ndarray, order: list[int], k: int = 4) -> tuple[np.ndarray, np.ndarray]:
+def _kmeans_brute_force(points: np.ndarray, order: list[int], k: int = 4) -> tuple[np.ndarray, np.ndarray]:
     n = len(points)
     centers = np.array([points[order[math.ceil((2 * i + 1) * n / (2 * k)) - 1]] for i in range(k)])
     assign = None
@@ -82,7 +82,7 @@ def test_clusters_match_brute_force(spark, sf001):
     sd = logged.std(0)
     scaled = np.where(sd > 0, (logged - logged.mean(0)) / np.where(sd > 0, sd, 1), 0.0)
     order = sorted(range(len(rows)), key=lambda i: (rows[i]["complaints"], rows[i]["zip_code"]))
-    assign, dist = _kmeans_reference(scaled, order)
+    assign, dist = _kmeans_brute_force(scaled, order)
     for i, r in enumerate(rows):
         g = got[r["zip_code"]]
         assert g["cluster"] == assign[i]

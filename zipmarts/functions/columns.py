@@ -83,8 +83,8 @@ def first_present(*cols: Column | str) -> Column:
 def guarded_ratio(n: Column | str, d: Column | str, exact: bool = False) -> Column:
     """``n / d`` as a double, NULL when either side is NULL or ``d`` is 0.
 
-    By default the quotient of two counts is truncated (integer division), as
-    the warehouse computes it: 7 over 2 gives 3.0. ``exact=True`` gives the true
+    By default the quotient of two counts is truncated (integer division of
+    the two counts): 7 over 2 gives 3.0. ``exact=True`` gives the true
     quotient rounded to two decimals, halves away from zero: 7 over 2 gives 3.5.
     """
     n, d = _col(n), _col(d)

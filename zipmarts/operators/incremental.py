@@ -96,7 +96,7 @@ def upsert(
     so an older version never replaces a newer one and the merge does not
     depend on arrival order. With ``delta_wins`` every target row whose key
     occurs in the delta is replaced by the delta's greatest row, as a
-    warehouse merge does; ``order_by`` then only ranks rows within the delta.
+    SQL ``MERGE`` on the key does; ``order_by`` then only ranks rows within the delta.
 
     Both sides go through one keyed aggregate (a single shuffle), which makes
     the merge idempotent: applying the same delta twice gives the same table.

@@ -7,7 +7,7 @@ overloading one task. ``count(distinct ...)`` is planned by Spark as a
 two-level aggregate keyed on (group, value), so a hot ZIP is spread over its
 distinct values too.
 
-The default joins match on ZIP alone, exactly as the warehouse models do:
+The default joins match on ZIP alone, by design:
 a ZIP with m density rows and n complaint rows gives m x n rows, and the
 measures must therefore never be summed across rows. ``by_borough=True``
 is the opt-in fix that matches on ZIP and borough, NULL borough to NULL.
