@@ -94,3 +94,21 @@ def test_cause_analysis_covers_every_driver(spark, sf001):
     assert {r["feature"] for r in rows} == set(drivers.CAUSE_FEATURES)
     for r in rows:
         assert r["pearson_r"] is None or -1.0 - 1e-9 <= r["pearson_r"] <= 1.0 + 1e-9
+
+
+def test_cause_analysis_joint_fit_matches_numpy(spark, sf001):
+    got = {r["feature"]: r for r in drivers.complaint_cause_analysis(spark, sf001).collect()}
+    rows = [
+        r
+        for r in drivers.cause_features(Models.from_folder(spark, sf001)).collect()
+        if r["ratio"] is not None and all(r[f] is not None for f in drivers.CAUSE_FEATURES)
+    ]
+    cols = ["ratio", *drivers.CAUSE_FEATURES]
+    data = np.array([[float(r[c]) for c in cols] for r in rows])
+    sd = data.std(0)
+    z = np.where(sd > 0, (data - data.mean(0)) / np.where(sd > 0, sd, 1), 0.0)
+    x = np.column_stack([np.ones(len(z)), z[:, 1:]])
+    beta = np.linalg.lstsq(x, z[:, 0], rcond=None)[0]
+    for f, b in zip(drivers.CAUSE_FEATURES, beta[1:]):
+        assert got[f]["joint_zip_count"] == len(rows)
+        assert math.isclose(got[f]["joint_coefficient"], b, rel_tol=1e-6, abs_tol=1e-9), (f, got[f], b)

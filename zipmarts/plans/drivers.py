@@ -151,16 +151,29 @@ CAUSE_FEATURES = [
 ]
 
 
+_CAUSE_SCHEMA = T.StructType(
+    [
+        T.StructField("feature", T.StringType()),
+        T.StructField("joint_coefficient", T.DoubleType()),
+        T.StructField("joint_zip_count", T.LongType()),
+    ]
+)
+
+
 def complaint_cause_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Which ZIP measures go with complaints per business, zoning included.
 
     For each candidate driver: ZIPs used, Pearson correlation with the ratio,
-    and the slope of a one-variable least-squares fit of the ratio on the
-    standardised driver (the change in complaints per business for one
-    standard deviation of the driver). Rows are sorted by the strength of the
+    the slope of a one-variable least-squares fit of the ratio on the driver
+    (change in complaints per business for one standard deviation of the
+    driver), and the driver's coefficient in one joint least-squares fit of
+    the standardised ratio on all standardised drivers over the ZIPs where
+    every driver is present. The joint coefficient separates a driver's own
+    association from the others'; it is NULL when the drivers are collinear
+    or there are too few ZIPs. Rows are sorted by the strength of the
     correlation.
     """
-    rows = cause_features(Models.from_folder(spark, folder)).where(F.col("ratio").isNotNull())
+    rows = cause_features(Models.from_folder(spark, folder)).where(F.col("ratio").isNotNull()).checkpoint()
     parts = []
     for f in CAUSE_FEATURES:
         both = rows.where(F.col(f).isNotNull())
@@ -172,7 +185,16 @@ def complaint_cause_analysis(spark: SparkSession, folder: str) -> DataFrame:
                 (F.covar_pop(F.col("ratio"), x) / F.nullif(F.stddev_pop(x), F.lit(0.0))).alias("slope_per_sd"),
             ).select(F.lit(f).alias("feature"), "zip_count", "pearson_r", "slope_per_sd")
         )
-    out = parts[0]
+    single = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        single = single.unionByName(p)
+
+    complete = rows.where(F.col("ratio").isNotNull())
+    for f in CAUSE_FEATURES:
+        complete = complete.where(F.col(f).isNotNull())
+    cols = ["ratio", *CAUSE_FEATURES]
+    scaled = standardise(complete.select(*[F.col(c).cast("double").alias(c) for c in cols]), cols)
+    coefs, n = least_squares(scaled, "ratio", CAUSE_FEATURES)
+    joint = spark.createDataFrame([(f, c, n) for f, c in zip(CAUSE_FEATURES, coefs[1:])], _CAUSE_SCHEMA)
+    out = single.join(joint, "feature", "left")
     return out.orderBy(F.abs(F.col("pearson_r")).desc_nulls_last(), "feature")
