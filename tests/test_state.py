@@ -198,3 +198,23 @@ def test_stream_upsert_survives_a_failed_batch(spark):
     before = table.versions()
     run()
     assert table.versions() == before, "a rerun with no new files changes nothing"
+
+
+def test_merge_on_read_table_replays_and_compacts(spark):
+    from zipmarts.sources.versioned import MergeOnReadTable
+
+    schema = "k string, y int, v string"
+    table = MergeOnReadTable(spark, os.path.join(_scratch("mor"), "t"), "k", ["y"], compact_every=2)
+    # Made-up batches; batch 1 carries an older version of k1 that must not win.
+    batches = [
+        [("k1", 2025, "new"), ("k2", 2024, "b")],
+        [("k1", 2024, "old"), ("k3", 2024, "c")],
+        [("k2", 2025, "b2")],
+    ]
+    for i, rows in enumerate(batches):
+        table.add(spark.createDataFrame(rows, schema), i)
+    table.add(spark.createDataFrame(batches[2], schema), 2)
+    want = [("k1", 2025, "new"), ("k2", 2025, "b2"), ("k3", 2024, "c")]
+    assert sorted(tuple(r) for r in table.read().collect()) == want
+    assert table.base.versions() == [2]
+    assert sorted(tuple(r) for r in table.read(upto=0).collect()) == [("k1", 2025, "new"), ("k2", 2024, "b")]

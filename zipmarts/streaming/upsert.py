@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from zipmarts.sources.versioned import VersionedTable
+from zipmarts.sources.versioned import MergeOnReadTable, VersionedTable
 from zipmarts.streaming.ingest import file_stream
 
 
@@ -58,3 +58,38 @@ def stream_upsert(
     )
     query.awaitTermination()
     return table
+
+
+def stream_upsert_batches(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    table_path: str,
+    checkpoint: str,
+    typer: Callable[[DataFrame], DataFrame],
+    key: str,
+    order: list[str],
+    compact_every: int = 20,
+    max_files_per_trigger: int | None = None,
+) -> MergeOnReadTable:
+    """The upsert stream for large keyed tables: each micro-batch writes only its own rows.
+
+    Batches land as replay-safe batch folders of a merge-on-read table and
+    are merged with its compacted base when read, so the work per micro-batch
+    grows with the batch, not with the table; every ``compact_every``
+    batches a compaction writes a new base version.
+    """
+    table = MergeOnReadTable(spark, table_path, key, order, compact_every)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        table.add(typer(batch), batch_id)
+
+    query = (
+        file_stream(spark, source, schema, max_files_per_trigger)
+        .writeStream.foreachBatch(fold)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return table
