@@ -3,7 +3,8 @@
 ``complaints_by_zip_stream`` keeps three versioned tables in step, one
 version per micro-batch:
 
-* the latest version of every request (only the columns the mart needs);
+* the latest version of every request (only the columns the mart needs),
+  as a merge-on-read table to which each batch adds only its own rows;
 * a count per (ZIP, borough, complaint type) of requests whose latest
   version sits in that group;
 * the mart itself, derived from those counts.
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zipmarts.functions import clean_zip, try_int, try_timestamp
-from zipmarts.operators.incremental import latest_per_key, upsert
+from zipmarts.operators.incremental import latest_per_key
 from zipmarts.sources import lake
 from zipmarts.sources.pages import PAGE_KEY, explode_records
-from zipmarts.sources.versioned import VersionedTable
+from zipmarts.sources.versioned import MergeOnReadTable, VersionedTable
 from zipmarts.streaming.ingest import file_stream
 
 GROUP = ["zip_code", "borough", "complaint_type"]
@@ -59,8 +60,8 @@ def mart_from_counts(counts: DataFrame) -> DataFrame:
 class ComplaintsByZip:
     """The three tables behind the streaming complaint mart."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.latest = VersionedTable(spark, f"{root}/latest_requests")
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
+        self.latest = MergeOnReadTable(spark, f"{root}/latest_requests", "request_id", ORDER, compact_every)
         self.counts = VersionedTable(spark, f"{root}/group_counts")
         self.mart = VersionedTable(spark, f"{root}/mart_complaints_by_zip")
 
@@ -68,8 +69,7 @@ class ComplaintsByZip:
         version = batch_id + 1
         if self.mart.has_version(version):
             return
-        prev = [v for v in self.latest.versions() if v < version]
-        latest = self.latest.read(prev[-1]) if prev else None
+        latest = self.latest.read(upto=batch_id - 1)
         prev_c = [v for v in self.counts.versions() if v < version]
         counts = self.counts.read(prev_c[-1]) if prev_c else None
 
@@ -89,11 +89,9 @@ class ComplaintsByZip:
             .agg(F.sum("n").cast("long").alias("n"))
             .where(F.col("n") != 0)
         )
-        if not self.latest.has_version(version):
-            merged = winners if latest is None else upsert(latest, winners, "request_id", ORDER)
-            self.latest.write(merged, version=version)
         if not self.counts.has_version(version):
             self.counts.write(new_counts, version=version)
+        self.latest.add(incoming, batch_id)
         self.mart.write(mart_from_counts(self.counts.read(version)), version=version)
 
     def result(self) -> DataFrame | None:
@@ -155,20 +153,20 @@ def windowed_counts_stream(
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> VersionedTable:
-    """Maintain daily counts per ZIP in a keyed table; each batch upserts the windows it changed."""
-    table = VersionedTable(spark, table_path)
+    compact_every: int = 20,
+) -> MergeOnReadTable:
+    """Maintain daily counts per ZIP; each batch adds the windows it changed.
+
+    In update mode a micro-batch emits the full new count of every window it
+    touched, so the newest batch's row wins per (ZIP, window start). The
+    counts live in a merge-on-read table keyed on the window, ranked by
+    batch id, and each batch writes only its changed windows.
+    """
+    table = MergeOnReadTable(spark, table_path, "__window_key", ["__seen_in"], compact_every)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has_version(version):
-            return
-        prev = [v for v in table.versions() if v < version]
-        target = table.read(prev[-1]) if prev else None
-        merged = batch if target is None else upsert(
-            target, batch, ["zip_code", "window_start"], [F.lit(0)], delta_wins=True
-        )
-        table.write(merged, version=version)
+        key = F.concat_ws("|", F.col("zip_code"), F.col("window_start").cast("string"))
+        table.add(batch.withColumn("__window_key", key).withColumn("__seen_in", F.lit(batch_id)), batch_id)
 
     query = (
         daily_windows(file_stream(spark, source, schema, max_files_per_trigger))
@@ -182,6 +180,12 @@ def windowed_counts_stream(
     return table
 
 
+def windowed_counts(table: MergeOnReadTable) -> DataFrame | None:
+    """The current daily counts of a windowed-counts table."""
+    merged = table.read()
+    return None if merged is None else merged.select("zip_code", "window_start", "window_end", "requests")
+
+
 PAGE_RECORD_COLUMNS = [
     "unique_key", "created_date", "closed_date", "agency", "agency_name", "complaint_type",
     "descriptor", "incident_zip", "borough", "status", "latitude", "longitude",
