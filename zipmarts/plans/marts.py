@@ -71,13 +71,14 @@ def resident_units(lots: DataFrame, exact: bool = False) -> DataFrame:
     )
 
 
-def _outer_match(left: DataFrame, right: DataFrame, by_borough: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _outer_match(left: DataFrame, right: DataFrame, by_borough: bool) -> DataFrame:
+    """Full outer match of two per-group marts on ZIP (and borough, NULL matching NULL)."""
     # Both sides hold one row per (ZIP, borough) group: hash them rather than sort.
     l, r = left.hint("shuffle_hash").alias("l"), right.alias("r")
     cond = F.col("l.zip_code") == F.col("r.zip_code")
     if by_borough:
         cond = cond & F.col("l.borough").eqNullSafe(F.col("r.borough"))
-    return l.join(r, cond, "full"), l, r
+    return l.join(r, cond, "full")
 
 
 def complaints_per_business(
@@ -92,7 +93,7 @@ def complaints_per_business(
     become 0, but the ratio is taken before that fill, so a ZIP with
     businesses and no complaints shows 0 complaints and a NULL ratio.
     """
-    joined, _, _ = _outer_match(density, complaints, by_borough)
+    joined = _outer_match(density, complaints, by_borough)
     return joined.select(
         F.coalesce(F.col("l.zip_code"), F.col("r.zip_code")).alias("zip_code"),
         F.coalesce(F.col("l.borough"), F.col("r.borough")).alias("borough"),
@@ -110,7 +111,7 @@ def complaints_by_land_value(ratio: DataFrame, units: DataFrame, by_borough: boo
     Full outer match with no zero fill: a measure is NULL when its side is
     absent. The value column is total assessed value, not land value.
     """
-    joined, _, _ = _outer_match(ratio, units, by_borough)
+    joined = _outer_match(ratio, units, by_borough)
     return joined.select(
         F.coalesce(F.col("l.zip_code"), F.col("r.zip_code")).alias("zip_code"),
         F.coalesce(F.col("l.borough"), F.col("r.borough")).alias("borough"),
