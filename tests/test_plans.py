@@ -46,3 +46,11 @@ def test_cursor_filter_is_pushed_to_the_scan(spark, sf001):
 def test_year_filter_is_pushed_to_the_scan(spark, sf001):
     plan = _plan(models.complaint_land_value_as_of(spark, sf001))
     assert "partition_0" in plan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_command_line_lists_every_job():
+    from zipmarts.__main__ import jobs
+
+    found = jobs()
+    assert {"mart_complaint_by_land_value", "transform_run", "annual_refresh", "descriptor_term_frequency"} <= set(found)
+    assert "base_raw" not in found
