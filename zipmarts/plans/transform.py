@@ -63,17 +63,21 @@ class Warehouse:
         self.requests = VersionedTable(spark, os.path.join(root, "stg_311_requests"))
         self.lots = VersionedTable(spark, os.path.join(root, "stg_pluto"))
         self.mart_tables = {n: VersionedTable(spark, os.path.join(root, n)) for n in MODEL_NAMES[3:]}
+        self.licenses: DataFrame | None = None
 
     def stage(self, raw_licenses: DataFrame, raw_requests: DataFrame, raw_lots: DataFrame) -> dict[str, bool]:
         """Expose licenses as a view and merge the two keyed tables."""
-        staging.stage_licenses(raw_licenses).createOrReplaceTempView("stg_issued_licenses")
+        self.licenses = staging.stage_licenses(raw_licenses)
+        self.licenses.createOrReplaceTempView("stg_issued_licenses")
         return {
             "stg_311_requests": incremental_merge(self.requests, raw_requests, typed_request_versions, merge_requests),
             "stg_pluto": incremental_merge(self.lots, raw_lots, staging.typed_lots, merge_lots),
         }
 
     def staged(self) -> dict[str, DataFrame]:
-        out = {"stg_issued_licenses": self.spark.table("stg_issued_licenses")}
+        # The warehouse's own reference, not the session-wide view name, which
+        # another job in the same session may replace.
+        out = {"stg_issued_licenses": self.licenses}
         req, lots = self.requests.read(), self.lots.read()
         out["stg_311_requests"] = req.select(*staging.REQUEST_COLUMNS) if req is not None else None
         out["stg_pluto"] = lots.select(*staging.LOT_COLUMNS) if lots is not None else None
