@@ -218,3 +218,41 @@ def test_merge_on_read_table_replays_and_compacts(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == want
     assert table.base.versions() == [2]
     assert sorted(tuple(r) for r in table.read(upto=0).collect()) == [("k1", 2025, "new"), ("k2", 2024, "b")]
+
+
+def test_exact_median_matches_numpy_on_skewed_groups(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from zipmarts.operators.quantiles import exact_median
+
+    rng = np.random.default_rng(7)
+    # Made-up durations: group "hot" holds most rows and spans several 2^32
+    # buckets; "even" has an even count with repeats; "one" a single value.
+    hot = [int(v) for v in rng.integers(0, 3 * 2**33, size=3001)]
+    even = [5, 5, 9, 2**40, 7, 7]
+    rows = [("hot", v) for v in hot] + [("even", v) for v in even] + [("one", 123456789)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    counts = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    got = {r["g"]: r["median"] for r in exact_median(df, ["g"], "v", counts).collect()}
+    assert got["hot"] == float(np.median(hot))
+    assert got["even"] == float(np.median(even))
+    assert got["one"] == 123456789.0
+
+
+def test_ordered_slice_with_a_large_tie_on_the_cursor(spark):
+    from zipmarts.operators.scans import ordered_slice
+
+    # Made-up rows: 400 share one cursor value, 50 come before and 50 after;
+    # every row is landed twice, as replayed batches would be.
+    rows = [("2024-01-01T00:00:00.000", f"k{i:04d}") for i in range(400)]
+    rows += [(f"2023-06-{d:02d}T00:00:00.000", f"a{d:02d}{j}") for d in range(1, 26) for j in range(2)]
+    rows += [(f"2024-02-{d:02d}T00:00:00.000", f"b{d:02d}{j}") for d in range(1, 26) for j in range(2)]
+    df = spark.createDataFrame(rows + rows, "u string, k string")
+    got = ordered_slice(df, ["u", "k"], None, 120).orderBy("position").collect()
+    want = sorted(set(rows))[:120]
+    assert [(r["u"], r["k"]) for r in got] == want
+    assert [r["position"] for r in got] == list(range(1, 121))
+    later = ordered_slice(df, ["u", "k"], want[-1], 30).orderBy("position").collect()
+    assert [(r["u"], r["k"]) for r in later] == sorted(set(rows))[120:150]
+    assert [r["position"] for r in later] == list(range(121, 151))
