@@ -25,7 +25,7 @@ SHINGLE = 5
 CHUNKS = 8
 LANES = 4
 MAX_DIFFERENT = 2 * CHUNKS - 1
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 SIGNATURE = [f"s{i}" for i in range(CHUNKS)]
 
 _BLOCK = 1_000_000

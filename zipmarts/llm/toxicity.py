@@ -70,27 +70,44 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
 
 
-def _beginnings(text: bytes) -> set[str]:
-    found = set()
-    for word in set(text.decode().split()):
-        word = f" {word} "
-        found.update(word[:k] for k in range(_GRAM, min(len(word), 12) + 1))
+def _beginnings(docs: list[bytes], least: float) -> Counter:
+    """Word beginnings of _GRAM to 12 characters, the spaces around a word included, that at least ``least`` documents have.
+
+    Grown a character at a time from those that are frequent already, so that
+    rare ones never take up memory.
+    """
+    found: Counter = Counter()
+    frequent = None
+    for size in range(_GRAM, 13):
+        counts: Counter = Counter()
+        for text in docs:
+            words = (f" {word} " for word in text.decode().split())
+            counts.update({w[:size] for w in words if len(w) >= size and (frequent is None or w[: size - 1] in frequent)})
+        frequent = {w: n for w, n in counts.items() if n >= least}
+        found.update(frequent)
     return found
 
 
+def _in_documents(docs: list[bytes], wanted: Counter) -> Counter:
+    """In how many documents each wanted word beginning occurs."""
+    counts: Counter = Counter()
+    for text in docs:
+        words = {f" {word} " for word in text.decode().split()}
+        counts.update({w[:size] for w in words for size in range(_GRAM, min(len(w), 12) + 1) if w[:size] in wanted})
+    return counts
+
+
 def _marks(own: list[bytes], other: list[bytes], limit: int = 64) -> list[bytes]:
     """Word beginnings found in many more documents of ``own`` than of ``other``, the clearest first."""
-    here, there = Counter(), Counter()
-    for docs, counts in ((own, here), (other, there)):
-        for text in docs:
-            counts.update(_beginnings(text))
     n, m = max(1, len(own)), max(1, len(other))
+    here = _beginnings(own, max(3, 0.01 * n))
+    there = _in_documents(other, here)
 
     def deviation(mark: str) -> float:
         share = (here[mark] + there[mark]) / (n + m)
         return (here[mark] / n - there[mark] / m) / sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-9)
 
-    likely = {w: deviation(w) for w, k in here.items() if k >= max(3, 0.01 * n) and k / n > 6 * (there[w] + 0.5) / m}
+    likely = {w: deviation(w) for w, k in here.items() if k / n > 6 * (there[w] + 0.5) / m}
     kept: list[str] = []
     for mark in sorted(likely, key=lambda w: (-round(likely[w], 1), -len(w), w)):
         if likely[mark] > 4 and not any(mark.startswith(k) or k.startswith(mark) for k in kept):
@@ -138,7 +155,7 @@ def train(toxic: list[str], ordinary: list[str], toxic_share: float) -> Toxicity
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, longest: int = 50_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, longest: int = 20_000) -> ToxicityModel:
     """Train on a random sample of labelled documents.
 
     At most ``per_class`` documents of each class are used, and none longer
