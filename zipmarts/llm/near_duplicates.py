@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipmarts.llm.components import connected_components
@@ -26,6 +26,7 @@ CHUNKS = 8
 LANES = 4
 MAX_DIFFERENT = 2 * CHUNKS - 1
 STAR_ROUNDS = 2
+PARITIES = 2048
 SIGNATURE = [f"s{i}" for i in range(CHUNKS)]
 
 _BLOCK = 1_000_000
@@ -158,8 +159,25 @@ def _different(a: str, b: str) -> Column:
     return total
 
 
+def _few_odd(a: str, b: str, percent: int) -> Column:
+    """Whether the parities allow for a link.
+
+    Shingles that only one of two sets has flip one cell each. Linked sets have
+    a bounded number of those; four standard deviations are added to the number
+    of unequal cells then expected.
+    """
+    apart = (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent) / (100 + percent)
+    left = F.exp(-2 * apart / PARITIES)
+    spread = F.greatest(F.lit(1.0), PARITIES / 4 * (1 - left * left) - apart * left * left)
+    unequal = F.aggregate(F.zip_with(f"{a}.odd", f"{b}.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return unequal <= PARITIES / 2 * (1 - left) + 4 * F.sqrt(spread) + 1
+
+
 def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """set_id and shingles of the given sets, taken again from one document of each.
+    """set_id, shingles and parities of the given sets, taken again from one document of each.
+
+    Shingles are dealt into PARITIES cells; ``odd`` has a bit for each cell with
+    an odd number of them.
 
     A repeated doc_id may bring other texts along; their sets are left out.
     """
@@ -170,9 +188,10 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             sets = [s for s in shingle_sets(batch["text"].tolist()) if len(s)]
             ids = np.array([_mix(s ^ _ODD).sum() + np.uint64(0) for s in sets], np.uint64)
             ids = _mix(ids + np.array([len(s) for s in sets], np.uint64)).view(np.int64)
-            yield pd.DataFrame({"set_id": ids, "shingles": [s.view(np.int64) for s in sets]})
+            odd = [np.packbits(np.bincount((s >> np.uint64(53)).astype(np.int64), minlength=PARITIES) & 1).view(np.int64) for s in sets]
+            yield pd.DataFrame({"set_id": ids, "shingles": [s.view(np.int64) for s in sets], "odd": odd})
 
-    found = some.mapInPandas(run, "set_id long, shingles array<long>")
+    found = some.mapInPandas(run, "set_id long, shingles array<long>, odd array<long>")
     return found.join(nodes.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
@@ -217,10 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         components = connected_components(links)
         apart = _still_apart(buckets, components).checkpoint()
 
-    marked = apart.join(sets.select("set_id", *SIGNATURE), "set_id")
-    a, b = marked.alias("a"), marked.alias("b")
-    across = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & (_different("a", "b") <= MAX_DIFFERENT)
-    pairs = a.join(b, across).select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+    pairs = _pairs_across(apart.select("set_id", "component").distinct(), sets, shingles, percent)
     last = _confirmed(pairs, shingles, percent).checkpoint()
     components = connected_components(links.unionAll(last))
 
@@ -236,6 +252,29 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def _pairs_across(apart: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components under the signature distance that can be similar enough.
+
+    Similar sets share one of their rarest shingles, even if each leaves out as
+    many of the commonest as a link may have in common at least. So documents
+    that have no more than a widespread passage in common are never paired.
+    """
+    found = apart.join(shingles, "set_id").select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    repeated = found.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("set_id")
+    ranked = found.join(repeated, "shingle").withColumns(
+        {"rank": F.row_number().over(own.orderBy("n", "shingle")), "repeated": F.count("*").over(own)}
+    )
+    place = F.col("size") - F.col("repeated") + F.col("rank")  # shingles found once come first
+    rare = ranked.where(place <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).select("set_id", "shingle")
+    parities = shingles.select("set_id", "odd", F.size("shingles").alias("size"))
+    marked = rare.join(apart, "set_id").join(sets.select("set_id", *SIGNATURE), "set_id").join(parities, "set_id")
+    a, b = marked.alias("a"), marked.alias("b")
+    across = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
+    near = a.join(b, across & (_different("a", "b") <= MAX_DIFFERENT) & _few_odd("a", "b", percent))
+    return near.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+
+
 def _still_apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of buckets that hold more than one component, with their component."""
     labelled = buckets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
