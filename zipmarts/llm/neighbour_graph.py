@@ -188,7 +188,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     edges = build_graph(codes)
 
     queries = rows.join(asked, "id", "left_semi")
-    starts = queries.select("node").distinct().join(codes, "node").select(F.col("node").alias("query"), "node", "code")
+    # Only candidates have the extra dimension; as a query, a vector is asked about without it.
+    asked_code = F.expr("substring(code, 1, length(code) - 1) || X'00'").alias("code")
+    starts = queries.select("node").distinct().join(codes, "node").select(F.col("node").alias("query"), "node", asked_code)
     found = search(starts, edges, codes)
     # More than k members of one node can't all be among the k nearest, the query itself aside.
     order = F.row_number().over(Window.partitionBy("node").orderBy("id"))
