@@ -85,7 +85,8 @@ def golden_models(spark, by_borough=False):
     lots = _frame(
         spark, LOT_RAW_COLUMNS, ["bbl", "zipcode", "borough", "yearbuilt", "unitsres", "assesstot", "partition_0"], LOTS
     )
-    return Models(lic, req, lots, by_borough=by_borough)
+    raw = {"issued_licenses": lic, "service_requests": req, "tax_lots": lots}
+    return Models(raw.__getitem__, by_borough=by_borough)
 
 
 def test_flagship_matches_hand_worked_rows(spark):

@@ -35,6 +35,7 @@ CASES = [
     (analytics.open_request_age_by_zip, analytics_sql.OPEN_REQUEST_AGE_SQL),
     (analytics.descriptor_term_frequency, analytics_sql.DESCRIPTOR_TERMS_SQL),
     (analytics.license_category_complaint_mix, analytics_sql.CATEGORY_COMPLAINT_MIX_SQL),
+    (analytics.category_type_lift, analytics_sql.CATEGORY_TYPE_LIFT_SQL),
     (drivers.complaint_driver_correlation, analytics_sql.DRIVER_CORRELATION_SQL),
     (drivers.complaint_outlier_zips, analytics_sql.OUTLIER_ZIPS_SQL),
     (history.license_status_changes, history_sql.STATUS_CHANGES_SQL),

@@ -7,9 +7,10 @@ import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
-from zipmarts.functions import try_int
+from zipmarts.functions import try_double, try_int
 from zipmarts.operators.incremental import latest_per_key, upsert
 from zipmarts.operators.scans import scan_capped
 from zipmarts.plans import staging, transform
@@ -81,10 +82,10 @@ def test_snapshot_store_scenarios(spark):
 def test_transform_rerun_changes_nothing(spark, sf0001):
     wh = transform.Warehouse(spark, _scratch("warehouse"))
     first = sorted(rows_of(wh.run(*transform.base_raw(spark, sf0001))))
-    versions = {n: t.versions() for n, t in wh.mart_tables.items()}
+    content = {n: sorted(rows_of(wh.mart(n)), key=repr) for n in wh.mart_tables}
     second = sorted(rows_of(wh.run(*transform.base_raw(spark, sf0001))))
     assert first == second
-    assert versions == {n: t.versions() for n, t in wh.mart_tables.items()}
+    assert content == {n: sorted(rows_of(wh.mart(n)), key=repr) for n in wh.mart_tables}
 
 
 _rows = st.lists(
@@ -256,3 +257,35 @@ def test_ordered_slice_with_a_large_tie_on_the_cursor(spark):
     later = ordered_slice(df, ["u", "k"], want[-1], 30).orderBy("position").collect()
     assert [(r["u"], r["k"]) for r in later] == sorted(set(rows))[120:150]
     assert [r["position"] for r in later] == list(range(121, 151))
+
+
+def test_a_new_license_year_alone_updates_the_marts(spark, sf0001):
+    wh = transform.Warehouse(spark, _scratch("licenses-only"))
+    lic, req, lots = transform.base_raw(spark, sf0001)
+    total = lambda: wh.mart("mart_business_density_by_zip").agg(F.sum("active_license_count")).first()[0]
+    wh.run(lic.where("partition_0 < '2025'"), req, lots)
+    before = total()
+    wh.run(lic, req, lots)
+    after = total()
+    assert after > before
+    wh.run(lic, req, lots)
+    assert total() == after
+
+
+def test_the_license_view_shows_snapshots_landed_later(spark, sf0001):
+    path = os.path.join(_scratch("landed-licenses"), "raw")
+    rows = spark.read.parquet(f"{sf0001}/issued_licenses.parquet")
+    rows.where("partition_0 = '2023'").write.parquet(path)
+    view = staging.create_license_view(spark, path, "licenses_landing")
+    first = view.count()
+    rows.where("partition_0 = '2024'").write.mode("append").parquet(path)
+    assert spark.table("licenses_landing").count() == rows.where("partition_0 in ('2023', '2024')").count() > first
+    staged = staging.stage_licenses(rows.where("partition_0 in ('2023', '2024')"))
+    assert spark.table("licenses_landing").exceptAll(staged).isEmpty()
+
+
+def test_only_decimal_text_becomes_a_number(spark):
+    # Made up for the test.
+    texts = ["40.7100", "-1e2", ".5", "NaN", "Infinity", "1.5d", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_double("t")).collect()
+    assert [r[0] for r in rows] == [40.71, -100.0, 0.5, None, None, None, None, None]

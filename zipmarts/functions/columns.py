@@ -21,6 +21,9 @@ BOROUGH_CODES = {
 }
 
 
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -51,8 +54,8 @@ def try_date(c: Column | str) -> Column:
 
 
 def try_double(c: Column | str) -> Column:
-    """Text to double, NULL on failure."""
-    return _col(c).try_cast("double")
+    """Decimal-number text to double; anything else is NULL, ``NaN``, ``Infinity`` and ``1.5d`` included."""
+    return F.when(_col(c).rlike(DECIMAL_NUMBER), _col(c).try_cast("double"))
 
 
 def try_int(c: Column | str) -> Column:

@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 
 _LEVELS = (32, 16, 0)  # bit shifts: top bits first, then two 16-bit digits
 _DIGIT_MASK = 0xFFFF
-# Target tables up to this many rows are broadcast to the value scan; beyond it
-# the join shuffles and adaptive execution splits skewed partitions.
-BROADCAST_TARGET_ROWS = 1_000_000
 
 
 def _digit(value: Column, shift: int) -> Column:
@@ -50,16 +47,15 @@ def kth_smallest(
     values = df.select(*keys, F.col(value).cast("long").alias("__v"))
     # Prefix chosen so far per (group, target): bits above the current level.
     state = targets.select(*keys, "target", F.col("k").cast("long").alias("k"), F.lit(0).cast("long").alias("prefix"))
-    small = targets.count() <= BROADCAST_TARGET_ROWS
     for i, shift in enumerate(_LEVELS):
         if i == 0:
             side = state.select(*keys, "target")
-            candidates = values.join(F.broadcast(side) if small else side, keys)
+            candidates = values.join(side, keys)
         else:
             higher = _LEVELS[i - 1]
             side = state.select(*keys, "target", F.col("prefix").alias("__p"))
             candidates = values.withColumn("__p", F.shiftright(F.col("__v"), higher)).join(
-                F.broadcast(side) if small else side, [*keys, "__p"]
+                side, [*keys, "__p"]
             )
         buckets = candidates.groupBy(*keys, "target", _digit(F.col("__v"), shift).alias("digit")).agg(
             F.count(F.lit(1)).alias("n")

@@ -421,3 +421,41 @@ def category_complaint_mix(m: Models) -> DataFrame:
 def license_category_complaint_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per ZIP and license category: active businesses, their share of the ZIP, and the ZIP's complaints."""
     return category_complaint_mix(Models.from_folder(spark, folder))
+
+
+def category_type_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often each complaint type occurs where a license category is over-represented.
+
+    A category is over-represented in a ZIP when its share of the ZIP's
+    businesses exceeds its share of all businesses. One row per category and
+    type; ``lift`` compares the type's share of the requests in those ZIPs with
+    its share of all requests in ZIPs that have a business.
+    """
+    m = Models.from_folder(spark, folder)
+    owned = m.active_licenses.where("license_category is not null and business_id is not null")
+    distinct = F.count_distinct("business_id")
+    here = owned.groupBy("zip_code", "license_category").agg(distinct.alias("own"))
+    in_zip = owned.groupBy("zip_code").agg(distinct.alias("zip_all"))
+    in_category = owned.groupBy("license_category").agg(distinct.alias("category_all"))
+    everywhere = owned.agg(distinct.alias("all"))
+    over = (
+        here.join(in_zip, "zip_code").join(in_category, "license_category").join(F.broadcast(everywhere))
+        .where(F.col("own") * F.col("all") > F.col("category_all") * F.col("zip_all"))
+        .select("zip_code", "license_category")
+    )
+    typed = m.requests("zip_code", "complaint_type").select("zip_code", F.upper(F.trim("complaint_type")).alias("complaint_type"))
+    requests = typed.where("complaint_type <> ''").join(in_zip.select("zip_code"), "zip_code").groupBy("zip_code", "complaint_type").agg(F.count("*").alias("n"))
+    types = requests.groupBy("complaint_type").agg(F.sum("n").alias("type_all"))
+    total = requests.agg(F.sum("n").alias("total"))
+    near = over.join(requests, "zip_code")
+    by_pair = near.groupBy("license_category", "complaint_type").agg(F.sum("n").alias("type_requests"))
+    by_category = near.groupBy("license_category").agg(F.sum("n").alias("all_requests"))
+    zips = over.groupBy("license_category").agg(F.count("*").alias("zip_count"))
+    # The result itself has a row for each category and type.
+    pairs = in_category.select("license_category").crossJoin(types).join(F.broadcast(total))
+    found = pairs.join(zips, "license_category", "left").join(by_category, "license_category", "left").join(by_pair, ["license_category", "complaint_type"], "left")
+    counts = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("zip_count", "type_requests", "all_requests")}
+    share = F.col("type_requests") / F.nullif(F.col("all_requests"), F.lit(0))
+    return found.withColumns(counts).select(
+        "license_category", "complaint_type", *counts, (share / (F.col("type_all") / F.col("total"))).alias("lift")
+    )

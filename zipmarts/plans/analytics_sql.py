@@ -181,3 +181,22 @@ SELECT pc.zip_code, pc.license_category, pc.active_businesses,
        coalesce(rc.zip_complaints, 0) AS zip_complaints, top.complaint_type AS top_complaint_type
 FROM pc JOIN pz USING (zip_code) LEFT JOIN rc USING (zip_code) LEFT JOIN top USING (zip_code)"""
 )
+
+CATEGORY_TYPE_LIFT_SQL = _q(
+    """b AS (SELECT DISTINCT zip_code, license_category, business_id FROM active_licenses
+      WHERE license_category IS NOT NULL AND business_id IS NOT NULL),
+o AS (SELECT zip_code, license_category FROM b GROUP BY 1, 2
+      HAVING count(DISTINCT business_id) * (SELECT count(DISTINCT business_id) FROM b)
+        > (SELECT count(DISTINCT business_id) FROM b AS c WHERE c.license_category = b.license_category)
+          * (SELECT count(DISTINCT business_id) FROM b AS z WHERE z.zip_code = b.zip_code)),
+r AS (SELECT zip_code, upper(trim(complaint_type)) AS complaint_type FROM stg_311_requests
+      WHERE trim(complaint_type) <> '' AND zip_code IN (SELECT zip_code FROM b)),
+p AS (SELECT c.license_category, t.complaint_type, t.n FROM (SELECT DISTINCT license_category FROM b) c,
+      (SELECT complaint_type, count(*) AS n FROM r GROUP BY 1) t),
+m AS (SELECT p.*, (SELECT count(*) FROM o WHERE o.license_category = p.license_category) AS zip_count,
+      (SELECT count(*) FROM r JOIN o USING (zip_code)
+       WHERE o.license_category = p.license_category AND r.complaint_type = p.complaint_type) AS type_requests,
+      (SELECT count(*) FROM r JOIN o USING (zip_code) WHERE o.license_category = p.license_category) AS all_requests FROM p)
+SELECT license_category, complaint_type, zip_count, type_requests, all_requests,
+       type_requests / nullif(all_requests, 0) / (n / (SELECT count(*) FROM r)) AS lift FROM m"""
+)

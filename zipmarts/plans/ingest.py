@@ -377,7 +377,8 @@ def yearly_ingest(
     """Land every configured dataset's pull for the run year, then register and verify.
 
     A dataset-year is skipped when its snapshot is already landed (in
-    ``landed`` or in the store) and no load is open. Returns one report row
+    ``landed`` or in the store) and no load is open. The row counts of the raw
+    tables are exposed as the view ``raw_row_counts``. Returns one report row
     per dataset: (dataset, year, records, status) with status 'skipped',
     'loaded' or 'missing'. With ``strict`` the run fails naming every
     dataset whose snapshot is missing or whose raw table is empty.
@@ -397,7 +398,8 @@ def yearly_ingest(
         path = f"raw/{spec.name}/{year}/data.parquet"
         in_store = _landed_paths(spark, root, spec.name, year)
         mine = log.latest(spec.name, year)
-        is_open = spec.name in open_saved or (mine not in (None, ""))
+        # The store's own log decides once it has an entry.
+        is_open = spec.name in open_saved if mine is None else mine != ""
         if (path in listed or in_store) and not is_open:
             report.append((spec.name, year, 0, "skipped"))
             continue
@@ -414,11 +416,14 @@ def yearly_ingest(
         report.append((spec.name, year, n, "loaded" if n > 0 else "missing"))
     present = [s.name for s in specs if fs.has_files(spark, lake.dataset_path(root, s.name))]
     lake.register_raw(spark, root, present)
-    counts = row_counts({s: spark.table(f"raw_external.`{lake.table_name_for(s)}`") for s in present}) if present else None
+    if present:
+        counts = row_counts({s: spark.table(f"raw_external.`{lake.table_name_for(s)}`") for s in present})
+        checked = [tuple(r) for r in counts.collect()]  # a row per dataset
+        spark.createDataFrame(checked, counts.schema).createOrReplaceTempView("raw_row_counts")
+        empty = [r["table_name"] for r in spark.table("raw_row_counts").where(~F.col("passed")).collect()]
     if strict:
         missing = [r[0] for r in report if r[3] == "missing"]
-        empty = [r["table_name"] for r in counts.where(~F.col("passed")).collect()] if counts is not None else []
-        if missing or empty or not present:
-            raise DataCheckError(f"run {year}: missing snapshots {missing}, empty tables {empty}")
+        if missing or not present or empty:
+            raise DataCheckError(f"run {year}: missing snapshots {missing}, empty tables {empty if present else []}")
     schema = "dataset string, year string, records bigint, status string"
     return spark.createDataFrame(report, schema)

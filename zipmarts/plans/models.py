@@ -9,6 +9,7 @@ the folder that holds the raw tables and returns one model.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,23 @@ class Models:
     three datasets and the marts are matched on ZIP and borough.
     """
 
-    def __init__(self, licenses: DataFrame, requests: DataFrame, lots: DataFrame, by_borough: bool = False):
-        self.raw_licenses = licenses
-        self.raw_requests = requests
-        self.raw_lots = lots
+    def __init__(self, raw: Callable[[str], DataFrame], by_borough: bool = False):
+        self.raw = raw
         self.by_borough = by_borough
 
+    # Each raw table is opened when a model first needs it.
+    @cached_property
+    def raw_licenses(self) -> DataFrame:
+        return self.raw("issued_licenses")
+
+    @cached_property
+    def raw_requests(self) -> DataFrame:
+        return self.raw("service_requests")
+
+    @cached_property
+    def raw_lots(self) -> DataFrame:
+        return self.raw("tax_lots")
+
     @classmethod
     def from_folder(
         cls,
@@ -45,10 +57,13 @@ class Models:
         by_borough: bool = False,
     ) -> "Models":
         """Models over the raw tables of ``folder``; ``up_to_year`` keeps snapshots at or below it."""
-        raws = [tables.issued_licenses(spark, folder), tables.service_requests(spark, folder), tables.tax_lots(spark, folder)]
-        if up_to_year is not None:
-            raws = [r.where(try_int("partition_0") <= F.lit(up_to_year)) for r in raws]
-        return cls(*raws, by_borough=by_borough)
+        readers = {"issued_licenses": tables.issued_licenses, "service_requests": tables.service_requests, "tax_lots": tables.tax_lots}
+
+        def raw(name: str) -> DataFrame:
+            rows = readers[name](spark, folder)
+            return rows if up_to_year is None else rows.where(try_int("partition_0") <= F.lit(up_to_year))
+
+        return cls(raw, by_borough=by_borough)
 
     # staged models
     @cached_property
@@ -147,8 +162,7 @@ def _replace_in_full(spark: SparkSession, name: str, df: DataFrame) -> DataFrame
 
 def stg_issued_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Staged licenses, exposed as a view over every landed snapshot."""
-    Models.from_folder(spark, folder).stg_issued_licenses.createOrReplaceTempView("stg_issued_licenses")
-    return spark.table("stg_issued_licenses")
+    return staging.create_license_view(spark, tables.table_path(folder, "issued_licenses"))
 
 
 def stg_311_requests(spark: SparkSession, folder: str) -> DataFrame:

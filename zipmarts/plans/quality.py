@@ -17,6 +17,7 @@ from zipmarts.operators.quality import (
     union_all,
     unique_failures,
 )
+from zipmarts.plans import staging
 from zipmarts.plans.models import MODEL_NAMES, Models
 from zipmarts.schemas import REQUEST_RAW_COLUMNS
 from zipmarts.session import fresh_work_dir
@@ -97,7 +98,7 @@ def model_tests_run(spark: SparkSession, folder: str) -> DataFrame:
 
     The keyed models are tested on their key projection (same rows, only the
     key shuffled). The report is returned; ``require_model_tests`` is the
-    gate that fails a run, used by the scheduled refresh.
+    gate that fails a run; a strict annual refresh uses it.
     """
     m = Models.from_folder(spark, folder)
     frames = {name: m.model(name) for name in MODEL_NAMES}
@@ -140,9 +141,14 @@ def quarantine(raw: DataFrame, path: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the raw request rows that cannot be typed cleanly and read them back."""
-    path = os.path.join(fresh_work_dir(spark, "quarantine"), "service_requests")
-    quarantine(tables.service_requests(spark, folder), path)
+    """Quarantine the raw request rows that cannot be typed cleanly and read them back.
+
+    The clean rows are staged into the table ``stg_311_requests`` beside them.
+    """
+    root = fresh_work_dir(spark, "quarantine")
+    path = os.path.join(root, "service_requests")
+    clean = quarantine(tables.service_requests(spark, folder), path)
+    staging.stage_requests(clean).write.parquet(os.path.join(root, "stg_311_requests"))
     return spark.read.parquet(path).select(*REQUEST_RAW_COLUMNS, "reason")
 
 

@@ -11,7 +11,7 @@ incremental merging live in ``zipmarts.plans.transform``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipmarts.functions import (
@@ -23,6 +23,7 @@ from zipmarts.functions import (
     try_int,
     try_timestamp,
 )
+from zipmarts.functions.columns import DECIMAL_NUMBER
 from zipmarts.operators.incremental import latest_per_key, upsert
 from zipmarts.schemas import LICENSE_STAGING, LOT_STAGING, REQUEST_STAGING, staged_columns
 
@@ -57,6 +58,32 @@ def stage_licenses(raw: DataFrame) -> DataFrame:
     return project(raw, LICENSE_STAGING)
 
 
+# The rules that the staged licenses use, as SQL.
+_SQL_RULES = {
+    "text": "CAST({c} AS STRING)",
+    "zip": "substring(nullif(regexp_replace({c}, '[^0-9]', ''), ''), 1, 5)",
+    "blank": "nullif({c}, '')",
+    "date": "try_cast({c} AS DATE)",
+    "double": f"CASE WHEN {{c}} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({{c}} AS DOUBLE) END",
+    "int": "try_cast({c} AS INT)",
+}
+
+
+def create_license_view(spark: SparkSession, path: str, name: str = "stg_issued_licenses") -> DataFrame:
+    """The staged licenses as a view in SQL over ``path``.
+
+    Each use lists the files again, so snapshots that land later show up. A
+    column that the files lack now is NULL.
+    """
+    present = set(spark.read.parquet(path).columns)
+    columns = [
+        f"{_SQL_RULES[rule].replace('{c}', f'CAST({raw} AS STRING)' if raw in present else 'CAST(NULL AS STRING)')} AS {staged}"
+        for raw, staged, rule in LICENSE_STAGING
+    ]
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{path}`")
+    return spark.table(name)
+
+
 def typed_requests(raw: DataFrame) -> DataFrame:
     """Raw request rows typed to the staged columns plus the version text."""
     return project(raw, REQUEST_STAGING, [F.col("updated_at").cast("string").alias(VERSION_COLUMN)])

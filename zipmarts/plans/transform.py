@@ -43,7 +43,7 @@ from zipmarts.plans.ingest import (
     yearly_ingest,
 )
 from zipmarts.plans.models import MODEL_NAMES
-from zipmarts.plans.quality import run_model_tests
+from zipmarts.plans.quality import require_model_tests, run_model_tests
 from zipmarts.schemas import LICENSE_RAW_COLUMNS, LOT_RAW_COLUMNS, REQUEST_RAW_COLUMNS
 from zipmarts.session import fresh_work_dir
 from zipmarts.sources import fs, lake, tables
@@ -130,9 +130,9 @@ class Warehouse:
         return out
 
     def run(self, raw_licenses: DataFrame, raw_requests: DataFrame, raw_lots: DataFrame) -> DataFrame:
-        changed = self.stage(raw_licenses, raw_requests, raw_lots)
-        if any(changed.values()) or any(t.current_version() is None for t in self.mart_tables.values()):
-            self.build_marts()
+        """Stage the raw tables and rebuild every mart; a new license year alone changes them too."""
+        self.stage(raw_licenses, raw_requests, raw_lots)
+        self.build_marts()
         self.register()
         return self.report()
 
@@ -144,7 +144,9 @@ def base_raw(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Da
 def transform_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the three raw datasets, rebuild the five marts and report each model's size."""
     wh = Warehouse(spark, fresh_work_dir(spark, "transform"))
-    return wh.run(*base_raw(spark, folder))
+    report = wh.run(*base_raw(spark, folder))
+    staging.create_license_view(spark, tables.table_path(folder, "issued_licenses"))
+    return report
 
 
 def upsert_requests_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,12 +254,14 @@ def refresh_with_new_pull(spark: SparkSession, folder: str, run_year: str = "202
     return mart.read(v)
 
 
-def annual_refresh(spark: SparkSession, folder: str, run_date: str = "2026-01-02") -> DataFrame:
+def annual_refresh(spark: SparkSession, folder: str, run_date: str = "2026-01-02", strict: bool = False) -> DataFrame:
     """The yearly cycle: land the pull, verify it, merge the new year, rebuild marts, run tests.
 
     The warehouse already holds the models built from the earlier snapshots;
     this run lands the new year's pull, so the keyed tables merge only that
-    year. Returns each model's size after the run.
+    year. The results of the data tests are written and exposed as the view
+    ``model_test_results``; with ``strict`` a missing snapshot, an empty raw
+    table or a failed test stops the run. Returns each model's size after it.
     """
     root = fresh_work_dir(spark, "annual")
     store = os.path.join(root, "raw")
@@ -272,14 +276,19 @@ def annual_refresh(spark: SparkSession, folder: str, run_date: str = "2026-01-02
         run_date=run_date,
         landed=tables.landed_files(spark, folder),
         saved_cursors=tables.load_cursors(spark, folder),
+        strict=strict,
     )
     report = wh.run(
         with_landed(lic, landed_raw(spark, store, LICENSES_DATASET, LICENSE_RAW_COLUMNS)).select(*LICENSE_RAW_COLUMNS),
         with_landed(req, landed_raw(spark, store, REQUESTS_DATASET, REQUEST_RAW_COLUMNS)),
         with_landed(lots, landed_raw(spark, store, LOTS_DATASET, LOT_RAW_COLUMNS)).select(*LOT_RAW_COLUMNS),
     )
-    tests = run_model_tests(wh.models())
+    results = os.path.join(root, "model_test_results")
+    run_model_tests(wh.models()).write.parquet(results)
+    tests = spark.read.parquet(results)
     tests.createOrReplaceTempView("model_test_results")
+    if strict:
+        require_model_tests(tests)
     return report
 
 

@@ -204,35 +204,31 @@ def landed_pages_stream(
 ) -> str:
     """Turn streamed API responses into raw snapshot rows as they land.
 
-    Responses repeated in (dataset, year, page, cursor, body) are dropped by
-    streaming deduplication on a digest of the body. Each micro-batch writes
+    Successful responses repeated in (dataset, year, page, cursor, body) are
+    dropped by streaming deduplication on a digest of the body; failed ones are
+    all counted. Each micro-batch writes
     its records under ``batch=<batch id>`` of the pull year, so a replayed
     batch overwrites itself; failed responses are counted per batch into
     ``<store>/_failed_responses``.
     """
-    stream = file_stream(spark, source, schema, max_files_per_trigger)
-    keyed = stream.withColumn("__body_key", F.sha2("body", 256))
-    distinct = keyed.dropDuplicates([c for c in PAGE_KEY if c != "body"] + ["__body_key"])
+    keyed = file_stream(spark, source, schema, max_files_per_trigger).withColumn("__body_key", F.sha2("body", 256))
+    good = keyed.where(F.col("http_status") == 200).dropDuplicates([c for c in PAGE_KEY if c != "body"] + ["__body_key"])
+    bad = file_stream(spark, source, schema, max_files_per_trigger).where(~F.col("http_status").eqNullSafe(200))
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        failed = batch.where(F.col("http_status") != 200).groupBy("dataset_id", "run_year").agg(
-            F.count(F.lit(1)).alias("failed_responses")
-        )
+    def count_failures(batch: DataFrame, batch_id: int) -> None:
+        failed = batch.groupBy("dataset_id", "run_year").agg(F.count(F.lit(1)).alias("failed_responses"))
         failed.withColumn("batch", F.lit(str(batch_id))).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(f"{store}/_failed_responses")
-        ok = batch.where(F.col("http_status") == 200)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
         for dataset_id, folder in dataset_folders.items():
-            recs = explode_records(ok.where(F.col("dataset_id") == dataset_id), PAGE_RECORD_COLUMNS, keep=["run_year"])
+            recs = explode_records(batch.where(F.col("dataset_id") == dataset_id), PAGE_RECORD_COLUMNS, keep=["run_year"])
             rows = recs.select(*PAGE_RECORD_COLUMNS, F.col("run_year").alias("partition_0"))
             if not rows.isEmpty():
                 lake.write_snapshots(rows, store, folder, batch_id=f"stream{batch_id:08d}")
 
-    query = (
-        distinct.writeStream.foreachBatch(fold)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    for rows, write, part in ((bad, count_failures, "failures"), (good, land, "records")):
+        query = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{part}").trigger(availableNow=True).start()
+        query.awaitTermination()
     return store
