@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 DEGREE = 28
 MEETING = 20  # nearest neighbours of a vector that are compared with each other
-PIVOTS = 256
-SLICE = 1024
-CELLS = 20  # cells in which a node looks for its first neighbours
+PIVOTS = 512
+SLICE = 2560
+CELLS = 24  # cells in which a node looks for its first neighbours
 MOST_ROUNDS = 12
 LEAST_NEWS = 0.01
 BEAM = 96
