@@ -7,9 +7,10 @@ import struct
 
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
 from zipmarts.llm import byte_bpe, edit_fingerprints, language, near_duplicates, packing, token_sections, toxicity
-from zipmarts.llm.chunks import SPLIT_PATTERN, ChunkEncoder, read_ranks, tokenizer_file
+from zipmarts.llm.chunks import SPLIT_PATTERN, ChunkEncoder, lower_words, read_ranks, tokenizer_file
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "one two three", "x  y\t z\0", "é́ ߐ 数据 1234", "word " * 5000]
 
@@ -71,6 +72,17 @@ def test_packing_places_every_token_once_without_gaps(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def test_words_cut_from_a_text_have_the_tokens_of_the_whole():
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    rng = random.Random(6)
+    letters = "aAbsStTrReEvVmMlLdDJİßª²½éÉ«·×ˇ'\"-_.,&<|>@09  \n\t\r"
+    made_up = ["".join(rng.choices(letters + extra, k=rng.randint(1, 14))) for extra in ("", "\x1c\x85\xa0\u0301Σς—中") for _ in range(2000)]
+    for text in ["don't I'LL it's, 'stuff''s", "a.<|endoftext|>b", *made_up]:
+        assert [i for word in lower_words(text) for i in ids(word)] == ids(text)
+
+
 def test_a_plan_uses_each_piece_once():
     rng = random.Random(5)
     histogram = {rng.randint(1, 512): rng.randint(1, 400) for _ in range(150)}

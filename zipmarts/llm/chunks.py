@@ -25,16 +25,34 @@ def chunks(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+_NOT_PLAIN = re.compile("[^\t\n\r\x20-\x7e\xa1-\u02ff]")
+_MARK_AFTER_WORD = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W_].)")
+
+
+def lower_words(text: str) -> list[str]:
+    """``text`` cut into lower-case words, for tokenizers that lower-case and drop white space.
+
+    A punctuation mark behind a letter or digit begins a new piece, as no token
+    holds both. Texts with characters beyond the Latin ones, which may combine
+    or change their form at the end of a word, are cut by ``chunks``.
+    """
+    if _NOT_PLAIN.search(text):
+        return chunks(text)
+    return _MARK_AFTER_WORD.sub(r" \g<0>", text.lower()).split()
+
+
 class ChunkEncoder:
     """Encodes texts to token ids as little-endian unsigned 32-bit bytes.
 
-    ``encode_many`` maps a list of chunks to a list of such byte strings. The
-    chunks of at most ``remembered`` last distinct ones are kept in memory; that
-    bounds a worker's memory and never changes a result.
+    ``cut`` divides a text where no token can cross. ``encode_many`` maps a list
+    of chunks to a list of such byte strings. At most ``remembered`` of the last
+    distinct chunks are kept in memory; that bounds a worker's memory and never
+    changes a result.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], remembered: int = 400_000):
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], remembered: int = 400_000, cut: Callable[[str], list[str]] = chunks):
         self.encode_many = encode_many
+        self.cut = cut
         self.half = remembered // 2
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -42,7 +60,7 @@ class ChunkEncoder:
     def __call__(self, text: str) -> bytes:
         if not text:
             return b""
-        parts = chunks(text)
+        parts = self.cut(text)
         found = list(map(self.recent.get, parts))
         if None in found:
             missing = {part for part, ids in zip(parts, found) if ids is None}

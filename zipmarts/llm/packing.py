@@ -10,11 +10,13 @@ finds its place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pandas as pd
@@ -22,13 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zipmarts.llm.chunks import ChunkEncoder
+from zipmarts.llm.chunks import ChunkEncoder, lower_words
 
 END_ID = 0
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> ChunkEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
@@ -36,10 +39,11 @@ def _encoder(path: str) -> ChunkEncoder:
         found = []
         for i in range(0, len(texts), 1000):
             for x in tokenizer.encode_batch_fast(texts[i : i + 1000], add_special_tokens=False):
-                found.append(np.array(x.ids, "<u4").tobytes())
+                ids = x.ids
+                found.append(pack_ids(f"<{len(ids)}I", *ids))
         return found
 
-    return ChunkEncoder(encode_many)
+    return ChunkEncoder(encode_many, cut=lower_words)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
