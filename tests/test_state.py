@@ -284,6 +284,33 @@ def test_the_license_view_shows_snapshots_landed_later(spark, sf0001):
     assert spark.table("licenses_landing").exceptAll(staged).isEmpty()
 
 
+def test_landed_numbers_keep_their_text(spark):
+    from zipmarts.plans.ingest import pulled_records
+    from zipmarts.sources.pages import read_records
+
+    # A made-up response: numbers beside text that looks like them, a nested object and a long string.
+    body = (
+        '[{"a": 40.7100, "b":1e2,"c": "x\\\\\\": 1.50, \\"y", "location": {"type": "Point", "coordinates": [-73.90, 40.5]}, "d": -0},'
+        ' {"a": "7.0", "b": null, "c": "' + "long, : 1.0 " * 20_000 + '", "d": 12345678901234567890.10}]'
+    )
+    schema = "dataset_id string, run_year string, page_number int, cursor_before string, http_status int, body string"
+    api = spark.createDataFrame([("ds", "2026", 1, None, 200, body), ("ds", "2026", 2, None, 200, "[]")], schema)
+    for rows in (read_records(api, "ds", ["a", "b", "c", "d"]), pulled_records(api, "ds", "2026")):
+        first, second = rows.orderBy("record_index").collect()
+        assert (first["a"], first["b"], first["c"], first["d"]) == ("40.7100", "1e2", 'x\\": 1.50, "y', "-0")
+        assert (second["a"], second["b"], second["d"]) == ("7.0", None, "12345678901234567890.10")
+        assert second["c"] == "long, : 1.0 " * 20_000
+    assert '"type":"Point"' in pulled_records(api, "ds", "2026").where("record_index = 0").first()["location"]
+
+
+def test_a_page_reads_a_range_of_its_cursor(spark, sf0001, capfd):
+    from zipmarts.operators.scans import page
+
+    page(tables.service_requests(spark, sf0001), ["updated_at", "unique_key", "partition_0"], 100, 2).explain()
+    pushed = [line for line in capfd.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert pushed and all("LessThan" in line and "updated_at" in line for line in pushed)
+
+
 def test_only_decimal_text_becomes_a_number(spark):
     # Made up for the test.
     texts = ["40.7100", "-1e2", ".5", "NaN", "Infinity", "1.5d", "", None]

@@ -285,7 +285,7 @@ def pulled_records(api: DataFrame, dataset_id: str, run_year: str) -> DataFrame:
     is_array = F.json_array_length("body").isNotNull()
     elems = responses.select(
         "page_number",
-        F.posexplode(F.when(is_array, F.from_json("body", T.ArrayType(T.StringType())))).alias("record_index", "rec"),
+        F.posexplode(F.when(is_array, F.from_json(pages.number_text(F.col("body")), T.ArrayType(T.StringType())))).alias("record_index", "rec"),
     )
     keys = [r["k"] for r in elems.select(F.explode(F.json_object_keys("rec")).alias("k")).distinct().orderBy("k").collect()]
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
