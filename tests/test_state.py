@@ -311,6 +311,23 @@ def test_a_page_reads_a_range_of_its_cursor(spark, sf0001, capfd):
     assert pushed and all("LessThan" in line and "updated_at" in line for line in pushed)
 
 
+def test_gates_fail_and_name_what_is_missing(spark, sf0001):
+    import pytest
+
+    from zipmarts.operators.quality import DataCheckError
+    from zipmarts.plans.ingest import check_snapshots_present, read_specs, require_snapshots, yearly_ingest
+
+    report = check_snapshots_present(spark, sf0001)
+    missing = report.where("not present").first()
+    with pytest.raises(DataCheckError, match=f"{missing['dataset']}/{missing['year']}"):
+        require_snapshots(report)
+    assert require_snapshots(report.where("present")).count() > 0
+    specs = read_specs(tables.dataset_specs(spark, sf0001))
+    nothing = tables.api_pages(spark, sf0001).limit(0)
+    with pytest.raises(DataCheckError, match=specs[0].name):
+        yearly_ingest(spark, nothing, specs, os.path.join(_scratch("strict"), "raw"), run_date="2026-01-02", strict=True)
+
+
 def test_only_decimal_text_becomes_a_number(spark):
     # Made up for the test.
     texts = ["40.7100", "-1e2", ".5", "NaN", "Infinity", "1.5d", "", None]
