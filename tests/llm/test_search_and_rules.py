@@ -35,6 +35,14 @@ def test_licence_statements_are_named(spark):
     assert [tuple(r) for r in found] == [(1, 1, "mit")]
 
 
+def test_the_short_statement_of_each_family_is_found(spark):
+    lines = [texts[0] for texts in licenses.TEMPLATES.values()]
+    lines[-1] = "All rights reserved."
+    docs = spark.createDataFrame([(1, "\n".join([*lines, "All rights and duties pass to the town."]))], "doc_id long, text string")
+    found = licenses.scan(docs).orderBy("paragraph").select("paragraph", "family").collect()
+    assert [tuple(r) for r in found] == list(enumerate(licenses.TEMPLATES))
+
+
 def test_nearest_vectors_reach_the_recall_wanted(spark):
     rng = np.random.default_rng(6)
     points = rng.normal(size=(1200, 16))

@@ -45,7 +45,10 @@ TEMPLATES = {
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
-    "all-rights-reserved": ["Copyright. All rights reserved. No part of this publication may be reproduced without permission."],
+    "all-rights-reserved": [
+        "All rights reserved.",
+        "Copyright. All rights reserved. No part of this publication may be reproduced without permission.",
+    ],
 }
 FEATURES = 1 << 14
 VARIANTS = 60
@@ -80,7 +83,7 @@ def _training_lines(docs: DataFrame, ordinary: int) -> DataFrame:
     missing = lambda w, i: (F.col("variant") == 0) | (F.pmod(F.xxhash64(w, i, F.col("variant")), F.lit(8)) > 0)
     own = own.withColumn("words", F.filter("words", missing))
     families = own.select("label", F.concat("words", _pairs(F.col("words"))).alias("grams"))
-    telling = F.array(*[F.lit(w) for w in ("license", "licensed", "licence", "licenced", "copyright", "permission", "redistribution")])
+    telling = F.array(*[F.lit(w) for w in ("license", "licensed", "licence", "licenced", "copyright", "permission", "redistribution", "rights reserved")])
     plain = paragraphs(docs).where(~F.arrays_overlap("grams", telling))
     part = F.pmod(F.xxhash64("text"), F.lit(64)) == 0
     sample = plain.where(part).select(F.lit(0.0).alias("label"), "grams").limit(ordinary)
@@ -109,8 +112,9 @@ def scan(docs: DataFrame, shared: float = 0.5) -> DataFrame:
     """Licence statements of every whole text: doc_id, paragraph, family, probability, similarity and text.
 
     ``similarity`` is the share of a template's word pairs that the line has,
-    for the closest template of the family; it must reach ``shared``. NULL and
-    empty texts have no rows.
+    for the closest template of the family; it must reach ``shared``. A single
+    pair in common, such as "all rights", doesn't count. NULL and empty texts
+    have no rows.
     """
     model, least = train(docs)
     chance = vector_to_array("chance")
@@ -120,7 +124,8 @@ def scan(docs: DataFrame, shared: float = 0.5) -> DataFrame:
     overlap = F.lit(0.0)
     for number, texts in enumerate(TEMPLATES.values(), 1):
         parts = [_pairs(words(F.lit(t))) for t in texts]
-        closest = F.greatest(F.lit(0.0), *[F.size(F.array_intersect("grams", p)) / F.size(F.array_distinct(p)) for p in parts])
+        common = [F.size(F.array_intersect("grams", p)) for p in parts]
+        closest = F.greatest(F.lit(0.0), *[F.when(n > 1, n / F.size(F.array_distinct(p))) for n, p in zip(common, parts)])
         overlap = F.when(F.col("best") == number, closest).otherwise(overlap)
     named = likely.select("doc_id", "paragraph", names[F.col("best")].alias("family"), F.col("chance")[F.col("best")].alias("probability"), overlap.alias("similarity"), "text")
     return named.where(F.col("similarity") >= shared)
