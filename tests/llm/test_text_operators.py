@@ -150,6 +150,18 @@ def test_toxicity_of_held_out_texts():
     assert toxicity.train([], [], 0.0).scores([None, "a"]).shape == (2,)
 
 
+def test_toxic_words_that_differ_from_ordinary_ones_only_in_their_endings():
+    # Made-up words: every syllable also occurs in ordinary texts.
+    rng = random.Random(2)
+    syllables = ["ach", "lich", "keit", "ung", "ver", "ein", "pf", "schaft"]
+    toxic = ["achlichpf", "achlichung", "verkeitpf", "einlichpf"]
+    words = [w for a in syllables for b in syllables for c in syllables if (w := a + b + c) not in toxic]
+    text = lambda bad: " ".join(rng.choice(toxic) if bad and rng.random() < 0.05 else rng.choice(words) for _ in range(150))
+    model = toxicity.train([text(True) for _ in range(80)], [text(False) for _ in range(300)], 0.2)
+    assert (model.scores([text(True) for _ in range(40)]) >= 0.5).mean() > 0.9
+    assert (model.scores([text(False) for _ in range(40)]) < 0.5).mean() > 0.9
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choice("abcdefgh ") for _ in range(600)) for _ in range(6)]

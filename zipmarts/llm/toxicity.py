@@ -1,19 +1,22 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained from labelled documents: one holds word
-beginnings that mark toxic documents, the other those that mark ordinary ones. Each text is compressed window by window with either dictionary;
-a window that gets shorter with the toxic one speaks for toxicity. A logistic
-curve fitted on the training documents turns these savings into a score.
+Two zstandard dictionaries are made from labelled documents: one holds the
+words that mark toxic documents, the other those that mark ordinary ones. Each
+text is compressed window by window with either dictionary; a window that gets
+shorter with the toxic one speaks for toxicity. A logistic curve fitted on
+training documents turns these savings into a score.
+
+Words are compressed as codes of equal length, so that only whole words match:
+of letters, ordinary words would match the syllables they share with toxic ones.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from math import sqrt
+from functools import cached_property, lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -22,13 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORDS = re.compile(r"[^\W\d_]+").findall
-_GRAM = 5
-WINDOW = 512
+_CODE = 8  # bytes of a word's code
+WINDOW = 64 * _CODE
+FOLDS = 3
 
 
-def plain(text: str | None) -> bytes:
-    """Lower-case words with single spaces around them."""
-    return (" " + " ".join(_WORDS(text.lower())) + " ").encode() if text else b""
+@lru_cache(1 << 17)
+def _code(word: str) -> bytes:
+    return blake2b(word.encode(), digest_size=_CODE).digest()
+
+
+def coded(text: str | None) -> bytes:
+    """The codes of the lower-case words of a text."""
+    return b"".join(map(_code, _WORDS(text.lower()))) if text else b""
 
 
 @dataclass
@@ -46,7 +55,7 @@ class ToxicityModel:
     def _compressors(self) -> list:
         # Literals stay uncompressed, so a difference comes from dictionary matches alone.
         params = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=_GRAM, window_log=12, hash_log=12, chain_log=12,
+            strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=_CODE - 1, window_log=18, hash_log=17, chain_log=17,
             search_log=1, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         )
         made = []
@@ -56,97 +65,67 @@ class ToxicityModel:
             made.append(zstandard.ZstdCompressor(dict_data=known, compression_params=params).compress)
         return made
 
-    def savings(self, text: str | None) -> tuple[float, float, float]:
-        """What the toxic dictionary saves on a text: per window, at most, and in the mean of the windows it shortens."""
-        body = plain(text)
+    def savings(self, body: bytes) -> tuple[float, float, float, float]:
+        """What the toxic dictionary saves on a coded text: over the windows it shortens, at most, the share of these, and on average."""
         ordinary, toxic = self._compressors
         parts = [body[i : i + WINDOW] for i in range(0, len(body), WINDOW)] or [b""]
         gains = np.array([len(ordinary(p)) - len(toxic(p)) for p in parts], dtype=np.float64)
         won = np.maximum(gains - 1, 0)
-        return float(np.sqrt(won.sum() * WINDOW / max(len(body), WINDOW))), float(np.sqrt(won.max())), float((won > 2).mean())
+        windows = max(len(body) / WINDOW, 1)
+        return float(np.sqrt(won.sum() / windows)), float(np.sqrt(won.max())), float((won > 2).mean()), float(gains.sum() / windows / 5)
+
+    def features(self, bodies: list[bytes]) -> np.ndarray:
+        return np.array([(1.0, *self.savings(body)) for body in bodies]).reshape(-1, 5)
 
     def scores(self, texts) -> np.ndarray:
-        x = np.array([(1.0, *self.savings(t)) for t in texts]).reshape(-1, 4)
+        x = self.features([coded(t) for t in texts])
         return 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
 
 
-def _beginnings(docs: list[bytes], least: float) -> Counter:
-    """Word beginnings of _GRAM to 12 characters, the spaces around a word included, that at least ``least`` documents have.
+def _in_documents(docs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that occur in ``docs``, sorted, and in how many documents each does."""
+    found = [np.unique(np.frombuffer(body, np.int64)) for body in docs]
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
 
-    Grown a character at a time from those that are frequent already, so that
-    rare ones never take up memory.
-    """
-    found: Counter = Counter()
-    frequent = None
-    for size in range(_GRAM, 13):
-        counts: Counter = Counter()
-        for text in docs:
-            words = (f" {word} " for word in text.decode().split())
-            counts.update({w[:size] for w in words if len(w) >= size and (frequent is None or w[: size - 1] in frequent)})
-        frequent = {w: n for w, n in counts.items() if n >= least}
-        found.update(frequent)
-    return found
-
-
-def _in_documents(docs: list[bytes], wanted: Counter) -> Counter:
-    """In how many documents each wanted word beginning occurs."""
-    counts: Counter = Counter()
-    for text in docs:
-        words = {f" {word} " for word in text.decode().split()}
-        counts.update({w[:size] for w in words for size in range(_GRAM, min(len(w), 12) + 1) if w[:size] in wanted})
-    return counts
-
-
-def _marks(own: list[bytes], other: list[bytes], limit: int = 64) -> list[bytes]:
-    """Word beginnings found in many more documents of ``own`` than of ``other``, the clearest first."""
+
+def _marks(own: list[bytes], other: list[bytes]) -> bytes:
+    """Codes of all words found in many more documents of ``own`` than of ``other``, the clearest last."""
     n, m = max(1, len(own)), max(1, len(other))
-    here = _beginnings(own, max(3, 0.01 * n))
-    there = _in_documents(other, here)
-
-    def deviation(mark: str) -> float:
-        share = (here[mark] + there[mark]) / (n + m)
-        return (here[mark] / n - there[mark] / m) / sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-9)
-
-    likely = {w: deviation(w) for w, k in here.items() if k / n > 6 * (there[w] + 0.5) / m}
-    kept: list[str] = []
-    for mark in sorted(likely, key=lambda w: (-round(likely[w], 1), -len(w), w)):
-        if likely[mark] > 4 and not any(mark.startswith(k) or k.startswith(mark) for k in kept):
-            kept.append(mark)
-        if len(kept) == limit:
-            break
-    return [mark.encode() for mark in kept]
-
-
-def _telling_part(mark: bytes, own: list[bytes], other: list[bytes]) -> bytes:
-    """The beginning of ``mark`` of which every match speaks for ``own`` texts; may be empty."""
-    end = _GRAM
-    while end <= len(mark):
-        gram = mark[end - _GRAM : end]
-        here, there = (sum(gram in t for t in docs) / max(1, len(docs)) for docs in (own, other))
-        if here < 0.01 or here <= 5 * there + 0.002:
-            break
-        end += 1
-    return mark[: end - 1] if end > _GRAM else b""
+    codes, here = _in_documents(own)
+    codes, here = codes[here >= 3], here[here >= 3]
+    known, counts = _in_documents(other)
+    there = np.zeros(len(codes))
+    there[np.isin(codes, known)] = counts[np.isin(known, codes)]
+    share = (here + there) / (n + m)
+    deviation = (here / n - there / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-9)
+    clear = (here / n > 25 * (there + 0.5) / m) & (deviation > 4)
+    return codes[clear][np.argsort(deviation[clear], kind="stable")].tobytes()
+
+
+def _with_dictionaries(bad: list[bytes], good: list[bytes]) -> ToxicityModel:
+    return ToxicityModel(_marks(bad, good), _marks(good, bad), np.zeros(5))
 
 
 def train(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityModel:
     """Fit the dictionaries and the score on labelled texts.
 
     ``toxic_share`` is the share of toxic documents among all labelled ones;
-    the score is calibrated to it whatever the mix of the given texts.
+    the score is calibrated to it whatever the mix of the given texts. It is
+    calibrated on texts that took no part in the dictionaries they are
+    compressed with.
     """
-    bad, good = [plain(t) for t in toxic], [plain(t) for t in ordinary]
-    toxic_parts, ordinary_parts = (
-        b"".join(_telling_part(mark, own[:1000], other[:1000]) for mark in reversed(_marks(own, other)))
-        for own, other in ((bad, good), (good, bad))
-    )
-    model = ToxicityModel(toxic_parts, ordinary_parts, np.zeros(4))
-    x = np.array([(1.0, *model.savings(t)) for t in [*toxic, *ordinary]]).reshape(-1, 4)
-    y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
+    bad, good = [coded(t) for t in toxic], [coded(t) for t in ordinary]
+    x, y = np.zeros((0, 5)), np.zeros(0)
+    for fold in range(FOLDS):
+        part = _with_dictionaries(*([b for i, b in enumerate(docs) if i % FOLDS != fold] for docs in (bad, good)))
+        held = bad[fold::FOLDS], good[fold::FOLDS]
+        x = np.concatenate([x, part.features([*held[0], *held[1]])])
+        y = np.concatenate([y, np.repeat([1.0, 0.0], [len(held[0]), len(held[1])])])
+    model = _with_dictionaries(bad, good)
     share = min(max(toxic_share, 1e-4), 1 - 1e-4)
     w = np.where(y == 1, share / max(1, len(toxic)), (1 - share) / max(1, len(ordinary))) * len(y)
-    beta = np.zeros(4)
-    penalty = np.diag([1e-3, 0.1, 0.1, 0.1])
+    beta = np.zeros(5)
+    penalty = np.diag([1e-3, 0.1, 0.1, 0.1, 0.1])
     for _ in range(25):  # Newton steps
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (w * (y - p)) - penalty @ beta
