@@ -59,3 +59,18 @@ def test_nearest_vectors_reach_the_recall_wanted(spark):
         assert np.allclose(group.sort_values("rank").score, scores[group.sort_values("rank").vec_id])
     assert found.query_id.nunique() == 60 and hits / 600 >= 0.9
     assert neighbour_graph.nearest(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_one_long_vector_does_not_blur_the_others(spark):
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(1200, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[7] *= 100
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest(vectors, F.col("vec_id") % 20 == 0, k=10).toPandas()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & set(group.vec_id))
+    assert hits / 600 >= 0.9, hits / 600

@@ -38,14 +38,17 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
 
 
 def _coded(nodes: DataFrame, longest: float) -> DataFrame:
-    """Add ``code``: the unit vector with the extra dimension, a signed byte per component."""
+    """Add ``code``: the vector's length as a share of the longest, then its direction, a signed byte per component.
+
+    Each vector has its own scale, so a long one doesn't blur the others.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes = []
             for values in batch["values"]:
                 x = np.asarray(values) / longest
-                codes.append(np.rint(127 * np.append(x, np.sqrt(max(0.0, 1 - x @ x)))).astype(np.int8).tobytes())
+                codes.append(np.float32(np.sqrt(x @ x)).tobytes() + np.rint(127 * (x / np.abs(x).max())).astype(np.int8).tobytes())
             yield pd.DataFrame({"node": batch["node"], "code": codes})
 
     return nodes.select("node", "values").mapInPandas(run, "node long, code binary")
@@ -71,8 +74,21 @@ def _slices(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataF
         yield rest
 
 
-def _matrix(codes: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32) / 127
+def _vectors(codes: pd.Series) -> np.ndarray:
+    """The coded vectors, the longest of the table having length 1."""
+    raw = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    length, x = raw[:, :4].copy().view(np.float32), raw[:, 4:].view(np.int8).astype(np.float32)
+    return x * (length / np.sqrt(np.einsum("ij,ij->i", x, x))[:, None])
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products, less 1, of all ``a`` and ``b`` as unit vectors with the extra dimension.
+
+    That dimension is 1 - h; with h alone, short vectors keep their full precision.
+    """
+    square = lambda x: np.einsum("ij,ij->i", x, x)[:, None]
+    h, g = (s / (1 + np.sqrt(np.maximum(0, 1 - s))) for s in (square(a), square(b)))
+    return np.hstack([a, h, -np.ones_like(h), -h]) @ np.hstack([b, g, g, np.ones_like(g)]).T
 
 
 def _meet(rows: DataFrame, by: list[str], most: int) -> DataFrame:
@@ -86,9 +102,9 @@ def _meet(rows: DataFrame, by: list[str], most: int) -> DataFrame:
         out: list[tuple] = []
         for rows in _slices(batches, by):
             if len(rows) > 1:
-                ids, points = rows["node"].to_numpy(), _matrix(rows["code"])
-                like = points @ points.T
-                like[ids[:, None] == ids[None, :]] = -2
+                ids, points = rows["node"].to_numpy(), _vectors(rows["code"])
+                like = _alike(points, points)
+                like[ids[:, None] == ids[None, :]] = -3
                 top = np.argpartition(-like, min(most, len(ids) - 1) - 1, axis=1)[:, :most]
                 value = np.take_along_axis(like, top, axis=1)
                 i, j = np.nonzero(value > rows["least"].to_numpy()[:, None])
@@ -116,22 +132,22 @@ def build_graph(codes: DataFrame) -> DataFrame:
     ends when few edges are new.
     """
     n = codes.count()
-    centres = _matrix(pd.Series([bytes(r["code"]) for r in codes.orderBy(F.xxhash64("node")).limit(min(PIVOTS, n // 64 + 1)).collect()]))
+    centres = _vectors(pd.Series([bytes(r["code"]) for r in codes.orderBy(F.xxhash64("node")).limit(min(PIVOTS, n // 64 + 1)).collect()]))
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                close = np.argsort(-_matrix(batch["code"]) @ centres.T, axis=1)[:, :CELLS]
+                close = np.argsort(-_alike(_vectors(batch["code"]), centres), axis=1)[:, :CELLS]
                 for cell in close.T:
                     yield batch.assign(cell=cell)
 
-    placed = codes.mapInPandas(cells, "node long, code binary, cell int").withColumn("least", F.lit(-2.0))
+    placed = codes.mapInPandas(cells, "node long, code binary, cell int").withColumn("least", F.lit(-3.0))
     parts = F.pmod(F.xxhash64("node"), F.lit(max(1, n // (PIVOTS * SLICE)))).cast("int")
     edges = _nearest_edges(_meet(placed.withColumn("part", parts), ["cell", "part"], DEGREE).withColumn("fresh", F.lit(1)))
     for _ in range(MOST_ROUNDS):
         close = edges.where(F.col("rank") <= MEETING).select("node", "near")
         meeting = close.toDF("at", "node").unionAll(close.toDF("node", "at").select("at", "node")).distinct()
-        least = edges.groupBy("node").agg(F.when(F.count("*") < DEGREE, -2.0).otherwise(F.min("likeness")).alias("least"))
+        least = edges.groupBy("node").agg(F.when(F.count("*") < DEGREE, -3.0).otherwise(F.min("likeness")).alias("least"))
         found = _meet(meeting.join(codes.join(least, "node"), "node"), ["at"], 10)
         edges = _nearest_edges(edges.select("node", "near", "likeness", F.lit(0).alias("fresh")).unionAll(found.withColumn("fresh", F.lit(1))))
         if edges.agg(F.avg("fresh")).first()[0] < LEAST_NEWS:
@@ -161,7 +177,7 @@ def search(starts: DataFrame, edges: DataFrame, codes: DataFrame) -> DataFrame:
 def _likeness(a: str, b: str) -> Column:
     @F.pandas_udf("float")
     def dot(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series(np.einsum("ij,ij->i", _matrix(x), _matrix(y)) if len(x) else np.zeros(0, np.float32))
+        return pd.Series(np.einsum("ij,ij->i", _vectors(x), _vectors(y)) if len(x) else np.zeros(0, np.float32))
 
     return dot(a, b)
 
@@ -188,9 +204,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     edges = build_graph(codes)
 
     queries = rows.join(asked, "id", "left_semi")
-    # Only candidates have the extra dimension; as a query, a vector is asked about without it.
-    asked_code = F.expr("substring(code, 1, length(code) - 1) || X'00'").alias("code")
-    starts = queries.select("node").distinct().join(codes, "node").select(F.col("node").alias("query"), "node", asked_code)
+    starts = queries.select("node").distinct().join(codes, "node").select(F.col("node").alias("query"), "node", "code")
     found = search(starts, edges, codes)
     # More than k members of one node can't all be among the k nearest, the query itself aside.
     order = F.row_number().over(Window.partitionBy("node").orderBy("id"))
