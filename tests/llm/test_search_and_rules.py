@@ -74,3 +74,11 @@ def test_one_long_vector_does_not_blur_the_others(spark):
         scores[query] = -np.inf
         hits += len(set(np.argsort(-scores)[:10]) & set(group.vec_id))
     assert hits / 600 >= 0.9, hits / 600
+
+
+def test_a_search_walks_on_while_it_finds_new_nodes(spark):
+    nodes = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(8)], "node long, values array<double>")
+    codes = neighbour_graph._coded(nodes, 10.0).checkpoint()
+    edges = spark.createDataFrame([(i, i + 1) for i in range(7)], "node long, near long")
+    starts = codes.where("node = 0").select(F.col("node").alias("query"), "node", "code")
+    assert sorted(r["node"] for r in neighbour_graph.search(starts, edges, codes).collect()) == list(range(8))

@@ -27,7 +27,6 @@ CELLS = 24  # cells in which a node looks for its first neighbours
 MOST_ROUNDS = 12
 LEAST_NEWS = 0.01
 BEAM = 96
-STEPS = 4
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -159,18 +158,21 @@ def search(starts: DataFrame, edges: DataFrame, codes: DataFrame) -> DataFrame:
     """Greedy search: query, node and likeness of the BEAM nearest nodes found for each query.
 
     ``starts`` has query, its code and the node where it enters the graph. Each
-    step visits the neighbours of all nodes in the beam that are new to it.
+    step visits the neighbours of all nodes in the beam that are new to it,
+    until no beam gains a node.
     """
     both = edges.select("node", "near").unionAll(edges.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct()
     queries = starts.select("query", F.col("code").alias("asked"))
     beam = starts.select("query", "node", F.lit(-1.0).cast("float").alias("likeness"), F.lit(True).alias("fresh"))
-    for _ in range(STEPS):
+    gained = True
+    while gained:
         seen = beam.select("query", "node")
         reached = beam.where("fresh").join(both, "node").select("query", F.col("near").alias("node")).distinct()
         reached = reached.join(seen, ["query", "node"], "left_anti").join(codes, "node").join(queries, "query")
         new = reached.select("query", "node", _likeness("asked", "code").alias("likeness"), F.lit(True).alias("fresh"))
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("likeness"), "node"))
         beam = beam.withColumn("fresh", F.lit(False)).unionAll(new).withColumn("rank", rank).where(F.col("rank") <= BEAM).drop("rank").checkpoint()
+        gained = not beam.where("fresh").isEmpty()
     return beam.select("query", "node", "likeness")
 
 
