@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from zipmarts.llm import (
     byte_bpe,
     edit_fingerprints,
+    exact_copies,
+    fill_in_middle,
     language,
     licenses,
     near_duplicates,
@@ -20,6 +22,7 @@ from zipmarts.llm import (
     token_sections,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from zipmarts.llm.chunks import tokenizer_file
 
@@ -88,3 +91,33 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, compared with that of an edited form and of the next document."""
     return edit_fingerprints.compare_with_edited(_table(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for filling in the middle, and of the text restored from that."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, with its own error and that of all vectors with its label."""
+    vectors = _table(spark, folder, "embeddings")
+    books = vector_codes.fit(vectors)
+    coded = vector_codes.encode(vectors, books, keep=("label",)).checkpoint()
+    of_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")
+    )
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of its exact copies."""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
