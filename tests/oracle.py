@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ["service_requests", "issued_licenses", "tax_lots", "api_pages", "dataset_specs", "landed_files", "load_cursors"]
+TABLES = ["service_requests", "issued_licenses", "tax_lots", "api_pages", "lot_pages", "dataset_specs", "landed_files", "load_cursors"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -44,13 +44,18 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def try_timestamp(c: Column | str) -> Column:
-    """Text to a timestamp without time zone, NULL when unparseable or impossible."""
-    return _col(c).try_cast("timestamp_ntz")
+    """Text to a timestamp without time zone, NULL when impossible or without a whole date."""
+    return _with_day(_col(c)).try_cast("timestamp_ntz")
 
 
 def try_date(c: Column | str) -> Column:
-    """Text to a calendar date; a time part is dropped, bad text gives NULL."""
-    return _col(c).try_cast("date")
+    """Text to a calendar date; a time part is dropped, bad text or one without a day gives NULL."""
+    return _with_day(_col(c)).try_cast("date")
+
+
+def _with_day(c: Column) -> Column:
+    """NULL for text too short to name a day: a cast would read 2024 as 2024-01-01."""
+    return F.when(F.length(F.trim(c)) >= 8, c)
 
 
 def try_double(c: Column | str) -> Column:

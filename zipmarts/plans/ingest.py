@@ -2,12 +2,11 @@
 
 The pull arrives as landed API responses (``api_pages``); ingest turns them
 into raw yearly snapshots in the snapshot store. Datasets pulled whole
-(``single``) land in one write. The keyset dataset lands in batches of its
-page size in cursor order, and a cursor log records progress: the cursor is
-opened before the first write, advanced after each batch and closed (empty
-text) only at the end. Each batch is written under an id derived from the
-cursor it started after, so a batch replayed after a crash overwrites
-itself instead of adding rows.
+(``single``) land in one write. The keyset dataset lands in a few batches in
+cursor order, and a cursor log records progress: the cursor is opened before
+the first write, advanced after each batch and closed (empty text) only at the
+end. Each batch is named by the place it started at, so a batch replayed after
+a crash overwrites itself instead of adding rows.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 
 from zipmarts.functions import try_timestamp
 from zipmarts.operators.quality import DataCheckError, row_counts
-from zipmarts.operators.scans import scan_after
+from zipmarts.operators.scans import after, scan_year
 from zipmarts.sources import fs, lake, pages, tables
 from zipmarts.sources.pages import LOCATION_TYPE, record_count
 
@@ -135,27 +134,30 @@ class CursorLog:
         self.path = path
 
     def save(self, dataset: str, year: str, cursor: str) -> None:
-        from datetime import datetime
+        self.save_all(dataset, {year: cursor})
 
-        row = (dataset, year, cursor, datetime.now(), time.time_ns())
-        self.spark.createDataFrame([row], CURSOR_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def save_all(self, dataset: str, cursors: dict[str, str]) -> None:
+        """Save the cursor of several years at once."""
+        if cursors:
+            rows = [(dataset, year, cursor, datetime.now(), time.time_ns()) for year, cursor in cursors.items()]
+            self.spark.createDataFrame(rows, CURSOR_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def frame(self) -> DataFrame | None:
         if not fs.has_files(self.spark, self.path):
             return None
         return self.spark.read.schema(CURSOR_SCHEMA).parquet(self.path)
 
-    def latest(self, dataset: str, year: str) -> str | None:
-        """Latest cursor text, None when nothing was saved."""
+    def current(self, dataset: str) -> dict[str, str]:
+        """The latest cursor text of each year of a dataset."""
         df = self.frame()
         if df is None:
-            return None
-        row = (
-            df.where((F.col("dataset") == dataset) & (F.col("year") == year))
-            .agg(F.max(F.struct("seq", "cursor")).alias("m"))
-            .first()["m"]
-        )
-        return None if row is None else row["cursor"]
+            return {}
+        latest = df.where(F.col("dataset") == dataset).groupBy("year").agg(F.max(F.struct("seq", "cursor")).alias("m"))
+        return {r["year"]: r["m"]["cursor"] for r in latest.collect()}
+
+    def latest(self, dataset: str, year: str) -> str | None:
+        """Latest cursor text, None when nothing was saved."""
+        return self.current(dataset).get(year)
 
 
 OPEN_MARK = "open"
@@ -272,8 +274,8 @@ def api_page_audit(spark: SparkSession, folder: str) -> DataFrame:
 # Landing
 
 
-def pulled_records(api: DataFrame, dataset_id: str, run_year: str) -> DataFrame:
-    """Every record of a pull with every record key as a text column.
+def pulled_records(api: DataFrame, dataset_id: str, run_year: str) -> DataFrame | None:
+    """Every record of a pull with every record key as a text column; None if there is none.
 
     The key set is the union over all records: each array element is first
     taken as JSON text, its keys are listed on the executors, and only the
@@ -288,29 +290,139 @@ def pulled_records(api: DataFrame, dataset_id: str, run_year: str) -> DataFrame:
         F.posexplode(F.when(is_array, F.from_json(pages.number_text(F.col("body")), T.ArrayType(T.StringType())))).alias("record_index", "rec"),
     )
     keys = [r["k"] for r in elems.select(F.explode(F.json_object_keys("rec")).alias("k")).distinct().orderBy("k").collect()]
+    if not keys:
+        return None
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
     parsed = elems.select("page_number", F.col("record_index").cast("int").alias("record_index"), F.from_json("rec", schema).alias("r"))
     named = [F.col(f"r.`{k}`").alias(k.lstrip(":")) for k in keys]
     return parsed.select(*named, *LINEAGE_COLUMNS)
 
 
-def stage_pull(records: DataFrame, path: str, order: list[str]) -> DataFrame:
-    """The pull written once to ``path``, range-partitioned and sorted in cursor order.
+@dataclass(frozen=True)
+class StagedPull:
+    """A pull written once in cursor order, its records numbered by year.
+
+    The column ROW rises through all files. ``spans`` has year, first ROW and
+    number of records of each run of rows that follow each other, a few per
+    file. Records from one place of a year to another are therefore one range
+    of ROW, by which Parquet skips what lies outside.
+    """
+
+    rows: DataFrame
+    order: list[str]
+    spans: list[tuple[str, int, int]]
+
+    def size(self, year: str) -> int:
+        return sum(n for y, _, n in self.spans if y == year)
+
+    def row_at(self, year: str, place: int) -> int:
+        """ROW of the record at ``place`` (from 0) of a year."""
+        for y, first, n in self.spans:
+            if y == year:
+                if place < n:
+                    return first + place
+                place -= n
+        raise IndexError(f"{year} has no record at that place")
+
+    def places_after(self, cursors: dict[str, tuple]) -> dict[str, int]:
+        """For each year the number of records up to its cursor."""
+        if not cursors:
+            return {}
+        year = F.col(lake.YEAR_COLUMN)
+        upto = [F.count_if((year == y) & ~after(self.order[: len(c)], c)).alias(y) for y, c in cursors.items()]
+        return self.rows.agg(*upto).first().asDict()
+
+    def cursors_at(self, places: dict[str, int]) -> dict[str, tuple]:
+        """The cursor of the record at a place of each year."""
+        at = [self.row_at(y, place) for y, place in places.items()]
+        found = self.rows.where(F.col(ROW).isin(at)).select(lake.YEAR_COLUMN, *self.order).collect()
+        return {r[0]: tuple(r[1:]) for r in found}
+
 
-    Each later batch reads it with an "after cursor" filter that Parquet
-    row-group statistics turn into skipped row groups, so a batch costs about
-    one row group rather than a scan of the whole pull. A resumed run reuses
-    the staged copy once it is committed; the landed pages it comes from do
-    not change.
+ROW = "__row"
+
+
+def stage_pull(records: DataFrame, path: str, order: list[str]) -> StagedPull:
+    """Write the pull (with its ``partition_0``) to ``path``, sorted by year and ``order``.
+
+    A resumed run uses the copy that was committed first, so its numbers and
+    files stay the same however often a load stops.
     """
     spark = records.sparkSession
-    for name in sorted(fs.list_dirs(spark, path)):
-        if fs.exists(spark, os.path.join(path, name, "_COMMITTED")):
-            return spark.read.parquet(os.path.join(path, name))
-    attempt = os.path.join(path, uuid.uuid4().hex[:12])
-    records.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(attempt)
-    fs.write_marker(spark, os.path.join(attempt, "_COMMITTED"))
-    return spark.read.parquet(attempt)
+    done = [n for n in sorted(fs.list_dirs(spark, path)) if fs.exists(spark, os.path.join(path, n, "_COMMITTED"))]
+    name = done[0] if done else uuid.uuid4().hex[:12]
+    copy = os.path.join(path, name)
+    if not done:
+        by = [lake.YEAR_COLUMN, *order]
+        ranged = records.repartitionByRange(*by).sortWithinPartitions(*by)
+        ranged.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(copy)
+        fs.write_marker(spark, os.path.join(copy, "_COMMITTED"))
+    rows = spark.read.parquet(copy)
+    part = F.shiftright(ROW, 33)  # the task that wrote the row
+    spans = rows.groupBy(lake.YEAR_COLUMN, part.alias("part")).agg(F.min(ROW).alias("first"), F.count("*").alias("n"))
+    return StagedPull(rows, order, [(r[lake.YEAR_COLUMN], r["first"], r["n"]) for r in spans.orderBy("first").collect()])
+
+
+def cursor_order(records: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, list[str]]:
+    """The records with their cursor and key as never-NULL text, and the columns that order them."""
+    # NULL cursor values sort first as empty text, so no record is skipped.
+    keyed = records.withColumns(
+        {"__cursor": F.coalesce(F.col(spec.order_field), F.lit("")), "__key": F.coalesce(F.col(spec.key_column), F.lit(""))}
+    )
+    return keyed, ["__cursor", "__key", *[c for c in LINEAGE_COLUMNS if c in records.columns]]
+
+
+def _whole_pages(records: int, page_size: int) -> int:
+    return -(-records // page_size) * page_size
+
+
+def land_run(
+    pull: StagedPull,
+    root: str,
+    spec: DatasetSpec,
+    years: list[str],
+    log: CursorLog,
+    steps: int = 8,
+    on_step: Callable[[str, int], None] | None = None,
+) -> bool:
+    """One run over the open loads of ``years``; True when all are finished.
+
+    The run goes on after each year's saved cursor. With ``has_limit`` it ends
+    at the first page boundary at or past ``max_ingested`` and leaves the cursor
+    open. What it lands is divided into at most ``steps`` batches per year;
+    each step writes the next batch of every year in one job and then saves
+    their cursors, so the number of jobs doesn't depend on the number of
+    records. A batch is named by the place it starts at: one that is written
+    again overwrites itself. ``on_step`` is called with ("written", n) and
+    ("saved", n). A year without records writes nothing.
+    """
+    saved = log.current(spec.name)
+    left = [y for y in years if saved.get(y) != "" and pull.size(y)]
+    log.save_all(spec.name, {y: OPEN_MARK for y in left if y not in saved})
+    cursors = {y: c for y in left if (c := decode_position(saved.get(y))) is not None}
+    place = {y: 0 for y in left} | pull.places_after(cursors)
+    limit = _whole_pages(spec.max_ingested, spec.page_size) if spec.has_limit and spec.max_ingested else None
+    end = {y: pull.size(y) if limit is None else min(pull.size(y), place[y] + limit) for y in left}
+    # A run that used up its limit doesn't ask whether more follows.
+    closing = [y for y in left if limit is None or end[y] - place[y] < limit]
+    width = {y: _whole_pages(max(1, -(-(end[y] - place[y]) // steps)), spec.page_size) for y in left}
+    step = 0
+    while batches := {y: (place[y], min(end[y], place[y] + width[y])) for y in left if place[y] < end[y]}:
+        step += 1
+        chosen, batch = F.lit(False), F.lit(None).cast("string")
+        for y, (first, stop) in batches.items():
+            here = F.col(ROW).between(pull.row_at(y, first), pull.row_at(y, stop - 1))
+            chosen, batch = chosen | here, F.when(here, f"{first:012d}").otherwise(batch)
+        rows = pull.rows.where(chosen).withColumn(lake.BATCH_COLUMN, batch)
+        lake.write_snapshots(rows.drop(ROW, "__cursor", "__key"), root, spec.name, batch_id=F.col(lake.BATCH_COLUMN))
+        if on_step:
+            on_step("written", step)
+        place |= {y: stop for y, (_, stop) in batches.items()}
+        log.save_all(spec.name, {y: encode_position(c) for y, c in pull.cursors_at({y: place[y] - 1 for y in batches}).items()})
+        if on_step:
+            on_step("saved", step)
+    log.save_all(spec.name, {y: "" for y in closing})
+    return len(closing) == len(left)
 
 
 def resume_ingest(
@@ -320,50 +432,39 @@ def resume_ingest(
     year: str,
     log: CursorLog,
     on_step: Callable[[str, int], None] | None = None,
-) -> int:
-    """Land a keyset pull in cursor-order batches, resuming from the saved cursor.
+) -> bool:
+    """Land a keyset pull as one year's snapshot, going on after the saved cursor; True when it is finished."""
+    keyed, order = cursor_order(records.withColumn(lake.YEAR_COLUMN, F.lit(year)), spec)
+    pull = stage_pull(keyed, os.path.join(root, "_pull", spec.name, year), order)
+    return land_run(pull, root, spec, [year], log, on_step=on_step)
 
-    Returns the number of batches written in this call. ``on_step`` is called
-    with ("written", n) after each batch write and ("saved", n) after each
-    cursor save; it lets a caller observe or interrupt the load.
-    """
-    # NULL cursor values sort first as empty text, so no record is skipped.
-    records = records.withColumn("__cursor", F.coalesce(F.col(spec.order_field), F.lit(""))).withColumn(
-        "__key", F.coalesce(F.col(spec.key_column), F.lit(""))
-    )
-    order = ["__cursor", "__key", *LINEAGE_COLUMNS]
-    records = stage_pull(records, os.path.join(root, "_pull", spec.name, year), order)
-    saved = log.latest(spec.name, year)
-    if saved == "":
-        return 0
-    if saved is None:
-        log.save(spec.name, year, OPEN_MARK)
-    position = decode_position(saved)
-    written = 0
-    while True:
-        after_cols = order[: len(position)] if position is not None else order
-        batch = scan_after(records, after_cols, position).orderBy(*order).limit(spec.page_size).cache()
-        last = batch.agg(F.max(F.struct(*order)).alias("m")).first()["m"]
-        if last is None:
-            batch.unpersist()
-            break
-        lake.append_snapshot(batch.drop("__cursor", "__key"), root, spec.name, year, lake.batch_id_for(position))
-        written += 1
-        if on_step:
-            on_step("written", written)
-        position = tuple(last[c] for c in order)
-        log.save(spec.name, year, encode_position(position))
-        batch.unpersist()
-        if on_step:
-            on_step("saved", written)
-    log.save(spec.name, year, "")
-    return written
+
+def in_window(records: DataFrame, spec: DatasetSpec, year: str) -> DataFrame:
+    """With ``has_year_limit`` only the records created in ``year``."""
+    if not spec.has_year_limit or spec.created_column not in records.columns:
+        return records
+    return scan_year(records, try_timestamp(spec.created_column), int(year))
 
 
 def _landed_paths(spark: SparkSession, root: str, name: str, year: str) -> bool:
     return fs.has_files(spark, os.path.join(lake.dataset_path(root, name), f"{lake.YEAR_COLUMN}={year}"))
 
 
+def land_dataset(api: DataFrame, root: str, spec: DatasetSpec, year: str, log: CursorLog) -> None:
+    """Land what the responses hold of a dataset's pull for ``year`` and log how far it came.
+
+    An empty pull writes nothing: no snapshot, no staged copy, no cursor.
+    """
+    records = pulled_records(api, spec.dataset_id, year)
+    if records is None:
+        return
+    records = in_window(records, spec, year)
+    if spec.resumable:
+        resume_ingest(records, root, spec, year, log)
+    elif lake.write_snapshot(records, root, spec.name, year):
+        log.save(spec.name, year, "")
+
+
 def yearly_ingest(
     spark: SparkSession,
     api: DataFrame,
@@ -403,14 +504,7 @@ def yearly_ingest(
         if (path in listed or in_store) and not is_open:
             report.append((spec.name, year, 0, "skipped"))
             continue
-        recs = pulled_records(api, spec.dataset_id, year).persist()
-        # An empty pull writes nothing: no snapshot, no staged copy, no cursor.
-        if not recs.isEmpty():
-            if spec.resumable:
-                resume_ingest(recs, root, spec, year, log)
-            else:
-                lake.write_snapshot(recs, root, spec.name, year)
-        recs.unpersist()
+        land_dataset(api, root, spec, year, log)
         landed_now = _landed_paths(spark, root, spec.name, year)
         n = lake.read_snapshots(spark, root, spec.name).where(F.col(lake.YEAR_COLUMN) == year).count() if landed_now else 0
         report.append((spec.name, year, n, "loaded" if n > 0 else "missing"))

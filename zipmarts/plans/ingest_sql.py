@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from zipmarts.plans.models_sql import ts_sql
+from zipmarts.plans.models_sql import int_sql, ts_sql
 
 OPEN_CURSORS_SQL = f"""
 SELECT dataset, year, arg_max(cursor, saved_at) AS cursor, max(saved_at) AS saved_at,
@@ -65,3 +65,33 @@ recs AS (SELECT run_year, page_number, rec.unique_key, rec.created_date, rec.clo
 READ_API_PAGES_SQL = f"""WITH {REQUEST_RECORDS_CTE}
 SELECT page_number, unique_key, created_date, closed_date, agency, agency_name, complaint_type, descriptor,
        incident_zip, borough, status, latitude, longitude, location, open_data_channel_type, updated_at FROM recs"""
+
+BACKFILL_BY_CREATED_YEAR_SQL = f"""
+WITH kept AS (
+  SELECT updated_at, {ts_sql('created_date')} AS created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY unique_key
+      ORDER BY {int_sql('partition_0')} DESC NULLS LAST, updated_at DESC) AS rn FROM service_requests) WHERE rn = 1),
+years AS (SELECT unnest(range(2010, 2027)) AS y)
+SELECT CAST(y AS VARCHAR) AS year, count(updated_at) AS records,
+       min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at
+FROM years LEFT JOIN kept ON created_at >= make_timestamp(y, 1, 1, 0, 0, 0) AND created_at < make_timestamp(y + 1, 1, 1, 0, 0, 0)
+GROUP BY y"""
+
+# Attempt 1 sees the responses in api_pages, attempt 2 also those in lot_pages.
+CHECKED_YEARLY_RUN_SQL = """
+WITH r AS (SELECT DISTINCT 1 AS source, dataset_id, page_number, cursor_before, body FROM api_pages
+           WHERE http_status = 200 AND run_year = '2026'
+           UNION ALL SELECT DISTINCT 2, dataset_id, page_number, cursor_before, body FROM lot_pages
+           WHERE http_status = 200 AND run_year = '2026'),
+n AS (SELECT name, coalesce(sum(json_array_length(body)) FILTER (WHERE source = 1), 0) AS early,
+             coalesce(sum(json_array_length(body)), 0) AS late
+      FROM dataset_specs LEFT JOIN r USING (dataset_id) GROUP BY name),
+a AS (SELECT 1 AS attempt, sum(early) AS landed, sum(early) AS held,
+             string_agg(name, ',' ORDER BY name) FILTER (WHERE early = 0) AS missing FROM n
+      UNION ALL SELECT 2, coalesce(sum(late) FILTER (WHERE early = 0), 0), sum(CASE WHEN early > 0 THEN early ELSE late END),
+             string_agg(name, ',' ORDER BY name) FILTER (WHERE late = 0) FROM n)
+SELECT CAST(attempt AS INTEGER) AS attempt, task,
+       CASE WHEN task = 'ingest' OR missing IS NULL THEN 'succeeded' WHEN task = 'check_snapshots' THEN 'failed' ELSE 'not_run' END AS status,
+       CAST(CASE WHEN task = 'ingest' THEN landed WHEN task = 'check_row_counts' AND missing IS NULL THEN held END AS BIGINT) AS records,
+       CASE WHEN task = 'check_snapshots' THEN missing END AS missing
+FROM a, (SELECT unnest(['ingest', 'check_snapshots', 'register', 'check_row_counts']) AS task)"""

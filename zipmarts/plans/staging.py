@@ -63,7 +63,7 @@ _SQL_RULES = {
     "text": "CAST({c} AS STRING)",
     "zip": "substring(nullif(regexp_replace({c}, '[^0-9]', ''), ''), 1, 5)",
     "blank": "nullif({c}, '')",
-    "date": "try_cast({c} AS DATE)",
+    "date": "CASE WHEN length(trim({c})) >= 8 THEN try_cast({c} AS DATE) END",
     "double": f"CASE WHEN {{c}} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({{c}} AS DOUBLE) END",
     "int": "try_cast({c} AS INT)",
 }

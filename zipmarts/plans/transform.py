@@ -37,9 +37,8 @@ from zipmarts.plans.keyed import (
 from zipmarts.plans.ingest import (
     LINEAGE_COLUMNS,
     CursorLog,
-    pulled_records,
+    land_dataset,
     read_specs,
-    resume_ingest,
     yearly_ingest,
 )
 from zipmarts.plans.models import MODEL_NAMES
@@ -217,14 +216,7 @@ LICENSES_DATASET_ID = "k4mq-7trx"
 def land_pull(spark: SparkSession, api: DataFrame, specs: DataFrame, root: str, dataset_id: str, year: str) -> None:
     """Land one dataset's pull for ``year`` into the snapshot store under ``root``."""
     spec = next(s for s in read_specs(specs) if s.dataset_id == dataset_id)
-    records = pulled_records(api, dataset_id, year).persist()
-    # An empty pull writes nothing.
-    if not records.isEmpty():
-        if spec.resumable:
-            resume_ingest(records, root, spec, year, CursorLog(spark, os.path.join(root, "_cursors")))
-        else:
-            lake.write_snapshot(records, root, spec.name, year)
-    records.unpersist()
+    land_dataset(api, root, spec, year, CursorLog(spark, os.path.join(root, "_cursors")))
 
 
 def landed_raw(spark: SparkSession, root: str, dataset: str, columns: list[str]) -> DataFrame | None:
