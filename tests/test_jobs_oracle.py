@@ -16,6 +16,7 @@ from zipmarts.plans import (
     models_sql,
     quality,
     quality_sql,
+    refresh,
     scans,
     scans_sql,
     transform,
@@ -81,6 +82,7 @@ PERSISTED = [
     (transform.refresh_with_new_pull, "REFRESH_WITH_NEW_PULL_SQL"),
     (transform.annual_refresh, "ANNUAL_REFRESH_SQL"),
     (transform.yearly_ingest_run, "YEARLY_INGEST_2026_SQL"),
+    (refresh.refresh_effect_by_zip, "REFRESH_EFFECT_SQL"),
 ]
 
 

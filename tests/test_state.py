@@ -17,7 +17,8 @@ from zipmarts.plans import staging, transform
 from zipmarts.plans.models import Models
 from zipmarts.schemas import REQUEST_RAW_COLUMNS, raw_schema
 from zipmarts.sources import fs, lake, tables
-from zipmarts.sources.versioned import VersionedTable
+from zipmarts.plans.keyed import lot_table, request_table, typed_lot_versions, typed_request_versions
+from zipmarts.sources.keyed import KeyedTable
 
 
 def _scratch(purpose: str) -> str:
@@ -26,22 +27,23 @@ def _scratch(purpose: str) -> str:
 
 def test_year_by_year_merge_equals_one_build(spark, sf001):
     raw = tables.service_requests(spark, sf001)
-    table = VersionedTable(spark, os.path.join(_scratch("years"), "t"))
+    table = request_table(spark, _scratch("years"))
     years = sorted(r[0] for r in raw.select(try_int("partition_0")).distinct().collect() if r[0] is not None)
     for y in years:
-        transform.incremental_merge(table, raw.where(try_int("partition_0") <= y), transform.typed_request_versions, transform.merge_requests)
+        transform.incremental_merge(table, raw.where(try_int("partition_0") <= y), typed_request_versions)
     stepwise = table.read().select(*staging.REQUEST_COLUMNS)
     assert sorted(rows_of(stepwise)) == sorted(rows_of(Models.from_folder(spark, sf001).stg_311_requests))
     versions = table.versions()
-    transform.incremental_merge(table, raw, transform.typed_request_versions, transform.merge_requests)
+    transform.incremental_merge(table, raw, typed_request_versions)
     assert table.versions() == versions, "merging a year again must change nothing"
 
 
 def test_empty_target_gets_a_full_build(spark, sf001):
     raw = tables.tax_lots(spark, sf001)
-    table = VersionedTable(spark, os.path.join(_scratch("empty"), "t"))
-    table.write(staging.typed_lots(raw).limit(0))
-    transform.incremental_merge(table, raw, staging.typed_lots, transform.merge_lots)
+    table = lot_table(spark, _scratch("empty"))
+    table.merge(typed_lot_versions(raw).limit(0))
+    assert table.read().count() == 0
+    transform.incremental_merge(table, raw, typed_lot_versions)
     assert table.read().count() == Models.from_folder(spark, sf001).stg_pluto.count()
 
 
@@ -175,16 +177,18 @@ def test_stream_upsert_survives_a_failed_batch(spark):
     )
     failures = {"left": 1}
 
-    def merger(target, typed):
-        if target is not None and failures["left"]:
+    table = KeyedTable(spark, os.path.join(root, "table"), "k", ["y", "v"])
+
+    def typer(batch):
+        if table.versions() and failures["left"]:
             failures["left"] -= 1
             raise RuntimeError("made-up failure inside a micro-batch")
-        return upsert(target, typed, "k", ["y", "v"]) if target is not None else latest_per_key(typed, "k", ["y", "v"])
+        return batch
 
     def run():
         return stream_upsert(
             spark, os.path.join(landing, "*"), spark.createDataFrame([], schema).schema,
-            os.path.join(root, "table"), os.path.join(root, "ckpt"), lambda df: df, merger, max_files_per_trigger=1,
+            table, os.path.join(root, "ckpt"), typer, max_files_per_trigger=1,
         )
 
     try:
@@ -197,28 +201,30 @@ def test_stream_upsert_survives_a_failed_batch(spark):
     got = sorted(tuple(r) for r in table.read().collect())
     assert got == [("k1", "2024", "a"), ("k2", "2025", "d"), ("k3", "2025", "c"), ("k4", "2024", "f")]
     before = table.versions()
+    assert before == [1, 2], "one version per micro-batch"
     run()
     assert table.versions() == before, "a rerun with no new files changes nothing"
 
 
-def test_merge_on_read_table_replays_and_compacts(spark):
-    from zipmarts.sources.versioned import MergeOnReadTable
-
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k", ["y"], parts=8)
     schema = "k string, y int, v string"
-    table = MergeOnReadTable(spark, os.path.join(_scratch("mor"), "t"), "k", ["y"], compact_every=2)
-    # Made-up batches; batch 1 carries an older version of k1 that must not win.
-    batches = [
-        [("k1", 2025, "new"), ("k2", 2024, "b")],
-        [("k1", 2024, "old"), ("k3", 2024, "c")],
-        [("k2", 2025, "b2")],
-    ]
-    for i, rows in enumerate(batches):
-        table.add(spark.createDataFrame(rows, schema), i)
-    table.add(spark.createDataFrame(batches[2], schema), 2)
-    want = [("k1", 2025, "new"), ("k2", 2025, "b2"), ("k3", 2024, "c")]
-    assert sorted(tuple(r) for r in table.read().collect()) == want
-    assert table.base.versions() == [2]
-    assert sorted(tuple(r) for r in table.read(upto=0).collect()) == [("k1", 2025, "new"), ("k2", 2024, "b")]
+    # Made-up rows; the second batch has an older version of k01 that must not win.
+    table.merge(spark.createDataFrame([(f"k{i:02d}", 2025, "a") for i in range(60)], schema), version=1)
+    first = set(table.read().inputFiles())
+    delta = spark.createDataFrame([("k01", 2024, "old"), ("k02", 2026, "new")], schema)
+    table.merge(delta, version=2)
+    second = set(table.read().inputFiles())
+    assert 6 <= len(first & second) < len(first) == 8
+    table.merge(delta, version=2)
+    assert set(table.read().inputFiles()) == second and table.versions() == [1, 2]
+    found = {r["k"]: (r["y"], r["v"]) for r in table.read().collect()}
+    assert len(found) == 60 and found["k01"] == (2025, "a") and found["k02"] == (2026, "new")
+    assert {r["v"] for r in table.read(version=1).collect()} == {"a"}
+    table.merge(delta, delta_wins=True)
+    assert {r["k"]: r["v"] for r in table.matching(delta).collect()} == {"k01": "old", "k02": "new"}
+    table.merge(delta.limit(0), version=9)
+    assert table.versions() == [1, 2, 3, 9] and table.read().count() == 60
 
 
 def test_exact_median_matches_numpy_on_skewed_groups(spark):
@@ -276,7 +282,7 @@ def test_the_license_view_shows_snapshots_landed_later(spark, sf0001):
     path = os.path.join(_scratch("landed-licenses"), "raw")
     rows = spark.read.parquet(f"{sf0001}/issued_licenses.parquet")
     rows.where("partition_0 = '2023'").write.parquet(path)
-    view = staging.create_license_view(spark, path, "licenses_landing")
+    view = staging.create_license_view(spark, path, name="licenses_landing")
     first = view.count()
     rows.where("partition_0 = '2024'").write.mode("append").parquet(path)
     assert spark.table("licenses_landing").count() == rows.where("partition_0 in ('2023', '2024')").count() > first
@@ -333,3 +339,36 @@ def test_only_decimal_text_becomes_a_number(spark):
     texts = ["40.7100", "-1e2", ".5", "NaN", "Infinity", "1.5d", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_double("t")).collect()
     assert [r[0] for r in rows] == [40.71, -100.0, 0.5, None, None, None, None, None]
+
+
+def test_a_late_page_fetches_about_one_page_of_rows(spark):
+    from zipmarts.operators.scans import find_range, ordered_slice
+
+    # Made-up rows: every key twice, many on one cursor value, some without a cursor.
+    rows = [(None if i < 30 else f"20{10 + i % 9}-0{i % 7 + 1}-11T00:00:00.000" if i % 3 else "2016-01-01T00:00:00.000", f"k{i:05d}") for i in range(6000)]
+    df = spark.createDataFrame(rows + rows, "u string, k string")
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    for skip in (0, 25, 2990, 5900, 5990, 7000):
+        got = ordered_slice(df, ["u", "k"], None, 50, skip=skip).orderBy("position").collect()
+        assert [(r["u"], r["k"]) for r in got] == ordered[skip : skip + 50]
+        assert [r["position"] for r in got] == list(range(skip + 1, skip + 1 + len(got)))
+    low, high = (find_range(df, ["u", "k"], rank, 50) for rank in (4001, 4050))
+    assert df.where(low.onwards() & high.upto()).distinct().count() <= 150
+
+
+def test_refreshing_again_changes_nothing(spark, sf0001, tmp_path):
+    from zipmarts.plans.refresh import refresh_and_compare
+
+    first = sorted(rows_of(refresh_and_compare(spark, sf0001, str(tmp_path), "2026")))
+    files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(tmp_path) for f in names)
+    before = files()
+    assert sorted(rows_of(refresh_and_compare(spark, sf0001, str(tmp_path), "2026"))) == first
+    assert files() == before and request_table(spark, str(tmp_path)).versions() == [1, 2]
+
+
+def test_text_without_a_day_is_no_date(spark):
+    from zipmarts.functions import try_date, try_timestamp
+
+    # Made up for the test.
+    rows = spark.createDataFrame([("2024",), ("2024-03",), ("2024-3-5",), (" 2024 ",)], "t string").select(try_date("t"), try_timestamp("t")).collect()
+    assert [r[0] is None and r[1] is None for r in rows] == [True, True, False, True]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _ROW = "__row"
 _RANK = "__rank"
+_UNKEYED = "__unkeyed"  # tells rows with a NULL key apart
 _SOURCE = "__source"
 
 
@@ -31,28 +32,21 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_by: list[Column |
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
     ranked = df.select(
         *keys,
+        F.when(null_key, F.monotonically_increasing_id()).alias(_UNKEYED),
         F.struct(
             F.struct(*[o.alias(f"o{i}") for i, o in enumerate(_order_expr(order_by))]).alias(_RANK),
             F.struct(*others).alias(_ROW),
         ).alias("__pick"),
     )
-    null_key = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        null_key = cond if null_key is None else (null_key | cond)
-    keyed = ranked.where(~null_key).groupBy(*keys).agg(F.max("__pick").alias("__pick"))
-    unkeyed = ranked.where(null_key)
-    picked = keyed.unionByName(unkeyed)
+    picked = ranked.groupBy(*keys, _UNKEYED).agg(F.max("__pick").alias("__pick"))
     return picked.select(*keys, *[F.col(f"__pick.{_ROW}.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def high_water_mark(df: DataFrame, column: str) -> DataFrame:
-    """One-row frame with the greatest value of ``column`` (NULL when empty)."""
-    return df.agg(F.max(column).alias(f"max_{column}"))
-
-
 def newer_than(
     source: DataFrame,
     year_column: Column,

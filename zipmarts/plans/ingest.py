@@ -35,7 +35,8 @@ REQUEST_RECORD_COLUMNS = [
     "descriptor", "incident_zip", "borough", "status", "latitude", "longitude", "location",
     "open_data_channel_type", "updated_at",
 ]
-LINEAGE_COLUMNS = ["page_number", "record_index"]
+# Where a landed record came from: page of the pull, response and place in its array.
+LINEAGE_COLUMNS = ["page_number", "page_id", "record_index"]
 
 
 @dataclass(frozen=True)
@@ -280,20 +281,23 @@ def pulled_records(api: DataFrame, dataset_id: str, run_year: str) -> DataFrame
     The key set is the union over all records: each array element is first
     taken as JSON text, its keys are listed on the executors, and only the
     distinct key names reach the driver. Nested values (such as a location
-    object) stay as their JSON text. Adds the lineage columns page_number and
-    record_index.
+    object) stay as their JSON text. Adds the lineage columns; responses
+    without a page_id count as page 0.
     """
     responses = pages.ok_responses(api, dataset_id, run_year)
+    if "page_id" not in responses.columns:
+        responses = responses.withColumn("page_id", F.lit(0).cast("long"))
     is_array = F.json_array_length("body").isNotNull()
     elems = responses.select(
         "page_number",
+        "page_id",
         F.posexplode(F.when(is_array, F.from_json(pages.number_text(F.col("body")), T.ArrayType(T.StringType())))).alias("record_index", "rec"),
     )
     keys = [r["k"] for r in elems.select(F.explode(F.json_object_keys("rec")).alias("k")).distinct().orderBy("k").collect()]
     if not keys:
         return None
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    parsed = elems.select("page_number", F.col("record_index").cast("int").alias("record_index"), F.from_json("rec", schema).alias("r"))
+    parsed = elems.select("page_number", "page_id", F.col("record_index").cast("int").alias("record_index"), F.from_json("rec", schema).alias("r"))
     named = [F.col(f"r.`{k}`").alias(k.lstrip(":")) for k in keys]
     return parsed.select(*named, *LINEAGE_COLUMNS)
 

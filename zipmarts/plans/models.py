@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zipmarts.functions import try_int
 from zipmarts.operators.incremental import latest_per_key
 from zipmarts.plans import marts, staging
-from zipmarts.plans.keyed import incremental_merge, merge_lots, merge_requests, typed_request_versions
+from zipmarts.plans.keyed import incremental_merge, lot_table, request_table, typed_lot_versions, typed_request_versions
 from zipmarts.session import fresh_work_dir
 from zipmarts.sources import tables
 from zipmarts.sources.versioned import VersionedTable
@@ -151,12 +151,8 @@ MODEL_NAMES = [
 # replaced in full) in a fresh folder under the checkpoint root, and read back.
 
 
-def _table(spark: SparkSession, name: str) -> VersionedTable:
-    return VersionedTable(spark, os.path.join(fresh_work_dir(spark, name), name))
-
-
 def _replace_in_full(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    table = _table(spark, name)
+    table = VersionedTable(spark, os.path.join(fresh_work_dir(spark, name), name))
     return table.read(table.write(df))
 
 
@@ -166,16 +162,16 @@ def stg_issued_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_311_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed request table, merged year by year into a versioned table and read back."""
-    table = _table(spark, "stg_311_requests")
-    incremental_merge(table, tables.service_requests(spark, folder), typed_request_versions, merge_requests)
+    """The keyed request table, built in a fresh folder and read back."""
+    table = request_table(spark, fresh_work_dir(spark, "models"))
+    incremental_merge(table, tables.service_requests(spark, folder), typed_request_versions)
     return table.read().select(*staging.REQUEST_COLUMNS)
 
 
 def stg_pluto(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed tax-lot table, merged year by year into a versioned table and read back."""
-    table = _table(spark, "stg_pluto")
-    incremental_merge(table, tables.tax_lots(spark, folder), staging.typed_lots, merge_lots)
+    """The keyed tax-lot table, built in a fresh folder and read back."""
+    table = lot_table(spark, fresh_work_dir(spark, "models"))
+    incremental_merge(table, tables.tax_lots(spark, folder), typed_lot_versions)
     return table.read().select(*staging.LOT_COLUMNS)
 
 

@@ -69,18 +69,21 @@ _SQL_RULES = {
 }
 
 
-def create_license_view(spark: SparkSession, path: str, name: str = "stg_issued_licenses") -> DataFrame:
-    """The staged licenses as a view in SQL over ``path``.
+def create_license_view(spark: SparkSession, *paths: str, name: str = "stg_issued_licenses") -> DataFrame:
+    """The staged licenses as a view in SQL over all rows below ``paths``.
 
     Each use lists the files again, so snapshots that land later show up. A
     column that the files lack now is NULL.
     """
-    present = set(spark.read.parquet(path).columns)
-    columns = [
-        f"{_SQL_RULES[rule].replace('{c}', f'CAST({raw} AS STRING)' if raw in present else 'CAST(NULL AS STRING)')} AS {staged}"
-        for raw, staged, rule in LICENSE_STAGING
-    ]
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{path}`")
+    parts = []
+    for path in paths:
+        present = set(spark.read.parquet(path).columns)
+        columns = [
+            f"{_SQL_RULES[rule].replace('{c}', f'CAST({raw} AS STRING)' if raw in present else 'CAST(NULL AS STRING)')} AS {staged}"
+            for raw, staged, rule in LICENSE_STAGING
+        ]
+        parts.append(f"SELECT {', '.join(columns)} FROM parquet.`{path}`")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {' UNION ALL '.join(parts)}")
     return spark.table(name)
 
 

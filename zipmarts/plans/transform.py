@@ -4,10 +4,10 @@ A ``Warehouse`` lives under one root folder:
 
 * ``stg_issued_licenses`` is a view over every landed license snapshot, so
   snapshots landed later show up without a rebuild;
-* ``stg_311_requests`` and ``stg_pluto`` are keyed versioned tables. A run
-  reads only raw snapshot years above the table's highest ``extract_date``
-  (a missing or empty table gets a full build), merges them by key and
-  writes a new version; keys are never deleted;
+* ``stg_311_requests`` and ``stg_pluto`` are keyed tables. A run reads only raw
+  snapshot years above the table's highest ``extract_date`` (a missing or empty
+  table gets a full build) and merges them by key into the partitions that
+  hold those keys; keys are never deleted;
 * the five marts are rebuilt in full from the staged models on every run
   and written as new versions; all eight models are registered for SQL.
 
@@ -25,15 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zipmarts.functions import try_int
-from zipmarts.operators.incremental import upsert
 from zipmarts.plans import marts, staging
-from zipmarts.plans.keyed import (
-    REQUEST_MERGE_ORDER,
-    incremental_merge,
-    merge_lots,
-    merge_requests,
-    typed_request_versions,
-)
+from zipmarts.plans.keyed import incremental_merge, lot_table, request_table, typed_lot_versions, typed_request_versions
 from zipmarts.plans.ingest import (
     LINEAGE_COLUMNS,
     CursorLog,
@@ -59,8 +52,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.requests = VersionedTable(spark, os.path.join(root, "stg_311_requests"))
-        self.lots = VersionedTable(spark, os.path.join(root, "stg_pluto"))
+        self.requests = request_table(spark, root)
+        self.lots = lot_table(spark, root)
         self.mart_tables = {n: VersionedTable(spark, os.path.join(root, n)) for n in MODEL_NAMES[3:]}
         self.licenses: DataFrame | None = None
 
@@ -69,8 +62,8 @@ class Warehouse:
         self.licenses = staging.stage_licenses(raw_licenses)
         self.licenses.createOrReplaceTempView("stg_issued_licenses")
         return {
-            "stg_311_requests": incremental_merge(self.requests, raw_requests, typed_request_versions, merge_requests),
-            "stg_pluto": incremental_merge(self.lots, raw_lots, staging.typed_lots, merge_lots),
+            "stg_311_requests": incremental_merge(self.requests, raw_requests, typed_request_versions),
+            "stg_pluto": incremental_merge(self.lots, raw_lots, typed_lot_versions),
         }
 
     def staged(self) -> dict[str, DataFrame]:
@@ -150,22 +143,20 @@ def transform_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_requests_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the 2025 request versions into the table built from 2023 and 2024."""
-    table = VersionedTable(spark, os.path.join(fresh_work_dir(spark, "upsert-requests"), "stg_311_requests"))
+    table = request_table(spark, fresh_work_dir(spark, "upsert"))
     raw = tables.service_requests(spark, folder)
-    table.write(merge_requests(None, typed_request_versions(raw.where(F.col("partition_0").isin("2023", "2024")))))
-    delta = typed_request_versions(raw.where(F.col("partition_0") == "2025"))
-    merged = upsert(table.read(), delta, "request_id", REQUEST_MERGE_ORDER, delta_wins=True)
-    return table.read(table.write(merged)).select(*staging.REQUEST_COLUMNS)
+    table.merge(typed_request_versions(raw.where(F.col("partition_0").isin("2023", "2024"))))
+    table.merge(typed_request_versions(raw.where(F.col("partition_0") == "2025")), delta_wins=True)
+    return table.read().select(*staging.REQUEST_COLUMNS)
 
 
 def upsert_tax_lots_by_bbl(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the 2025 lot snapshot into the table built from 2024; lots absent in 2025 stay."""
-    table = VersionedTable(spark, os.path.join(fresh_work_dir(spark, "upsert-lots"), "stg_pluto"))
+    table = lot_table(spark, fresh_work_dir(spark, "upsert"))
     raw = tables.tax_lots(spark, folder)
-    table.write(merge_lots(None, staging.typed_lots(raw.where(F.col("partition_0") == "2024"))))
-    delta = staging.typed_lots(raw.where(F.col("partition_0") == "2025"))
-    merged = upsert(table.read(), delta, "bbl", staging.LOT_ORDER, delta_wins=True)
-    return table.read(table.write(merged)).select(*staging.LOT_COLUMNS)
+    table.merge(typed_lot_versions(raw.where(F.col("partition_0") == "2024")))
+    table.merge(typed_lot_versions(raw.where(F.col("partition_0") == "2025")), delta_wins=True)
+    return table.read().select(*staging.LOT_COLUMNS)
 
 
 _STEP_SCHEMA = T.StructType(
@@ -184,7 +175,7 @@ def year_by_year_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     Each step reads the previous version and writes a new one; the report
     carries per step the keys inserted, the keys replaced and the rows after.
     """
-    table = VersionedTable(spark, os.path.join(fresh_work_dir(spark, "rebuild"), "stg_311_requests"))
+    table = request_table(spark, fresh_work_dir(spark, "rebuild"))
     raw = tables.service_requests(spark, folder)
     year = try_int("partition_0")
     years = [r["y"] for r in raw.select(year.alias("y")).where(F.col("y").isNotNull()).distinct().orderBy("y").collect()]
@@ -201,10 +192,7 @@ def year_by_year_rebuild(spark: SparkSession, folder: str) -> DataFrame:
                 F.count_if(F.col("__known").isNull()).alias("ins"), F.count_if(F.col("__known")).alias("upd")
             ).first()
             inserted, updated = counts["ins"], counts["upd"]
-        merged = merge_requests(None, delta) if target is None else upsert(
-            target, delta, "request_id", REQUEST_MERGE_ORDER, delta_wins=True
-        )
-        v = table.write(merged)
+        v = table.merge(delta, delta_wins=True)
         steps.append((int(y), int(inserted), int(updated), table.read(v).count()))
     return spark.createDataFrame(steps, _STEP_SCHEMA)
 
@@ -234,13 +222,13 @@ def refresh_with_new_pull(spark: SparkSession, folder: str, run_year: str = "202
     """Land the next request pull, merge it into the keyed table, rebuild the complaint mart."""
     root = fresh_work_dir(spark, "refresh")
     store = os.path.join(root, "raw")
-    table = VersionedTable(spark, os.path.join(root, "stg_311_requests"))
+    table = request_table(spark, root)
     base = tables.service_requests(spark, folder)
-    incremental_merge(table, base, typed_request_versions, merge_requests)
+    incremental_merge(table, base, typed_request_versions)
     land_pull(spark, tables.api_pages(spark, folder), tables.dataset_specs(spark, folder), store, REQUESTS_DATASET_ID, run_year)
     landed = landed_raw(spark, store, REQUESTS_DATASET, REQUEST_RAW_COLUMNS)
     if landed is not None:
-        incremental_merge(table, landed, typed_request_versions, merge_requests)
+        incremental_merge(table, landed, typed_request_versions)
     mart = VersionedTable(spark, os.path.join(root, "mart_complaints_by_zip"))
     v = mart.write(marts.complaints_by_zip(table.read().select(*staging.REQUEST_COLUMNS)))
     return mart.read(v)
@@ -273,8 +261,11 @@ def annual_refresh(spark: SparkSession, folder: str, run_date: str = "2026-01-02
     report = wh.run(
         with_landed(lic, landed_raw(spark, store, LICENSES_DATASET, LICENSE_RAW_COLUMNS)).select(*LICENSE_RAW_COLUMNS),
         with_landed(req, landed_raw(spark, store, REQUESTS_DATASET, REQUEST_RAW_COLUMNS)),
-        with_landed(lots, landed_raw(spark, store, LOTS_DATASET, LOT_RAW_COLUMNS)).select(*LOT_RAW_COLUMNS),
+        with_landed(lots, landed_raw(spark, store, LOTS_DATASET, LOT_RAW_COLUMNS)),
     )
+    snapshots = lake.dataset_path(store, LICENSES_DATASET)
+    landed = [snapshots] if fs.has_files(spark, snapshots) else []
+    staging.create_license_view(spark, tables.table_path(folder, "issued_licenses"), *landed)
     results = os.path.join(root, "model_test_results")
     run_model_tests(wh.models()).write.parquet(results)
     tests = spark.read.parquet(results)

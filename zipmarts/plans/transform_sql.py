@@ -12,7 +12,7 @@ from zipmarts.plans.models_sql import (
     ts_sql,
     zip_sql,
 )
-from zipmarts.schemas import LICENSE_RAW_COLUMNS
+from zipmarts.schemas import LICENSE_RAW_COLUMNS, LOT_RAW_COLUMNS
 
 YEAR_BY_YEAR_SQL = f"""
 WITH k AS (SELECT DISTINCT unique_key, {int_sql('partition_0')} AS y FROM service_requests
@@ -107,3 +107,43 @@ s AS (SELECT d.name AS dataset, '2026' AS year,
 SELECT dataset, year, CASE WHEN skip THEN 0 ELSE records END AS records,
        CASE WHEN skip THEN 'skipped' WHEN records > 0 THEN 'loaded' ELSE 'missing' END AS status
 FROM s"""
+
+_LOT_KEYS = [c for c in LOT_RAW_COLUMNS if c != "partition_0"]
+_LOT_TYPE = "[{" + ",".join(f'"{c}":"VARCHAR"' for c in _LOT_KEYS) + "}]"
+
+
+def _zip_measures(when: str, requests: str, licenses: str, lots: str) -> str:
+    return f"""
+c_{when} AS (SELECT zip_code, count(*) AS complaints_{when} FROM {requests} WHERE zip_code IS NOT NULL GROUP BY 1),
+b_{when} AS (SELECT zip_code, count(DISTINCT business_id) AS businesses_{when} FROM {licenses}
+             WHERE license_status = 'Active' AND zip_code IS NOT NULL GROUP BY 1),
+l_{when} AS (SELECT zip_code, CAST(sum(residential_units) AS BIGINT) AS residential_units_{when},
+                    sum(assessed_total_value) AS assessed_value_{when} FROM {lots} WHERE zip_code IS NOT NULL GROUP BY 1)"""
+
+
+REFRESH_EFFECT_SQL = f"""
+WITH {_requests_with_pull()},
+{_LICENSE_PULL.format(dataset='k4mq-7trx', record_type=_LICENSE_TYPE)},
+issued_licenses_all AS (
+  SELECT {', '.join(LICENSE_RAW_COLUMNS)} FROM issued_licenses
+  UNION ALL SELECT {', '.join('rec.' + c for c in _LICENSE_KEYS)}, '2026' FROM le),
+lic_before AS ({STG_ISSUED_LICENSES_SELECT}),
+lic_after AS ({STG_ISSUED_LICENSES_SELECT.replace('FROM issued_licenses', 'FROM issued_licenses_all')}),
+req_before AS (SELECT * FROM req_all WHERE page_number IS NULL QUALIFY row_number() OVER (
+  PARTITION BY request_id ORDER BY extract_date DESC NULLS LAST, updated_at DESC NULLS LAST) = 1),
+tr AS (SELECT max(page_id) AS page_id, body FROM lot_pages WHERE http_status = 200 AND run_year = '2026' AND json_type(body) = 'ARRAY'
+       GROUP BY page_number, cursor_before, body),
+te AS (SELECT page_id, unnest(from_json(body, '{_LOT_TYPE}')) AS rec, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM tr),
+tax_lots_all AS (
+  SELECT {', '.join(LOT_RAW_COLUMNS)}, 0 AS page_id, 0 AS i FROM tax_lots
+  UNION ALL SELECT {', '.join('rec.' + c for c in _LOT_KEYS)}, '2026', page_id, i FROM te),
+lots_before AS ({LOT_TYPED_SELECT} QUALIFY row_number() OVER (PARTITION BY bbl ORDER BY extract_date DESC NULLS LAST) = 1),
+lots_after AS ({LOT_TYPED_SELECT.replace('FROM tax_lots', 'FROM tax_lots_all')}
+  QUALIFY row_number() OVER (PARTITION BY bbl ORDER BY extract_date DESC NULLS LAST, page_id DESC, i DESC) = 1),
+{_zip_measures('before', 'req_before', 'lic_before', 'lots_before')},
+{_zip_measures('after', 'stg_311_requests', 'lic_after', 'lots_after')}
+SELECT zip_code, coalesce(complaints_before, 0) AS complaints_before, coalesce(complaints_after, 0) AS complaints_after,
+       coalesce(businesses_before, 0) AS businesses_before, coalesce(businesses_after, 0) AS businesses_after,
+       residential_units_before, residential_units_after, assessed_value_before, assessed_value_after
+FROM c_before FULL JOIN b_before USING (zip_code) FULL JOIN l_before USING (zip_code)
+  FULL JOIN c_after USING (zip_code) FULL JOIN b_after USING (zip_code) FULL JOIN l_after USING (zip_code)"""

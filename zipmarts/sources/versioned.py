@@ -1,8 +1,8 @@
 """Versioned Parquet tables: each write is a new version folder, never an overwrite.
 
-Plain Parquet has no MERGE and a path must never be overwritten while it is
-being read (Spark would delete the files it is reading). A keyed table is
-therefore a folder of versions; every write goes to its own new folder
+A path must never be overwritten while it is being read (Spark would delete the
+files it is reading). A table that is replaced in full is therefore a folder of
+versions; every write goes to its own new folder
 ``v=<n>-<attempt>`` and counts only once its ``_COMMITTED`` marker exists,
 written after the data. Readers take the highest committed version, so a
 crash mid-write leaves the previous version current, and a retried write
@@ -16,7 +16,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zipmarts.sources import fs
 
@@ -81,70 +80,3 @@ class VersionedTable:
         df.write.parquet(target)
         fs.write_marker(self.spark, os.path.join(target, _MARKER))
         return version
-
-
-class MergeOnReadTable:
-    """A keyed table kept as a compacted base plus the batches added since.
-
-    Each batch lands in its own ``batch=<id>`` folder with dynamic partition
-    overwrite, so adding a batch costs the batch alone and a replayed batch
-    replaces itself. Reading merges the base with the batches after it, the
-    newest row per key winning (``order`` ranks rows, NULLs lowest). Every
-    ``compact_every`` batches the merged result becomes a new base version
-    numbered by the last batch it covers; the base being read is never
-    overwritten.
-    """
-
-    BATCH = "batch"
-
-    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], compact_every: int = 20):
-        self.spark = spark
-        self.path = path
-        self.key = key
-        self.order = order
-        self.compact_every = compact_every
-        self.base = VersionedTable(spark, os.path.join(path, "base"))
-        self.batches_path = os.path.join(path, "batches")
-
-    def _batches(self) -> DataFrame | None:
-        if not fs.has_files(self.spark, self.batches_path):
-            return None
-        return self.spark.read.parquet(self.batches_path)
-
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """The merged table after batch ``upto`` (default: every batch added)."""
-        from zipmarts.operators.incremental import latest_per_key
-
-        covered = [v for v in self.base.versions() if upto is None or v <= upto + 1]
-        base = self.base.read(covered[-1]) if covered else None
-        base_upto = covered[-1] - 1 if covered else -1
-        batches = self._batches()
-        if batches is not None:
-            batches = batches.where(F.col(self.BATCH) > base_upto)
-            if upto is not None:
-                batches = batches.where(F.col(self.BATCH) <= upto)
-            batches = batches.drop(self.BATCH)
-        if base is None and batches is None:
-            return None
-        if base is None:
-            both = batches
-        elif batches is None:
-            return base
-        else:
-            both = base.unionByName(batches.select(*base.columns))
-        return latest_per_key(both, self.key, self.order)
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch of rows; compact when the batch count reaches the interval."""
-        if not rows.isEmpty():
-            (
-                rows.withColumn(self.BATCH, F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.BATCH)
-                .parquet(self.batches_path)
-            )
-        if (batch_id + 1) % self.compact_every == 0 and not self.base.has_version(batch_id + 1):
-            merged = self.read(batch_id)
-            if merged is not None:
-                self.base.write(merged, version=batch_id + 1)

@@ -3,8 +3,8 @@
 ``complaints_by_zip_stream`` keeps three versioned tables in step, one
 version per micro-batch:
 
-* the latest version of every request (only the columns the mart needs),
-  as a merge-on-read table to which each batch adds only its own rows;
+* the latest version of every request (only the columns the mart needs), as
+  a keyed table of which a batch rewrites the partitions it touches;
 * a count per (ZIP, borough, complaint type) of requests whose latest
   version sits in that group;
 * the mart itself, derived from those counts.
@@ -26,7 +26,8 @@ from zipmarts.functions import clean_zip, try_int, try_timestamp
 from zipmarts.operators.incremental import latest_per_key
 from zipmarts.sources import lake
 from zipmarts.sources.pages import PAGE_KEY, explode_records
-from zipmarts.sources.versioned import MergeOnReadTable, VersionedTable
+from zipmarts.sources.keyed import KeyedTable
+from zipmarts.sources.versioned import VersionedTable
 from zipmarts.streaming.ingest import file_stream
 
 GROUP = ["zip_code", "borough", "complaint_type"]
@@ -60,8 +61,8 @@ def mart_from_counts(counts: DataFrame) -> DataFrame:
 class ComplaintsByZip:
     """The three tables behind the streaming complaint mart."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
-        self.latest = MergeOnReadTable(spark, f"{root}/latest_requests", "request_id", ORDER, compact_every)
+    def __init__(self, spark: SparkSession, root: str):
+        self.latest = KeyedTable(spark, f"{root}/latest_requests", "request_id", ORDER)
         self.counts = VersionedTable(spark, f"{root}/group_counts")
         self.mart = VersionedTable(spark, f"{root}/mart_complaints_by_zip")
 
@@ -69,15 +70,13 @@ class ComplaintsByZip:
         version = batch_id + 1
         if self.mart.has_version(version):
             return
-        latest = self.latest.read(upto=batch_id - 1)
         prev_c = [v for v in self.counts.versions() if v < version]
         counts = self.counts.read(prev_c[-1]) if prev_c else None
 
         incoming = latest_per_key(request_versions(batch), "request_id", ORDER)
-        if latest is None:
+        old = self.latest.matching(incoming, batch_id)  # as it was before this batch
+        if old is None:
             old = incoming.limit(0)
-        else:
-            old = latest.join(incoming.select("request_id"), "request_id", "left_semi")
         winners = latest_per_key(old.unionByName(incoming), "request_id", ORDER)
         changed = winners.join(old, [*winners.columns], "left_anti")
         leaving = old.join(changed.select("request_id"), "request_id", "left_semi")
@@ -91,7 +90,7 @@ class ComplaintsByZip:
         )
         if not self.counts.has_version(version):
             self.counts.write(new_counts, version=version)
-        self.latest.add(incoming, batch_id)
+        self.latest.merge(incoming, version)
         self.mart.write(mart_from_counts(self.counts.read(version)), version=version)
 
     def result(self) -> DataFrame | None:
@@ -153,20 +152,18 @@ def windowed_counts_stream(
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 20,
-) -> MergeOnReadTable:
+) -> KeyedTable:
     """Maintain daily counts per ZIP; each batch adds the windows it changed.
 
     In update mode a micro-batch emits the full new count of every window it
     touched, so the newest batch's row wins per (ZIP, window start). The
-    counts live in a merge-on-read table keyed on the window, ranked by
-    batch id, and each batch writes only its changed windows.
+    counts live in a keyed table, ranked by batch id.
     """
-    table = MergeOnReadTable(spark, table_path, "__window_key", ["__seen_in"], compact_every)
+    table = KeyedTable(spark, table_path, "__window_key", ["__seen_in"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         key = F.concat_ws("|", F.col("zip_code"), F.col("window_start").cast("string"))
-        table.add(batch.withColumn("__window_key", key).withColumn("__seen_in", F.lit(batch_id)), batch_id)
+        table.merge(batch.withColumn("__window_key", key).withColumn("__seen_in", F.lit(batch_id)), batch_id + 1)
 
     query = (
         daily_windows(file_stream(spark, source, schema, max_files_per_trigger))
@@ -180,7 +177,7 @@ def windowed_counts_stream(
     return table
 
 
-def windowed_counts(table: MergeOnReadTable) -> DataFrame | None:
+def windowed_counts(table: KeyedTable) -> DataFrame | None:
     """The current daily counts of a windowed-counts table."""
     merged = table.read()
     return None if merged is None else merged.select("zip_code", "window_start", "window_end", "requests")

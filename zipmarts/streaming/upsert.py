@@ -1,11 +1,11 @@
-"""Streaming upserts: fold each micro-batch into a keyed versioned table.
-
-``foreachBatch`` receives each micro-batch as a plain DataFrame; it is typed,
-merged with the table's current version by key (the newest row wins across
-table and batch, so arrival order does not matter) and written as version
-``batch_id + 1``. A replayed batch finds its version already committed and
-changes nothing; the stream's checkpoint lets a restart resume where it
-stopped.
+"""Streaming upserts: fold each micro-batch into a keyed table.
+
+``foreachBatch`` receives each micro-batch as a plain DataFrame; it is typed and
+merged as version ``batch_id + 1``. The newest row per key wins across table
+and batch, so arrival order does not matter, and only the partitions that hold
+keys of the batch are rewritten. A replayed batch finds its version already
+committed and changes nothing; the stream's checkpoint lets a restart resume
+where it stopped.
 """
 
 from __future__ import annotations
@@ -15,78 +15,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from zipmarts.sources.versioned import MergeOnReadTable, VersionedTable
+from zipmarts.sources.keyed import KeyedTable
 from zipmarts.streaming.ingest import file_stream
 
 
-def fold_batches(
-    table: VersionedTable,
-    typer: Callable[[DataFrame], DataFrame],
-    merger: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges each batch into ``table`` as one new version."""
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has_version(version):
-            return
-        committed = [v for v in table.versions() if v < version]
-        target = table.read(committed[-1]) if committed else None
-        table.write(merger(target, typer(batch)), version=version)
-
-    return fold
-
-
 def stream_upsert(
     spark: SparkSession,
     source: str,
     schema: T.StructType,
-    table_path: str,
+    table: KeyedTable,
     checkpoint: str,
     typer: Callable[[DataFrame], DataFrame],
-    merger: Callable[[DataFrame | None, DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
-) -> VersionedTable:
+) -> KeyedTable:
     """Run the upsert stream over everything landed so far, then stop; returns the table."""
-    table = VersionedTable(spark, table_path)
-    query = (
-        file_stream(spark, source, schema, max_files_per_trigger)
-        .writeStream.foreachBatch(fold_batches(table, typer, merger))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table
-
-
-def stream_upsert_batches(
-    spark: SparkSession,
-    source: str,
-    schema: T.StructType,
-    table_path: str,
-    checkpoint: str,
-    typer: Callable[[DataFrame], DataFrame],
-    key: str,
-    order: list[str],
-    compact_every: int = 20,
-    max_files_per_trigger: int | None = None,
-) -> MergeOnReadTable:
-    """The upsert stream for large keyed tables: each micro-batch writes only its own rows.
-
-    Batches land as replay-safe batch folders of a merge-on-read table and
-    are merged with its compacted base when read, so the work per micro-batch
-    grows with the batch, not with the table; every ``compact_every``
-    batches a compaction writes a new base version.
-    """
-    table = MergeOnReadTable(spark, table_path, key, order, compact_every)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        table.add(typer(batch), batch_id)
-
     query = (
         file_stream(spark, source, schema, max_files_per_trigger)
-        .writeStream.foreachBatch(fold)
+        .writeStream.foreachBatch(lambda batch, batch_id: table.merge(typer(batch), version=batch_id + 1) and None)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
