@@ -173,3 +173,29 @@ def test_fingerprints_follow_edits(spark):
     near = texts[1][:300] + "x" + texts[1][301:]
     pairs = edit_fingerprints.near_pairs(_docs(spark, [*texts, near, None]), max_edits=3).collect()
     assert [sorted((p["doc_a"], p["doc_b"])) for p in pairs] == [[1, 6]]
+
+
+def test_documents_linked_by_one_without_an_id_form_a_group(spark):
+    # Made-up words: the middle text is near both others, which are not near each other.
+    words = [f"w{i}" for i in range(80)]
+    middle = " ".join(words)
+    first, last = (" ".join("new" if i in changed else w for i, w in enumerate(words)) for changed in ((10, 20), (50, 60)))
+    sets = [_shingles(t) for t in (first, middle, last)]
+    like = lambda a, b: len(a & b) / len(a | b)
+    assert like(sets[0], sets[1]) >= 0.75 <= like(sets[1], sets[2]) and like(sets[0], sets[2]) < 0.75
+    rows = [(1, first), (None, middle), (2, last), (3, "nothing like them")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 3)]
+
+
+def test_many_texts_are_labelled_a_few_at_a_time(monkeypatch):
+    # Made-up samples of two languages.
+    texts = ["the house and the garden with this thing", "das haus und der garten mit einem ding"] * 40
+    model = language.train(texts, ["en", "de"] * 40)
+    whole = list(model.label([*texts, "", "1 2"]))
+    monkeypatch.setattr(language, "_BLOCK", 200)
+    sizes = []
+    label = language.LanguageModel._label_block
+    monkeypatch.setattr(language.LanguageModel, "_label_block", lambda self, block: sizes.append(sum(map(len, block))) or label(self, block))
+    assert list(model.label([*texts, "", "1 2"])) == whole
+    assert len(sizes) > 10 and max(sizes) <= 200

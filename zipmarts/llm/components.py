@@ -21,5 +21,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         jump = labels.select(F.col("node").alias("mid"), F.col("component").alias("far"))
         new = step.join(jump, "mid").select("node", "old", F.least("mid", "far").alias("component")).checkpoint()
         labels = new.select("node", "component")
-        if not new.where("old <> component").limit(1).count():
+        if new.where("old <> component").isEmpty():
             return labels
+
+
+def extended_components(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``labels`` (node, component) brought up to date with further links.
+
+    Only the components that the links join are looked at again, so the graph
+    stays small however many links were found before.
+    """
+    if labels is None:
+        return connected_components(links)
+    ends = links.join(labels.toDF("a", "of_a"), "a", "left").join(labels.toDF("b", "of_b"), "b", "left")
+    between = ends.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).where("a <> b")
+    moved = connected_components(between)
+    known = labels.join(moved.toDF("component", "to"), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return known.unionAll(moved.join(labels, "node", "left_anti")).checkpoint()

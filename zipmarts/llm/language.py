@@ -92,26 +92,27 @@ class LanguageModel:
         scores = np.stack([np.add.reduceat(w[grams], first) for w in self.weights], axis=1)
         return starts, ends, np.where(self.usable[scripts], scores, scores.min(axis=1, keepdims=True) - 20)
 
-    def label(self, texts: list[str]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
-        """Of each text: its main language, that language's share of the letters, and the spans."""
-        blocks, starts, ends, scores, sizes = [], [], [], [], []
-        begin = total = 0
-        for i, text in enumerate(texts):
-            total += len(text) + 1
-            if total >= _BLOCK or i == len(texts) - 1:
-                blocks.append(texts[begin : i + 1])
-                begin, total = i + 1, 0
-        for block in blocks:
-            offsets = np.cumsum([0] + [len(t) + 1 for t in block])
-            a, b, s = self.word_scores("\n".join(block))
-            owner = np.searchsorted(offsets, a, side="right") - 1
-            starts.append(a - offsets[owner])
-            ends.append(b - offsets[owner])
-            scores.append(s)
-            sizes.append(np.bincount(owner, minlength=len(block)))
-        if not texts:
-            return []
-        start, end, score, size = map(np.concatenate, (starts, ends, scores, sizes))
+    def label(self, texts: list[str]) -> Iterator[tuple[str, float, list[tuple[int, int, str]]]]:
+        """Of each text: its main language, that language's share of the letters, and the spans.
+
+        Texts are labelled in blocks of about _BLOCK characters, one after the
+        other, so that many texts need no more memory than a few.
+        """
+        block, size = [], 0
+        for text in texts:
+            if block and size + len(text) >= _BLOCK:
+                yield from self._label_block(block)
+                block, size = [], 0
+            block.append(text)
+            size += len(text) + 1
+        if block:
+            yield from self._label_block(block)
+
+    def _label_block(self, texts: list[str]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
+        offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
+        start, end, score = self.word_scores("\n".join(texts))
+        owner = np.searchsorted(offsets, start, side="right") - 1
+        start, end, size = start - offsets[owner], end - offsets[owner], np.bincount(owner, minlength=len(texts))
         path = best_path(score, size, self.penalty)
         first = np.concatenate(([0], np.cumsum(size)))
         letters = np.zeros((len(texts), len(self.languages)))
@@ -223,7 +224,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
-            found = model.label(texts) if model else [(UNDETERMINED, 0.0, [])] * len(texts)
+            found = list(model.label(texts)) if model else [(UNDETERMINED, 0.0, [])] * len(texts)
             out = pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
             out["spans"] = [[{"start": a, "end": b, "lang": x} for a, b, x in spans] for spans in out["spans"]]
             out.insert(0, "id", batch["id"].to_numpy())

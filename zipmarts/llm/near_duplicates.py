@@ -3,7 +3,8 @@
 A document is the set of its distinct five-word shingles. Its signature has 32
 symbols of 16 bits in eight chunks of four. Two signatures that differ in at
 most 15 symbols differ in at most one symbol of some chunk, so they share one
-of the four keys that leave out a symbol of that chunk: no such pair is missed.
+of the four keys that leave out a symbol of that chunk: no such pair is missed,
+and of those with a similarity of 0.75 all but one in 45,000.
 
 Links are confirmed on the full sets. Only groups are wanted, so a bucket of
 like documents is first linked to one of its members, a few times with
@@ -19,12 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipmarts.llm.components import connected_components
+from zipmarts.llm.components import extended_components
 
 SHINGLE = 5
 CHUNKS = 8
 LANES = 4
-MAX_DIFFERENT = 2 * CHUNKS - 1
+# Symbols in which two signatures may differ before a pair is given up unseen. Sets with a similarity
+# of 0.75 differ in 8 of 32 on average and in more than 22 once in ten million times.
+MAX_DIFFERENT = 22
 STAR_ROUNDS = 2
 PARITIES = 2048
 SIGNATURE = [f"s{i}" for i in range(CHUNKS)]
@@ -163,14 +166,14 @@ def _few_odd(a: str, b: str, percent: int) -> Column:
     """Whether the parities allow for a link.
 
     Shingles that only one of two sets has flip one cell each. Linked sets have
-    a bounded number of those; four standard deviations are added to the number
+    a bounded number of those; six standard deviations are added to the number
     of unequal cells then expected.
     """
     apart = (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent) / (100 + percent)
     left = F.exp(-2 * apart / PARITIES)
     spread = F.greatest(F.lit(1.0), PARITIES / 4 * (1 - left * left) - apart * left * left)
     unequal = F.aggregate(F.zip_with(f"{a}.odd", f"{b}.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return unequal <= PARITIES / 2 * (1 - left) + 4 * F.sqrt(spread) + 1
+    return unequal <= PARITIES / 2 * (1 - left) + 6 * F.sqrt(spread) + 1
 
 
 def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -179,9 +182,12 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     Shingles are dealt into PARITIES cells; ``odd`` has a bit for each cell with
     an odd number of them.
 
-    A repeated doc_id may bring other texts along; their sets are left out.
+    A repeated doc_id may bring other texts along; their sets are left out. A
+    set that only rows without an id have is found among all of those.
     """
     some = docs.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    if not nodes.where("doc_id is null").isEmpty():
+        some = some.unionAll(docs.where("doc_id is null").select("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -224,21 +230,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = sets.join(buckets.select("set_id").distinct(), "set_id", "left_semi")
     shingles = _shingles_of(docs, nodes).checkpoint()
 
-    links = None
+    components = None
     apart = buckets.withColumn("component", F.col("set_id"))
     for turn in range(STAR_ROUNDS):
         order = F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "component")
         centre = apart.groupBy("key").agg(F.min(order).alias("c")).select("key", "c.set_id", "c.component").toDF("key", "centre", "own")
         pairs = apart.join(centre, "key").where("component <> own")
         pairs = pairs.select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
-        found = _confirmed(pairs, shingles, percent).checkpoint()
-        links = found if links is None else links.unionAll(found)
-        components = connected_components(links)
+        components = extended_components(components, _confirmed(pairs, shingles, percent).checkpoint())
         apart = _still_apart(buckets, components).checkpoint()
 
     pairs = _pairs_across(apart.select("set_id", "component").distinct(), sets, shingles, percent)
-    last = _confirmed(pairs, shingles, percent).checkpoint()
-    components = connected_components(links.unionAll(last))
+    components = extended_components(components, _confirmed(pairs, shingles, percent).checkpoint())
 
     grouped = sets.select("set_id", "doc_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
