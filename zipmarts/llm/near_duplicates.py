@@ -25,11 +25,8 @@ from zipmarts.llm.components import extended_components
 SHINGLE = 5
 CHUNKS = 8
 LANES = 4
-# Symbols in which two signatures may differ before a pair is given up unseen. Sets with a similarity
-# of 0.75 differ in 8 of 32 on average and in more than 22 once in ten million times.
-MAX_DIFFERENT = 22
 STAR_ROUNDS = 2
-PARITIES = 2048
+PARITIES = 512
 SIGNATURE = [f"s{i}" for i in range(CHUNKS)]
 
 _BLOCK = 1_000_000
@@ -152,28 +149,9 @@ def _keys() -> Column:
     return F.explode(F.array(*keys))
 
 
-def _different(a: str, b: str) -> Column:
-    """Number of symbols in which two signatures differ."""
-    total = F.lit(0)
-    for name in SIGNATURE:
-        apart = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
-        for lane in range(LANES):
-            total = total + (F.shiftrightunsigned(apart, 16 * lane).bitwiseAND(F.lit(0xFFFF)) != 0).cast("int")
-    return total
-
-
-def _few_odd(a: str, b: str, percent: int) -> Column:
-    """Whether the parities allow for a link.
-
-    Shingles that only one of two sets has flip one cell each. Linked sets have
-    a bounded number of those; six standard deviations are added to the number
-    of unequal cells then expected.
-    """
-    apart = (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent) / (100 + percent)
-    left = F.exp(-2 * apart / PARITIES)
-    spread = F.greatest(F.lit(1.0), PARITIES / 4 * (1 - left * left) - apart * left * left)
-    unequal = F.aggregate(F.zip_with(f"{a}.odd", f"{b}.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return unequal <= PARITIES / 2 * (1 - left) + 6 * F.sqrt(spread) + 1
+def _least_different(a: str, b: str) -> Column:
+    """A lower bound for the number of shingles that only one of two sets has: each of those flips one parity."""
+    return F.aggregate(F.zip_with(f"{a}.odd", f"{b}.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
 
 
 def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -194,7 +172,7 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             sets = [s for s in shingle_sets(batch["text"].tolist()) if len(s)]
             ids = np.array([_mix(s ^ _ODD).sum() + np.uint64(0) for s in sets], np.uint64)
             ids = _mix(ids + np.array([len(s) for s in sets], np.uint64)).view(np.int64)
-            odd = [np.packbits(np.bincount((s >> np.uint64(53)).astype(np.int64), minlength=PARITIES) & 1).view(np.int64) for s in sets]
+            odd = [np.packbits(np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=PARITIES) & 1).view(np.int64) for s in sets]
             yield pd.DataFrame({"set_id": ids, "shingles": [s.view(np.int64) for s in sets], "odd": odd})
 
     found = some.mapInPandas(run, "set_id long, shingles array<long>, odd array<long>")
@@ -240,7 +218,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         components = extended_components(components, _confirmed(pairs, shingles, percent).checkpoint())
         apart = _still_apart(buckets, components).checkpoint()
 
-    pairs = _pairs_across(apart.select("set_id", "component").distinct(), sets, shingles, percent)
+    pairs = _pairs_across(apart.select("set_id", "component").distinct(), shingles, percent).distinct()
     components = extended_components(components, _confirmed(pairs, shingles, percent).checkpoint())
 
     grouped = sets.select("set_id", "doc_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -255,8 +233,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
-def _pairs_across(apart: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components under the signature distance that can be similar enough.
+def _pairs_across(apart: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that can be similar enough; no others are ruled out.
 
     Similar sets share one of their rarest shingles, even if each leaves out as
     many of the commonest as a link may have in common at least. So documents
@@ -269,13 +247,16 @@ def _pairs_across(apart: DataFrame, sets: DataFrame, shingles: DataFrame, percen
         {"rank": F.row_number().over(own.orderBy("n", "shingle")), "repeated": F.count("*").over(own)}
     )
     place = F.col("size") - F.col("repeated") + F.col("rank")  # shingles found once come first
-    rare = ranked.where(place <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).select("set_id", "shingle")
-    parities = shingles.select("set_id", "odd", F.size("shingles").alias("size"))
-    marked = rare.join(apart, "set_id").join(sets.select("set_id", *SIGNATURE), "set_id").join(parities, "set_id")
+    rare = ranked.withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    marked = rare.select("set_id", "shingle", "size", "place").join(apart, "set_id").join(shingles.select("set_id", "odd"), "set_id")
     a, b = marked.alias("a"), marked.alias("b")
     across = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
-    near = a.join(b, across & (_different("a", "b") <= MAX_DIFFERENT) & _few_odd("a", "b", percent))
-    return near.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+    # At their first common shingle, two sets have at most this one and those behind it in common.
+    most = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    both = F.col("a.size") + F.col("b.size")
+    alike = (most * (100 + percent) >= both * percent) & (_least_different("a", "b") * (100 + percent) <= both * (100 - percent))
+    near = a.join(b, across & alike)
+    return near.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
 
 
 def _still_apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
