@@ -43,6 +43,33 @@ def test_the_short_statement_of_each_family_is_found(spark):
     assert [tuple(r) for r in found] == list(enumerate(licenses.TEMPLATES))
 
 
+def test_versions_kinds_and_other_licences_are_told_apart(spark):
+    stated = {
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "Licensed under the GNU General Public License version 3 or later.": "gpl-3.0",
+        "Released under the GPLv3.": "gpl-3.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "lgpl-2.1",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "The Apache Software License, Version 1.1.": "apache-1.1",
+        "Licensed under CC BY 4.0.": "cc-by-4.0",
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "cc-by-sa-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc-4.0",
+        "Licensed under the Mozilla Public License, version 2.0.": "mpl-2.0",
+        "Licensed under the Eclipse Public License, version 2.0.": None,
+        "Released under the ISC License.": None,
+        "Distributed under the Boost Software License, Version 1.0.": None,
+        "The driver's license was renewed for two years.": None,
+    }
+    wrapped = (
+        "Permission is hereby granted, free of charge, to any person obtaining\n"
+        "a copy of this software and associated documentation files, to deal in\nthe software without restriction."
+    )
+    docs = spark.createDataFrame([*enumerate(stated), (100, f"A title.\n{wrapped}\nThe end.")], "doc_id long, text string")
+    found = {(r["doc_id"], r["paragraph"]): r["license"] for r in licenses.scan(docs).collect()}
+    assert found == {(i, 0): name for i, name in enumerate(stated.values()) if name} | {(100, 1): "mit"}
+
+
 def test_nearest_vectors_reach_the_recall_wanted(spark):
     rng = np.random.default_rng(6)
     points = rng.normal(size=(1200, 16))

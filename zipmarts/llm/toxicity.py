@@ -28,6 +28,7 @@ _WORDS = re.compile(r"[^\W\d_]+").findall
 _CODE = 8  # bytes of a word's code
 WINDOW = 64 * _CODE
 FOLDS = 3
+RATIOS = (6, 12, 25, 50)  # how many times more frequent a telling word is; the training folds choose
 
 
 @lru_cache(1 << 17)
@@ -88,22 +89,46 @@ def _in_documents(docs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
 
 
-def _marks(own: list[bytes], other: list[bytes]) -> bytes:
-    """Codes of all words found in many more documents of ``own`` than of ``other``, the clearest last."""
-    n, m = max(1, len(own)), max(1, len(other))
-    codes, here = _in_documents(own)
-    codes, here = codes[here >= 3], here[here >= 3]
-    known, counts = _in_documents(other)
-    there = np.zeros(len(codes))
-    there[np.isin(codes, known)] = counts[np.isin(known, codes)]
-    share = (here + there) / (n + m)
-    deviation = (here / n - there / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-9)
-    clear = (here / n > 25 * (there + 0.5) / m) & (deviation > 4)
-    return codes[clear][np.argsort(deviation[clear], kind="stable")].tobytes()
-
-
-def _with_dictionaries(bad: list[bytes], good: list[bytes]) -> ToxicityModel:
-    return ToxicityModel(_marks(bad, good), _marks(good, bad), np.zeros(5))
+@dataclass
+class _WordCounts:
+    """In how many of ``n`` toxic and ``m`` ordinary documents each code occurs."""
+
+    codes: np.ndarray
+    toxic: np.ndarray
+    ordinary: np.ndarray
+    n: int
+    m: int
+
+    def marks(self, ratio: float) -> tuple[bytes, bytes]:
+        """Codes of all words found in over ``ratio`` times more of the toxic documents, and of the ordinary ones; the clearest last."""
+        share = (self.toxic + self.ordinary) / (self.n + self.m)
+        spread = np.sqrt(share * (1 - share) * (1 / self.n + 1 / self.m) + 1e-9)
+        found = []
+        for here, n, there, m in ((self.toxic, self.n, self.ordinary, self.m), (self.ordinary, self.m, self.toxic, self.n)):
+            deviation = (here / n - there / m) / spread
+            clear = (here >= 3) & (here / n > ratio * (there + 0.5) / m) & (deviation > 4)
+            found.append(self.codes[clear][np.argsort(deviation[clear], kind="stable")].tobytes())
+        return found[0], found[1]
+
+
+def _count(bad: list[bytes], good: list[bytes]) -> _WordCounts:
+    (a, in_bad), (b, in_good) = _in_documents(bad), _in_documents(good)
+    codes = np.union1d(a, b)
+    toxic, ordinary = np.zeros(len(codes)), np.zeros(len(codes))
+    toxic[np.searchsorted(codes, a)], ordinary[np.searchsorted(codes, b)] = in_bad, in_good
+    return _WordCounts(codes, toxic, ordinary, max(1, len(bad)), max(1, len(good)))
+
+
+def _calibrate(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of a logistic curve through weighted points, and its loss."""
+    beta = np.zeros(5)
+    penalty = np.diag([1e-3, 0.1, 0.1, 0.1, 0.1])
+    for _ in range(25):  # Newton steps
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        slope = x.T @ (w * (y - p)) - penalty @ beta
+        beta = beta + np.linalg.solve((x * (w * p * (1 - p))[:, None]).T @ x + penalty, slope)
+    margin = np.clip(x @ beta, -30, 30) * (2 * y - 1)
+    return beta, float((w * np.log1p(np.exp(-margin))).sum())
 
 
 def train(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityModel:
@@ -112,26 +137,23 @@ def train(toxic: list[str], ordinary: list[str], toxic_share: float) -> Toxicity
     ``toxic_share`` is the share of toxic documents among all labelled ones;
     the score is calibrated to it whatever the mix of the given texts. It is
     calibrated on texts that took no part in the dictionaries they are
-    compressed with.
+    compressed with, and the same texts choose among RATIOS.
     """
     bad, good = [coded(t) for t in toxic], [coded(t) for t in ordinary]
-    x, y = np.zeros((0, 5)), np.zeros(0)
+    folds = []
     for fold in range(FOLDS):
-        part = _with_dictionaries(*([b for i, b in enumerate(docs) if i % FOLDS != fold] for docs in (bad, good)))
-        held = bad[fold::FOLDS], good[fold::FOLDS]
-        x = np.concatenate([x, part.features([*held[0], *held[1]])])
-        y = np.concatenate([y, np.repeat([1.0, 0.0], [len(held[0]), len(held[1])])])
-    model = _with_dictionaries(bad, good)
+        counts = _count(*([b for i, b in enumerate(docs) if i % FOLDS != fold] for docs in (bad, good)))
+        folds.append((counts, bad[fold::FOLDS], good[fold::FOLDS]))
+    y = np.concatenate([np.repeat([1.0, 0.0], [len(b), len(g)]) for _, b, g in folds])
     share = min(max(toxic_share, 1e-4), 1 - 1e-4)
     w = np.where(y == 1, share / max(1, len(toxic)), (1 - share) / max(1, len(ordinary))) * len(y)
-    beta = np.zeros(5)
-    penalty = np.diag([1e-3, 0.1, 0.1, 0.1, 0.1])
-    for _ in range(25):  # Newton steps
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (w * (y - p)) - penalty @ beta
-        beta = beta + np.linalg.solve((x * (w * p * (1 - p))[:, None]).T @ x + penalty, slope)
-    model.weights = beta
-    return model
+    tried = []
+    for ratio in RATIOS:
+        x = np.concatenate([ToxicityModel(*counts.marks(ratio), np.zeros(5)).features([*b, *g]) for counts, b, g in folds])
+        weights, loss = _calibrate(x, y, w)
+        tried.append((loss, ratio, weights))
+    _, ratio, weights = min(tried, key=lambda t: t[:2])
+    return ToxicityModel(*_count(bad, good).marks(ratio), weights)
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, longest: int = 20_000) -> ToxicityModel:
