@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, duck
 from zipmarts.operators.nearest import EARTH_RADIUS_M, nearest_within
-from zipmarts.plans import places, places_sql, reconciliation
+from zipmarts.plans import openings, places, places_sql, reconciliation
 from zipmarts.plans.models import Models
 
 CASES = [
     (places.recovered_request_zips, places_sql.RECOVERED_REQUEST_ZIPS_SQL),
     (places.complaint_hotspot_cells, places_sql.HOTSPOT_CELLS_SQL),
     (places.complaints_at_business_addresses, places_sql.BUSINESS_ADDRESSES_SQL),
+    (places.complaints_by_building_profile, places_sql.BUILDING_PROFILE_SQL),
+    (places.recurring_address_problems, places_sql.RECURRING_PROBLEMS_SQL),
+    (openings.complaints_after_opening, places_sql.AFTER_OPENING_SQL),
     (reconciliation.mart_row_reconciliation, places_sql.ROW_RECONCILIATION_SQL),
 ]
 
@@ -89,3 +92,33 @@ def test_case_and_blanks_of_an_address_do_not_matter(spark):
     requests = spark.createDataFrame([(" 12 elm ST", "MANHATTAN"), ("12 Elm St", None), ("12 Elm St", "Bronx")], "incident_address string, borough string")
     lots = spark.createDataFrame([("12  ELM ST ", "MN", 0, 5.0), ("12 ELM ST", "MN", 1931, None)], "address string, borough string, year_built int, assessed_total_value double")
     assert [tuple(r) for r in places.by_business_address(licenses, requests, lots).collect()] == [("12 ELM ST", "MANHATTAN", 2, 1, 2, 1931, 5.0, 0.5)]
+
+
+def test_a_problem_returns_after_more_than_thirty_days(spark):
+    # Made-up requests: exactly 30 days of silence don't end an episode, a second more does.
+    rows = [
+        ("1 Elm St", "2024-01-01 00:00:00", "2024-01-02 00:00:00"),
+        (" 1  ELM st ", "2024-01-31 00:00:00", "2024-03-01 00:00:01"),
+        ("1 Elm St", "2024-03-01 00:00:01", None),
+        ("1 Elm St", "2024-06-01 00:00:00", "2024-06-02 00:00:00"),
+        ("2 Elm St", "2024-01-01 00:00:00", None),
+        ("2 Elm St", "2024-01-20 00:00:00", None),
+        (None, "2024-01-01 00:00:00", None),
+    ]
+    requests = spark.createDataFrame(rows, "incident_address string, created string, closed string").select(
+        "incident_address", F.lit("Bronx").alias("borough"), F.lit("Noise").alias("complaint_type"),
+        F.col("created").cast("timestamp_ntz").alias("created_at"), F.col("closed").cast("timestamp_ntz").alias("closed_at"),
+    )
+    found = places.recurring_problems(requests).select("address", "requests", "episodes", "returned_after_closing").collect()
+    assert [tuple(r) for r in found] == [("1 ELM ST", 4, 3, 1)]
+
+
+def test_requests_on_the_edges_of_the_years_around_an_opening(spark):
+    # Made-up rows: one license opened on 2022-01-01, another too early to have a whole year before it.
+    at = lambda lat, *times: [(lat, 10.0, t) for t in times]
+    times = ["2021-01-01 00:00:00", "2021-12-31 23:59:59", "2022-01-01 00:00:00", "2022-12-31 23:59:59", "2023-01-01 00:00:00"]
+    requests = spark.createDataFrame([*at(50.0, *times), *at(50.1, times[2])], "latitude double, longitude double, created string")
+    requests = requests.withColumn("created_at", F.col("created").cast("timestamp_ntz"))
+    licenses = spark.createDataFrame([("x", 50.001, 10.0, "2022-01-01"), ("x", 50.001, 10.0, "2021-12-31")], "license_category string, latitude double, longitude double, opened string")
+    found = openings.after_opening(requests, licenses.withColumn("license_created_date", F.col("opened").cast("date"))).collect()
+    assert [tuple(r) for r in found] == [("x", 1, 2, 2, 2, 3, pytest.approx(2 / 3))]

@@ -1,11 +1,11 @@
-"""Complaints by place: ZIPs recovered from nearby lots, hot spots on a map grid, and business addresses."""
+"""Complaints by place: ZIPs recovered from nearby lots, hot spots on a map grid, buildings and addresses."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zipmarts.functions import decode_borough, try_double, try_int
+from zipmarts.functions import decode_borough, try_double, try_int, try_timestamp
 from zipmarts.operators.incremental import latest_per_key
 from zipmarts.operators.nearest import nearest_within, valid_coordinates
 from zipmarts.plans.models import Models
@@ -14,6 +14,8 @@ from zipmarts.plans.staging import active_licenses, stage_licenses
 RECOVERY_RADIUS_M = 100.0
 CELLS_PER_DEGREE = 100
 HOTSPOT_SCORE = 1.96
+LOT_RADIUS_M = 100.0
+EPISODE_DAYS = 30
 
 
 def recover_zips(requests: DataFrame, lots: DataFrame, radius_m: float = RECOVERY_RADIUS_M) -> DataFrame:
@@ -116,3 +118,69 @@ def complaints_at_business_addresses(spark: SparkSession, folder: str) -> DataFr
     requests = latest_per_key(m.raw_requests.select("unique_key", year, "updated_at", "incident_address", "borough"), "unique_key", ["year", "updated_at"])
     lots = m.raw_lots.select("bbl", year, "address", "borough", try_int("yearbuilt").alias("year_built"), try_double("assesstot").alias("assessed_total_value"))
     return by_business_address(active_licenses(stage_licenses(m.raw_licenses)), requests, latest_per_key(lots, "bbl", ["year"]))
+
+
+def building_profiles(requests: DataFrame, lots: DataFrame, radius_m: float = LOT_RADIUS_M) -> DataFrame:
+    """Lots of each land use and decade of building, with the requests nearest to them.
+
+    Requests are counted by spot before the search, and by lot after it, so
+    neither a busy spot nor a busy lot is carried row by row.
+    """
+    located = lots.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
+    spots = requests.groupBy(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).agg(F.count("*").alias("requests"))
+    places = located.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "bbl")
+    found = nearest_within(spots, places, radius_m, "bbl").select("lat", "lon", "place.bbl")
+    complaints = spots.join(found, ["lat", "lon"]).groupBy("bbl").agg(F.sum("requests").alias("complaints"))
+    decade = F.when(F.col("year_built") >= 1, (F.floor(F.col("year_built") / 10) * 10).cast("int"))
+    profiled = located.join(complaints, "bbl", "left").groupBy("land_use_code", decade.alias("built_decade")).agg(
+        F.count("*").alias("lots"),
+        F.sum(F.col("residential_units").cast("long")).alias("residential_units"),
+        F.avg("assessed_total_value").alias("mean_assessed_value"),
+        F.coalesce(F.sum("complaints"), F.lit(0)).alias("complaints"),
+    )
+    return profiled.withColumn("complaints_per_lot", F.col("complaints") / F.col("lots"))
+
+
+def complaints_by_building_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints per lot by land use and building age."""
+    m = Models.from_folder(spark, folder)
+    columns = ("land_use_code", "year_built", "residential_units", "assessed_total_value", "latitude", "longitude")
+    return building_profiles(m.requests("latitude", "longitude"), m.lots(*columns))
+
+
+def recurring_problems(requests: DataFrame) -> DataFrame:
+    """Problems with at least two episodes: the same complaint type at the same address after over EPISODE_DAYS of silence.
+
+    ``requests`` has one row per request. Requests of the same EPISODE_DAYS of
+    the calendar can't be that far apart, so they are first reduced to one row;
+    what is then put in order for a problem grows with its years, not with its
+    requests.
+    """
+    problem = ["address", "borough", "complaint_type"]
+    named = requests.where(F.col("created_at").isNotNull()).select(
+        _plain(F.col("incident_address")).alias("address"), *[_plain(F.col(c)).alias(c) for c in problem[1:]], "created_at", "closed_at"
+    )
+    stretch = F.floor(F.datediff(F.col("created_at").cast("date"), F.lit("1970-01-01").cast("date")) / EPISODE_DAYS)
+    reduced = named.dropna(subset=problem).groupBy(*problem, stretch.alias("stretch")).agg(
+        F.count("*").alias("requests"), F.min("created_at").alias("first"), F.max("created_at").alias("last"),
+        F.max("closed_at").alias("closed"), F.max(F.col("closed_at").isNull()).alias("unclosed"),
+    )
+    in_order = Window.partitionBy(*problem).orderBy("stretch")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    silence = F.col("first") - F.lag("last").over(in_order)
+    begins = F.coalesce(silence > F.expr(f"interval {EPISODE_DAYS} days"), F.lit(True))
+    all_closed = ~F.max("unclosed").over(before) & (F.max("closed").over(before) <= F.col("first"))
+    marked = reduced.select("*", begins.alias("begins"), (begins & F.coalesce(all_closed, F.lit(False))).alias("returned"))
+    return marked.groupBy(*problem).agg(
+        F.sum("requests").alias("requests"), F.count_if("begins").alias("episodes"), F.min("first").alias("first_created_at"),
+        F.max("last").alias("last_created_at"), F.count_if("returned").alias("returned_after_closing"),
+    ).where("episodes >= 2")
+
+
+def recurring_address_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints that came back to the same address, and how often after the city had closed them."""
+    raw = Models.from_folder(spark, folder).raw_requests.select(
+        "unique_key", try_int("partition_0").alias("year"), "updated_at", "incident_address", "borough", "complaint_type",
+        try_timestamp("created_date").alias("created_at"), try_timestamp("closed_date").alias("closed_at"),
+    )
+    return recurring_problems(latest_per_key(raw, "unique_key", ["year", "updated_at"]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from zipmarts.plans.models_sql import borough_sql, double_sql, int_sql, staging_ctes, zip_sql
+from zipmarts.plans.models_sql import borough_sql, double_sql, int_sql, staging_ctes, ts_sql, zip_sql
 
 _VALID = "abs(latitude) <= 90 AND abs(longitude) <= 180"
 
@@ -74,3 +74,55 @@ tc AS (SELECT address, borough, count(*) AS tax_lots, min(y) FILTER (WHERE y > 0
 SELECT l.address, l.borough, businesses, coalesce(complaints, 0) AS complaints, coalesce(tax_lots, 0) AS tax_lots, oldest_year_built,
        assessed_value, coalesce(complaints, 0) / nullif(businesses, 0) AS complaints_per_business
 FROM l LEFT JOIN rc USING (address, borough) LEFT JOIN tc USING (address, borough)"""
+
+
+_DISTANCE = """2 * 6371000 * asin(sqrt(sin(radians(b.latitude - a.latitude) / 2) ** 2
+  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))"""
+
+BUILDING_PROFILE_SQL = f"""
+WITH {staging_ctes()},
+l AS (SELECT * FROM stg_pluto WHERE {_VALID}),
+q AS (SELECT latitude, longitude, count(*) AS n FROM stg_311_requests WHERE {_VALID} GROUP BY 1, 2),
+d AS (SELECT a.latitude, a.longitude, n, bbl, {_DISTANCE} AS m
+      FROM q a JOIN l b ON b.latitude BETWEEN a.latitude - 0.001 AND a.latitude + 0.001),
+o AS (SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY m, bbl) AS rn FROM d WHERE m <= 100),
+c AS (SELECT bbl, sum(n) AS n FROM o WHERE rn = 1 GROUP BY 1)
+SELECT land_use_code, CASE WHEN year_built >= 1 THEN CAST(year_built // 10 * 10 AS INTEGER) END AS built_decade, count(*) AS lots,
+       CAST(sum(residential_units) AS BIGINT) AS residential_units, avg(assessed_total_value) AS mean_assessed_value,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS complaints, coalesce(sum(n), 0) / count(*) AS complaints_per_lot
+FROM l LEFT JOIN c USING (bbl) GROUP BY 1, 2"""
+
+RECURRING_PROBLEMS_SQL = f"""
+WITH r AS (SELECT {_address('incident_address')} AS address, {_address('borough')} AS borough, {_address('complaint_type')} AS complaint_type,
+             {ts_sql('created_date')} AS created_at, {ts_sql('closed_date')} AS closed_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY {int_sql('partition_0')} DESC NULLS LAST, updated_at DESC) AS rn
+        FROM service_requests) WHERE rn = 1),
+s AS (SELECT *, coalesce(created_at - lag(created_at) OVER p > INTERVAL 30 DAY, true) AS begins FROM r
+      WHERE address IS NOT NULL AND borough IS NOT NULL AND complaint_type IS NOT NULL AND created_at IS NOT NULL
+      WINDOW p AS (PARTITION BY address, borough, complaint_type ORDER BY created_at)),
+e AS (SELECT *, sum(begins::INT) OVER (PARTITION BY address, borough, complaint_type ORDER BY created_at) AS episode FROM s),
+g AS (SELECT address, borough, complaint_type, episode, count(*) AS n, min(created_at) AS a, max(created_at) AS b,
+             max(coalesce(closed_at, TIMESTAMP 'infinity')) AS closed FROM e GROUP BY ALL),
+h AS (SELECT *, max(closed) OVER (PARTITION BY address, borough, complaint_type ORDER BY episode
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) <= a AS returned FROM g)
+SELECT address, borough, complaint_type, CAST(sum(n) AS BIGINT) AS requests, count(*) AS episodes, min(a) AS first_created_at,
+       max(b) AS last_created_at, count(*) FILTER (WHERE returned) AS returned_after_closing
+FROM h GROUP BY ALL HAVING count(*) >= 2"""
+
+AFTER_OPENING_SQL = f"""
+WITH {staging_ctes()},
+b AS (SELECT latitude, longitude, created_at FROM stg_311_requests WHERE {_VALID} AND created_at IS NOT NULL),
+t AS (SELECT min(created_at) AS lo, max(created_at) AS hi FROM b),
+l AS (SELECT *, row_number() OVER (PARTITION BY license_number ORDER BY extract_date DESC NULLS LAST) AS rn FROM stg_issued_licenses),
+a AS (SELECT row_number() OVER () AS id, license_category, latitude, longitude, license_created_date::TIMESTAMP AS d FROM l, t
+      WHERE rn = 1 AND {_VALID} AND license_created_date - INTERVAL 365 DAY >= lo AND license_created_date + INTERVAL 365 DAY <= hi),
+n AS (SELECT id, count(*) FILTER (WHERE created_at < d) AS nb, count(*) FILTER (WHERE created_at >= d) AS na
+      FROM a JOIN b ON b.latitude BETWEEN a.latitude - 0.002 AND a.latitude + 0.002
+      WHERE created_at >= d - INTERVAL 365 DAY AND created_at < d + INTERVAL 365 DAY AND {_DISTANCE} <= 200 GROUP BY 1),
+c AS (SELECT d, count(*) FILTER (WHERE created_at < d) AS cb, count(*) FILTER (WHERE created_at >= d) AS ca
+      FROM (SELECT DISTINCT d FROM a) JOIN b ON created_at >= d - INTERVAL 365 DAY AND created_at < d + INTERVAL 365 DAY GROUP BY 1),
+s AS (SELECT license_category, count(*) AS openings, CAST(coalesce(sum(nb), 0) AS BIGINT) AS near_before,
+             CAST(coalesce(sum(na), 0) AS BIGINT) AS near_after, CAST(coalesce(sum(cb), 0) AS BIGINT) AS city_before,
+             CAST(coalesce(sum(ca), 0) AS BIGINT) AS city_after
+      FROM a LEFT JOIN n USING (id) LEFT JOIN c USING (d) GROUP BY 1)
+SELECT *, (near_after / nullif(near_before, 0)) / nullif(city_after / nullif(city_before, 0), 0) AS relative_change FROM s"""
