@@ -38,7 +38,7 @@ SCRIPT_RANGES = {
 }
 FRAME_SHARE = 0.15
 _BUCKETS = 1 << 16
-_BLOCK = 2_000_000
+_BLOCK = 1_000_000
 
 
 @lru_cache(maxsize=1)

@@ -13,7 +13,7 @@ of letters, ordinary words would match the syllables they share with toxic ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from hashlib import blake2b
@@ -31,7 +31,7 @@ FOLDS = 3
 RATIOS = (6, 12, 25, 50)  # how many times more frequent a telling word is; the training folds choose
 
 
-@lru_cache(1 << 17)
+@lru_cache(1 << 16)
 def _code(word: str) -> bytes:
     return blake2b(word.encode(), digest_size=_CODE).digest()
 
@@ -75,11 +75,11 @@ class ToxicityModel:
         windows = max(len(body) / WINDOW, 1)
         return float(np.sqrt(won.sum() / windows)), float(np.sqrt(won.max())), float((won > 2).mean()), float(gains.sum() / windows / 5)
 
-    def features(self, bodies: list[bytes]) -> np.ndarray:
+    def features(self, bodies: Iterable[bytes]) -> np.ndarray:
         return np.array([(1.0, *self.savings(body)) for body in bodies]).reshape(-1, 5)
 
     def scores(self, texts) -> np.ndarray:
-        x = self.features([coded(t) for t in texts])
+        x = self.features(map(coded, texts))  # one coded text at a time
         return 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
 
 
