@@ -29,7 +29,8 @@ STAR_ROUNDS = 2
 PARITIES = 512
 SIGNATURE = [f"s{i}" for i in range(CHUNKS)]
 
-_BLOCK = 1_000_000
+_BLOCK = 250_000
+_PART = 1000  # texts whose sets are held at a time
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(8)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -110,6 +111,13 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return packed.view(np.int64)
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, _PART at a time, so that a batch of long texts needs no more memory than a few."""
+    for batch in batches:
+        for first in range(0, len(batch), _PART):
+            yield batch.iloc[first : first + _PART]
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_id (equal for equal sets) and the signature of every whole text.
 
@@ -117,11 +125,11 @@ def sketches(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = list(shingle_sets(batch["text"].tolist()))
             sizes = np.array([len(s) for s in sets], np.int64)
             some = np.flatnonzero(sizes)
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes}).reset_index(drop=True)
+            out = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n_shingles": sizes})
             out["set_id"] = pd.array([pd.NA] * len(sets), dtype="Int64")
             packed = np.zeros((len(sets), CHUNKS), np.int64)
             if len(some):
@@ -168,7 +176,7 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         some = some.unionAll(docs.where("doc_id is null").select("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [s for s in shingle_sets(batch["text"].tolist()) if len(s)]
             ids = np.array([_mix(s ^ _ODD).sum() + np.uint64(0) for s in sets], np.uint64)
             ids = _mix(ids + np.array([len(s) for s in sets], np.uint64)).view(np.int64)
