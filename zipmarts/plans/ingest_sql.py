@@ -95,3 +95,33 @@ SELECT CAST(attempt AS INTEGER) AS attempt, task,
        CAST(CASE WHEN task = 'ingest' THEN landed WHEN task = 'check_row_counts' AND missing IS NULL THEN held END AS BIGINT) AS records,
        CASE WHEN task = 'check_snapshots' THEN missing END AS missing
 FROM a, (SELECT unnest(['ingest', 'check_snapshots', 'register', 'check_row_counts']) AS task)"""
+
+_RAW_TABLES = {"service_requests": "p2vd-9hcz", "issued_licenses": "k4mq-7trx", "tax_lots": "w8jn-3sue"}
+_LAST_ROWS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, to_json(r) AS rec FROM (SELECT r FROM {t} r WHERE partition_0 = (SELECT max(partition_0) FROM {t}))"
+    for t in _RAW_TABLES
+)
+_DATASET_TABLE = " ".join(f"WHEN '{d}' THEN '{t}'" for t, d in _RAW_TABLES.items())
+
+# Both sides as JSON objects, taken apart into (column, value).
+PULL_DRIFT_SQL = f"""
+WITH b AS ({_LAST_ROWS}),
+p AS (SELECT DISTINCT dataset_id, page_number, cursor_before, body
+      FROM (SELECT * FROM api_pages UNION ALL BY NAME SELECT * FROM lot_pages) WHERE http_status = 200 AND run_year = '2026'),
+a AS (SELECT CASE dataset_id {_DATASET_TABLE} END AS table_name, unnest(from_json(body, '["JSON"]')) AS rec
+      FROM p WHERE json_type(body) = 'ARRAY'),
+s AS (SELECT 'before' AS side, * FROM b UNION ALL SELECT 'after', * FROM a),
+n AS (SELECT table_name, count(*) FILTER (WHERE side = 'before') AS nb, count(*) FILTER (WHERE side = 'after') AS na FROM s GROUP BY 1),
+k AS (SELECT side, table_name, rec, unnest(json_keys(rec)) AS key FROM s),
+v AS (SELECT side, table_name, CASE key WHEN ':updated_at' THEN 'updated_at' ELSE key END AS column_name,
+             json_extract_string(rec, '$."' || key || '"') AS value FROM k WHERE key <> 'partition_0'),
+c AS (SELECT table_name, column_name, count(*) FILTER (WHERE side = 'before') AS rb, count(*) FILTER (WHERE side = 'after') AS ra,
+             count(value) FILTER (WHERE side = 'before') AS vb, count(value) FILTER (WHERE side = 'after') AS va FROM v GROUP BY 1, 2),
+h AS (SELECT table_name, column_name, value, count(*) FILTER (WHERE side = 'before') AS b, count(*) FILTER (WHERE side = 'after') AS a
+      FROM v WHERE value IS NOT NULL GROUP BY 1, 2, 3),
+d AS (SELECT table_name, column_name, sum(abs(b / vb - a / va)) / 2 AS shift FROM h JOIN c USING (table_name, column_name)
+      WHERE vb > 0 AND va > 0 GROUP BY 1, 2)
+SELECT table_name, column_name, CASE WHEN rb = 0 THEN 'new' WHEN ra = 0 THEN 'lost' ELSE 'both' END AS presence,
+       CASE WHEN vb > 0 THEN vb / nb ELSE 0.0 END::DOUBLE AS filled_before, CASE WHEN va > 0 THEN va / na ELSE 0.0 END::DOUBLE AS filled_after,
+       shift AS value_shift
+FROM c JOIN n USING (table_name) LEFT JOIN d USING (table_name, column_name)"""
