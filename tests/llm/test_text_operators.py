@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import struct
 
@@ -199,3 +200,20 @@ def test_many_texts_are_labelled_a_few_at_a_time(monkeypatch):
     monkeypatch.setattr(language.LanguageModel, "_label_block", lambda self, block: sizes.append(sum(map(len, block))) or label(self, block))
     assert list(model.label([*texts, "", "1 2"])) == whole
     assert len(sizes) > 10 and max(sizes) <= 200
+
+
+def test_edited_texts_take_from_the_next_document(spark):
+    # Made-up texts: empty, NULL, longer and shorter than the half that is replaced, beyond the BMP, and rows without an id.
+    texts = {7: "abcdefghij", 2: "", 30: None, 11: "xy", 12: "\U0001f600 fünf Zeichen \U0001f600", 50: "a longer text than the one before it"}
+    docs = spark.createDataFrame([*texts.items(), (None, "abcdefghij"), (None, None)], "doc_id long, text string")
+    rows = edit_fingerprints.compare_with_edited(docs, ranges=3).collect()
+    found = {r["doc_id"]: r for r in rows if r["doc_id"] is not None}
+    ids = sorted(texts)
+    assert sorted(found) == ids
+    for doc_id, after in zip(ids, ids[1:] + ids[:1]):
+        text, following = texts[doc_id] or "", texts[after] or ""
+        half = len(text) // 2
+        changed = text[: len(text) - half] + following[:half]
+        assert (found[doc_id]["n_chars"], found[doc_id]["edited_sha256"]) == (len(text), hashlib.sha256(changed.encode()).hexdigest())
+    alone = sorted((r["n_chars"], r["fingerprint"], r["edited_sha256"], r["near_next"]) for r in rows if r["doc_id"] is None)
+    assert alone == [(0, found[2]["fingerprint"], None, None), (10, found[7]["fingerprint"], None, None)]

@@ -171,11 +171,14 @@ def compare_with_edited(docs: DataFrame, ranges: int | None = None) -> DataFrame
     The next text is that of the next row by doc_id, then text; the last row is
     followed by the first. Rows are dealt out by ranges of doc_id, and the first
     row of each range also goes to the range before it, so that a single shuffle
-    brings all neighbours together. Returns doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next.
+    brings all neighbours together. A row with a NULL doc_id has no place in that
+    order: it gets n_chars and fingerprint, and NULL for what needs a next text.
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited and near_next.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = every.where("doc_id is not null")
     n = ranges or max(2, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     cuts = rows.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.2 / n)
     # As many values as ranges, whatever the number of rows.
@@ -215,7 +218,16 @@ def compare_with_edited(docs: DataFrame, ranges: int | None = None) -> DataFrame
                 last = (part, guest, now)
             yield pd.DataFrame(out, columns=_COLUMNS)
 
-    return dealt.mapInPandas(run, _SCHEMA)
+    return dealt.mapInPandas(run, _SCHEMA).unionAll(every.where("doc_id is null").mapInPandas(_alone, _SCHEMA))
+
+
+def _alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Length and fingerprint of texts without a place among the others."""
+    for batch in batches:
+        classes = [char_classes(text) for text in batch["text"]]
+        prints = [_text_hex(fingerprint(c, embed(c))) for c in classes]
+        rows = [(None, len(text), None, own, None, None, None) for text, own in zip(batch["text"], prints)]
+        yield pd.DataFrame(rows, columns=_COLUMNS)
 
 
 _SCHEMA = (
