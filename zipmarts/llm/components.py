@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """``table`` marked for joins that deal out both sides.
+
+    Spark would else send a table of up to some megabytes through the driver to
+    every executor. Many such joins in turn fill the driver's memory as the
+    tables grow.
+    """
+    return table.hint("merge")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each node of ``links`` (a long, b long) with the smallest node it can reach.
 
@@ -16,10 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")).checkpoint()
     while True:
-        near = both.join(labels.select(F.col("node").alias("b"), "component"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        step = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("mid"))
+        near = both.join(shuffled(labels.select(F.col("node").alias("b"), "component")), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
+        step = labels.join(shuffled(near), "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("mid"))
         jump = labels.select(F.col("node").alias("mid"), F.col("component").alias("far"))
-        new = step.join(jump, "mid").select("node", "old", F.least("mid", "far").alias("component")).checkpoint()
+        new = step.join(shuffled(jump), "mid").select("node", "old", F.least("mid", "far").alias("component")).checkpoint()
         labels = new.select("node", "component")
         if new.where("old <> component").isEmpty():
             return labels
@@ -33,8 +43,8 @@ def extended_components(labels: DataFrame | None, links: DataFrame) -> DataFrame
     """
     if labels is None:
         return connected_components(links)
-    ends = links.join(labels.toDF("a", "of_a"), "a", "left").join(labels.toDF("b", "of_b"), "b", "left")
+    ends = links.join(shuffled(labels.toDF("a", "of_a")), "a", "left").join(shuffled(labels.toDF("b", "of_b")), "b", "left")
     between = ends.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).where("a <> b")
     moved = connected_components(between)
-    known = labels.join(moved.toDF("component", "to"), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-    return known.unionAll(moved.join(labels, "node", "left_anti")).checkpoint()
+    known = labels.join(shuffled(moved.toDF("component", "to")), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return known.unionAll(moved.join(shuffled(labels), "node", "left_anti")).checkpoint()

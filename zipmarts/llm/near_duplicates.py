@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipmarts.llm.components import extended_components
+from zipmarts.llm.components import extended_components, shuffled
 
 SHINGLE = 5
 CHUNKS = 8
@@ -171,7 +171,7 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     A repeated doc_id may bring other texts along; their sets are left out. A
     set that only rows without an id have is found among all of those.
     """
-    some = docs.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    some = docs.join(shuffled(nodes.select("doc_id").distinct()), "doc_id", "left_semi").select("text")
     if not nodes.where("doc_id is null").isEmpty():
         some = some.unionAll(docs.where("doc_id is null").select("text"))
 
@@ -184,7 +184,7 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             yield pd.DataFrame({"set_id": ids, "shingles": [s.view(np.int64) for s in sets], "odd": odd})
 
     found = some.mapInPandas(run, "set_id long, shingles array<long>, odd array<long>")
-    return found.join(nodes.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    return found.join(shuffled(nodes.select("set_id")), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -194,7 +194,7 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
     n_a, n_b = F.size("of_a"), F.size("of_b")
     alike = (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent)
     common = F.size(F.array_intersect("of_a", "of_b"))
-    sized = pairs.join(right, "b").join(left, "a").where(alike).select("a", "b", common.alias("common"), (n_a + n_b).alias("both"))
+    sized = pairs.join(shuffled(right), "b").join(shuffled(left), "a").where(alike).select("a", "b", common.alias("common"), (n_a + n_b).alias("both"))
     return sized.where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent).select("a", "b")
 
 
@@ -212,8 +212,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     keyed = sets.select("set_id", _keys().alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    buckets = keyed.join(shared.select("key"), "key").checkpoint()
-    nodes = sets.join(buckets.select("set_id").distinct(), "set_id", "left_semi")
+    buckets = keyed.join(shuffled(shared.select("key")), "key").checkpoint()
+    nodes = sets.join(shuffled(buckets.select("set_id").distinct()), "set_id", "left_semi")
     shingles = _shingles_of(docs, nodes).checkpoint()
 
     components = None
@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     for turn in range(STAR_ROUNDS):
         order = F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "component")
         centre = apart.groupBy("key").agg(F.min(order).alias("c")).select("key", "c.set_id", "c.component").toDF("key", "centre", "own")
-        pairs = apart.join(centre, "key").where("component <> own")
+        pairs = apart.join(shuffled(centre), "key").where("component <> own")
         pairs = pairs.select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
         components = extended_components(components, _confirmed(pairs, shingles, percent).checkpoint())
         apart = _still_apart(buckets, components).checkpoint()
@@ -229,11 +229,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = _pairs_across(apart.select("set_id", "component").distinct(), shingles, percent).distinct()
     components = extended_components(components, _confirmed(pairs, shingles, percent).checkpoint())
 
-    grouped = sets.select("set_id", "doc_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = sets.select("set_id", "doc_id").join(shuffled(components.withColumnRenamed("node", "set_id")), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = grouped.join(smallest, "component").select("set_id", "component_id")
-    return sketched.select("doc_id", "n_shingles", "set_id").join(by_set, "set_id", "left").select(
+    by_set = grouped.join(shuffled(smallest), "component").select("set_id", "component_id")
+    return sketched.select("doc_id", "n_shingles", "set_id").join(shuffled(by_set), "set_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -248,28 +248,28 @@ def _pairs_across(apart: DataFrame, shingles: DataFrame, percent: int) -> DataFr
     many of the commonest as a link may have in common at least. So documents
     that have no more than a widespread passage in common are never paired.
     """
-    found = apart.join(shingles, "set_id").select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    found = apart.join(shuffled(shingles), "set_id").select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     repeated = found.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("set_id")
-    ranked = found.join(repeated, "shingle").withColumns(
+    ranked = found.join(shuffled(repeated), "shingle").withColumns(
         {"rank": F.row_number().over(own.orderBy("n", "shingle")), "repeated": F.count("*").over(own)}
     )
     place = F.col("size") - F.col("repeated") + F.col("rank")  # shingles found once come first
     rare = ranked.withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
-    marked = rare.select("set_id", "shingle", "size", "place").join(apart, "set_id").join(shingles.select("set_id", "odd"), "set_id")
+    marked = rare.select("set_id", "shingle", "size", "place").join(shuffled(apart), "set_id").join(shuffled(shingles.select("set_id", "odd")), "set_id")
     a, b = marked.alias("a"), marked.alias("b")
     across = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
     # At their first common shingle, two sets have at most this one and those behind it in common.
     most = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     both = F.col("a.size") + F.col("b.size")
     alike = (most * (100 + percent) >= both * percent) & (_least_different("a", "b") * (100 + percent) <= both * (100 - percent))
-    near = a.join(b, across & alike)
+    near = a.join(shuffled(b), across & alike)
     return near.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
 
 
 def _still_apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of buckets that hold more than one component, with their component."""
-    labelled = buckets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    labelled = buckets.join(shuffled(components.withColumnRenamed("node", "set_id")), "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return labelled.join(mixed.select("key"), "key")
+    return labelled.join(shuffled(mixed.select("key")), "key")
