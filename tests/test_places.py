@@ -65,6 +65,26 @@ def test_nearest_place_at_every_latitude(spark, radius):
             assert found[p][1] == pytest.approx(best[0], abs=1e-6)
 
 
+def _most_rows(spark):
+    """The most rows that any operator of the last execution returned."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    execution = store.executionsList().last().executionId()
+    values, nodes = store.executionMetrics(execution), store.planGraph(execution).allNodes()
+    metrics = [m for i in range(nodes.size()) for m in map(nodes.apply(i).metrics().apply, range(nodes.apply(i).metrics().size()))]
+    found = [values.get(m.accumulatorId()) for m in metrics if m.name() == "number of output rows"]
+    return max(int(v.get().replace(",", "")) for v in found if v.isDefined())
+
+
+def test_dense_places_are_not_paired_with_every_point(spark):
+    rng = random.Random(4)
+    spots = [(40 + rng.random() / 2000, 10 + rng.random() / 2000, f"p{i:04d}") for i in range(2000)]  # made-up, within some 50 metres
+    places_ = spark.createDataFrame(spots, "lat double, lon double, name string")
+    points = spark.createDataFrame([(lat + 1e-7, lon) for lat, lon, _ in spots], "lat double, lon double")
+    found = nearest_within(points, places_, 100.0, "name").collect()
+    assert len(found) == 2000 and max(r["distance_m"] for r in found) < 0.02
+    assert _most_rows(spark) <= 9 * 2000  # a row for each cell around a place
+
+
 def test_cells_that_can_not_be_compared_have_no_score(spark):
     def scores(points):
         requests = spark.createDataFrame(points, "latitude double, longitude double")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
+NEARER = (1 / 64, 1 / 16, 1 / 4)  # shares of the radius that are searched first
 
 
 def valid_coordinates(lat: Column, lon: Column) -> Column:
@@ -59,6 +60,24 @@ class Grid:
         return F.flatten(F.transform(F.array(*map(F.lit, (-1, 0, 1))), in_band))
 
 
+def _searched(points: DataFrame, spots: DataFrame, grid: Grid, reach_m: float) -> DataFrame:
+    """``points`` (lat, lon, best) with the nearest place at most ``reach_m`` away where ``best`` was NULL.
+
+    Places are put into all cells around them and gathered by cell, so a point
+    meets them in its own cell as one row, and no pairs are kept or sorted.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+    held = F.struct(lat.alias("lat"), lon.alias("lon"), "place").alias("held")
+    cells = spots.select(F.inline(grid.around(lat, lon)), held).groupBy("band", "cell").agg(F.collect_list("held").alias("held"))
+    # A point that has its place asks in a cell that holds none, of which there are many, so these points stay spread out.
+    unused = -1 - F.pmod(F.xxhash64("lat", "lon"), F.lit(1 << 31))
+    own = F.when(F.col("best").isNull(), grid.cell(lon, grid.cells_in(grid.band(lat)))).otherwise(unused)
+    asked = points.withColumns({"band": grid.band(lat), "cell": own})
+    distances = F.transform("held", lambda s: F.struct(great_circle_m(lat, lon, s["lat"], s["lon"]).alias("distance_m"), s["place"].alias("place")))
+    nearest = F.array_min(F.filter(distances, lambda s: s["distance_m"] <= reach_m))
+    return asked.join(cells, ["band", "cell"], "left").select("lat", "lon", F.coalesce("best", nearest).alias("best"))
+
+
 def nearest_within(points: DataFrame, places: DataFrame, radius_m: float, name: str) -> DataFrame:
     """The place nearest to each point, if one is at most ``radius_m`` away.
 
@@ -68,17 +87,17 @@ def nearest_within(points: DataFrame, places: DataFrame, radius_m: float, name:
     of the place, and distance_m. Repeated points are searched for once and
     of places at one spot only the first by name is compared, so a crowded spot
     costs no more than others.
+
+    The search begins close by and goes farther only for points that have found
+    nothing, so that where places are dense a point is compared with few of them.
     """
-    grid = Grid(radius_m)
     others = [c for c in places.columns if c not in ("lat", "lon", name)]
     spots = places.where(valid_coordinates(F.col("lat"), F.col("lon"))).groupBy("lat", "lon").agg(F.min(F.struct(name, *others)).alias("place"))
-    band = grid.band(F.col("lat"))
-    spots = spots.select(
-        band.alias("band"), grid.cell(F.col("lon"), grid.cells_in(band)).alias("cell"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), "place"
-    )
-    asked = points.where(valid_coordinates(F.col("lat"), F.col("lon"))).select("lat", "lon").distinct()
-    asked = asked.select("lat", "lon", F.inline(grid.around(F.col("lat"), F.col("lon"))))
-    distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
-    near = asked.join(spots, ["band", "cell"]).withColumn("distance_m", distance).where(F.col("distance_m") <= radius_m)
-    best = near.groupBy("lat", "lon").agg(F.min(F.struct("distance_m", "place")).alias("best"))
-    return best.select("lat", "lon", "best.place", "best.distance_m")
+    place_type = spots.schema["place"].dataType.simpleString()
+    found = points.where(valid_coordinates(F.col("lat"), F.col("lon"))).select("lat", "lon").distinct()
+    found = found.withColumn("best", F.lit(None).cast(f"struct<distance_m: double, place: {place_type}>"))
+    for share in NEARER:
+        # Wider cells than needed: rounding can't hide a place at the edge.
+        found = _searched(found, spots, Grid(radius_m * share * 1.01), radius_m * share)
+    found = _searched(found, spots, Grid(radius_m), radius_m)
+    return found.where("best is not null").select("lat", "lon", "best.place", "best.distance_m")
