@@ -222,8 +222,7 @@ def landed_pages_stream(
         for dataset_id, folder in dataset_folders.items():
             recs = explode_records(batch.where(F.col("dataset_id") == dataset_id), PAGE_RECORD_COLUMNS, keep=["run_year"])
             rows = recs.select(*PAGE_RECORD_COLUMNS, F.col("run_year").alias("partition_0"))
-            if not rows.isEmpty():
-                lake.write_snapshots(rows, store, folder, batch_id=f"stream{batch_id:08d}")
+            lake.write_snapshots(rows, store, folder, batch_id=f"stream{batch_id:08d}")  # no rows, no folder
 
     for rows, write, part in ((bad, count_failures, "failures"), (good, land, "records")):
         query = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{part}").trigger(availableNow=True).start()
