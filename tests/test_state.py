@@ -227,6 +227,20 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.versions() == [1, 2, 3, 9] and table.read().count() == 60
 
 
+def test_a_keyed_table_gets_more_partitions_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("zipmarts.sources.keyed.ROWS_PER_PART", 20)
+    table = KeyedTable(spark, str(tmp_path), "k", ["y"], parts=4)
+    batch = lambda first, last, y: spark.createDataFrame([(i, y) for i in range(first, last)], "k long, y int")
+    for _ in range(3):  # the same rows again don't count as growth
+        table.merge(batch(0, 30, 1))
+    assert len(table.read().inputFiles()) == 4
+    table.merge(batch(20, 300, 0))
+    assert len(table.read().inputFiles()) == 16
+    table.merge(batch(299, 301, 2))
+    assert {r["k"]: r["y"] for r in table.read().collect()} == {i: 1 if i < 30 else 2 if i >= 299 else 0 for i in range(301)}
+    assert table.read(version=1).count() == 30 and table.matching(batch(5, 9, 0)).count() == 4
+
+
 def test_exact_median_matches_numpy_on_skewed_groups(spark):
     import numpy as np
     from pyspark.sql import functions as F

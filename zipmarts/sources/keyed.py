@@ -10,6 +10,7 @@ repeated writes therefore never disturb each other. One writer is assumed.
 from __future__ import annotations
 
 import json
+import math
 import os
 import uuid
 
@@ -22,13 +23,14 @@ from zipmarts.sources import fs
 
 PART = "__part"
 _DELTA = "__from_delta"
+ROWS_PER_PART = 1_000_000  # a partition is merged by one task
 
 
 class KeyedTable:
     """One row per ``key`` under ``path``: the greatest by ``order``, NULLs lowest.
 
-    ``parts`` is the number of partitions of a new table; choose it so that one
-    fits into a task. A table keeps the number it was made with.
+    ``parts`` is the number of partitions of a new table. It doubles whenever
+    they would hold more than ROWS_PER_PART rows on average.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], parts: int = 16):
@@ -68,6 +70,18 @@ class KeyedTable:
         parts = [r[0] for r in keys.select(self._part(state["parts"])).distinct().collect()]
         return self._rows(state, parts).join(keys.select(self.key), self.key, "left_semi")
 
+    def _more_parts(self, state: dict, arriving: int) -> int | None:
+        """The number of partitions that the table needs with ``arriving`` more rows; None if it has as many."""
+        # An upper bound, as new rows may replace others; rows are counted only when it is passed.
+        state["most_rows"] = state.get("most_rows", 0 if not state["folders"] else math.inf) + arriving
+        if state["most_rows"] <= state["parts"] * ROWS_PER_PART:
+            return None
+        state["most_rows"] = arriving + (self._rows(state).count() if state["folders"] else 0)
+        parts = state["parts"]
+        while state["most_rows"] > parts * ROWS_PER_PART:
+            parts *= 2
+        return parts if parts > state["parts"] else None
+
     def merge(self, delta: DataFrame, version: int | None = None, delta_wins: bool = False) -> int:
         """Merge ``delta`` as a new version and return its number; no key is deleted.
 
@@ -82,11 +96,18 @@ class KeyedTable:
             return version
         state = self._state(version - 1) or {"schema": delta.schema.jsonValue(), "parts": self.parts, "folders": {}}
         part = self._part(state["parts"])
-        touched = [r[0] for r in delta.select(part).distinct().collect()]  # at most a row per partition
+        arriving = dict(delta.groupBy(part).count().collect())  # at most a row per partition
+        touched = list(arriving)
         if touched:
             rows = delta.withColumn(_DELTA, F.lit(delta_wins))
-            if held := [p for p in touched if str(p) in state["folders"]]:
+            held = [p for p in touched if str(p) in state["folders"]]
+            if parts := self._more_parts(state, sum(arriving.values())):
+                part, held = self._part(parts), [int(p) for p in state["folders"]]
+            if held:
                 rows = self._rows(state, held).withColumn(_DELTA, F.lit(False)).unionByName(rows)
+            if parts:
+                touched = [r[0] for r in rows.select(part).distinct().collect()]
+                state |= {"parts": parts, "folders": {}}
             # Dealt out by partition, so each is merged and written by one task without another shuffle.
             dealt = rows.withColumn(PART, part).repartition(PART)
             merged = latest_per_key(dealt, [PART, self.key], [_DELTA, *self.order]).drop(_DELTA)
