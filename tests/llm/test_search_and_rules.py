@@ -43,6 +43,19 @@ def test_the_short_statement_of_each_family_is_found(spark):
     assert [tuple(r) for r in found] == list(enumerate(licenses.TEMPLATES))
 
 
+
+def test_words_of_a_paragraph_are_taken_once_for_a_condition_and_once_for_the_result(spark, capsys):
+    docs = spark.createDataFrame([(1, "One line here.\n ...\nÜber 2\u00a0Zeilen"), (2, None)], "doc_id long, text string")
+    found = licenses.paragraphs(docs).where(F.array_contains("grams", "one line") | (F.size("grams") > 4))
+    assert [(r["paragraph"], r["grams"]) for r in found.collect()] == [
+        (0, ["one", "line", "here", "one line", "line here"]),
+        (2, ["über", "2", "zeilen", "über 2", "2 zeilen"]),
+    ]
+    sampled = licenses.paragraphs(docs, F.col("text") == " ...").where(F.size("grams") > 4)
+    assert sampled.isEmpty()
+    licenses.paragraphs(docs).where(F.size("grams") > 4).explain()
+    assert capsys.readouterr().out.count("lower(") <= 3
+
 def test_versions_kinds_and_other_licences_are_told_apart(spark):
     stated = {
         "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",

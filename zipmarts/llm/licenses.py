@@ -79,12 +79,13 @@ NAMES = {
 }
 # A version number follows one of these words.
 VERSION = r"(?:version|v|licen[cs]e|gpl|mpl|apache|by|nc|nd|sa|attribution|commercial|alike|derivatives|derivs) ?v?([0-9])(?: ([0-9]))?\b"
+WORD = r"[\p{L}\p{N}]+"
 FEATURES = 1 << 14
 VARIANTS = 60
 
 
 def words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def _pairs(found: Column) -> Column:
@@ -93,16 +94,23 @@ def _pairs(found: Column) -> Column:
     return F.zip_with(F.slice(found, 1, n), F.slice(found, 2, n), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
+def _grams(text: Column) -> Column:
+    """Words and pairs of neighbouring words. The words are bound to a name, or Spark would take them from the text for each mention."""
+    return F.transform(F.array(words(text)), lambda found: F.concat(found, _pairs(found)))[0]
+
+
+def paragraphs(docs: DataFrame, wanted: Column | None = None) -> DataFrame:
     """doc_id, paragraph (from 0), its text and grams. Paragraphs without words are left out.
 
     Each line is a paragraph, but one of 40 to 100 characters that doesn't end a
     sentence goes on in the next line, as in text wrapped at a fixed width.
+    ``wanted``, a condition on text, is tested before words are looked for.
     """
     unwrapped = F.regexp_replace("text", r"(?m)^([^\n]{39,99}[^\s.!?:;])\n(?=\S)", "$1 ")
     lines = docs.select("doc_id", F.posexplode(F.split(unwrapped, "\n")).alias("paragraph", "text"))
-    found = lines.withColumn("words", words(F.col("text"))).where(F.size("words") > 0)
-    return found.select("doc_id", "paragraph", "text", F.concat("words", _pairs(F.col("words"))).alias("grams"))
+    if wanted is not None:
+        lines = lines.where(wanted)
+    return lines.where(F.lower("text").rlike(WORD)).withColumn("grams", _grams(F.col("text")))
 
 
 def license_name(family: Column, text: Column) -> Column:
@@ -134,9 +142,9 @@ def _training_lines(docs: DataFrame, ordinary: int) -> DataFrame:
     own = own.withColumn("words", F.filter("words", missing))
     stated = own.select("label", F.concat("words", _pairs(F.col("words"))).alias("grams"), F.lit(True).alias("made"))
     telling = F.array(*[F.lit(w) for w in ("license", "licensed", "licence", "licenced", "copyright", "permission", "redistribution", "rights reserved")])
-    plain = paragraphs(docs).where(~F.arrays_overlap("grams", telling))
     part = F.pmod(F.xxhash64("text"), F.lit(64)) == 0
-    sample = plain.where(part).select(F.lit(0.0).alias("label"), "grams", F.lit(False).alias("made")).limit(ordinary)
+    plain = paragraphs(docs, part).where(~F.arrays_overlap("grams", telling))
+    sample = plain.select(F.lit(0.0).alias("label"), "grams", F.lit(False).alias("made")).limit(ordinary)
     return stated.unionAll(sample)
 
 
