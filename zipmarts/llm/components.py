@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 50_000
+
 
 def shuffled(table: DataFrame) -> DataFrame:
     """``table`` marked for joins that deal out both sides.
@@ -16,6 +18,15 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def gathered(table: DataFrame) -> DataFrame:
+    """A checkpointed ``table`` in no more partitions than its rows need.
+
+    Every partition writes files of its own whenever the table is dealt out. For
+    a small graph over many partitions they would take far more disk than its rows.
+    """
+    return table.coalesce(1 + table.count() // ROWS_PER_TASK)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each node of ``links`` (a long, b long) with the smallest node it can reach.
 
@@ -24,12 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     quickly. Each round is checkpointed. Returns node and component.
     """
     both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")).checkpoint()
+    both = gathered(both)
+    parts = both.rdd.getNumPartitions()  # there are no more nodes than rows
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")).coalesce(parts).checkpoint()
     while True:
         near = both.join(shuffled(labels.select(F.col("node").alias("b"), "component")), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         step = labels.join(shuffled(near), "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("mid"))
         jump = labels.select(F.col("node").alias("mid"), F.col("component").alias("far"))
-        new = step.join(shuffled(jump), "mid").select("node", "old", F.least("mid", "far").alias("component")).checkpoint()
+        new = step.join(shuffled(jump), "mid").select("node", "old", F.least("mid", "far").alias("component")).coalesce(parts).checkpoint()
         labels = new.select("node", "component")
         if new.where("old <> component").isEmpty():
             return labels
@@ -47,4 +60,4 @@ def extended_components(labels: DataFrame | None, links: DataFrame) -> DataFrame
     between = ends.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).where("a <> b")
     moved = connected_components(between)
     known = labels.join(shuffled(moved.toDF("component", "to")), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-    return known.unionAll(moved.join(shuffled(labels), "node", "left_anti")).checkpoint()
+    return gathered(known.unionAll(moved.join(shuffled(labels), "node", "left_anti")).checkpoint())

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipmarts.llm.components import extended_components, shuffled
+from zipmarts.llm.components import extended_components, gathered, shuffled
 
 SHINGLE = 5
 CHUNKS = 8
@@ -223,11 +223,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         centre = apart.groupBy("key").agg(F.min(order).alias("c")).select("key", "c.set_id", "c.component").toDF("key", "centre", "own")
         pairs = apart.join(shuffled(centre), "key").where("component <> own")
         pairs = pairs.select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
-        components = extended_components(components, _confirmed(pairs, shingles, percent).checkpoint())
+        components = extended_components(components, gathered(_confirmed(pairs, shingles, percent).checkpoint()))
         apart = _still_apart(buckets, components).checkpoint()
 
     pairs = _pairs_across(apart.select("set_id", "component").distinct(), shingles, percent).distinct()
-    components = extended_components(components, _confirmed(pairs, shingles, percent).checkpoint())
+    components = extended_components(components, gathered(_confirmed(pairs, shingles, percent).checkpoint()))
 
     grouped = sets.select("set_id", "doc_id").join(shuffled(components.withColumnRenamed("node", "set_id")), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
