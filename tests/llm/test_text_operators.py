@@ -6,12 +6,13 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from zipmarts.llm import byte_bpe, edit_fingerprints, language, near_duplicates, packing, token_sections, toxicity
-from zipmarts.llm.chunks import SPLIT_PATTERN, ChunkEncoder, lower_words, read_ranks, tokenizer_file
+from zipmarts.llm.chunks import SPLIT_PATTERN, ChunkEncoder, WordEncoder, lower_words, read_ranks, tokenizer_file
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "one two three", "x  y\t z\0", "é́ ߐ 数据 1234", "word " * 5000]
 
@@ -84,6 +85,35 @@ def test_words_cut_from_a_text_have_the_tokens_of_the_whole():
         assert [i for word in lower_words(text) for i in ids(word)] == ids(text)
 
 
+class _CountingTokenizer:
+    """Counts the texts that the tokenizer library is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_columns_of_texts_are_encoded_by_distinct_words_in_few_calls():
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(8)
+    made_up = ["".join(rng.choices("abcdé ", k=200)) for _ in range(300)]
+    counting = _CountingTokenizer(tokenizer)
+    encoder = WordEncoder(counting)
+    small = WordEncoder(tokenizer, remembered=2000)
+    for texts in (made_up[:150], made_up[100:], [*ODD_TEXTS, "a\0b \0 \0\0 c.\0", "İ. É, 3.5 <|endoftext|>."], made_up[:50]):
+        column = pa.array(["not in the slice", *texts])[1:]
+        ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        expected = [struct.pack(f"<{len(x)}I", *x) for x in ids]
+        assert encoder(column).to_pylist() == expected
+        assert small(column).to_pylist() == expected
+    assert len({word for text in made_up for word in text.split()}) > 4000
+    assert counting.texts < 100
+
+
 def test_a_plan_uses_each_piece_once():
     rng = random.Random(5)
     histogram = {rng.randint(1, 512): rng.randint(1, 400) for _ in range(150)}

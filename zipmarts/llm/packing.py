@@ -16,34 +16,34 @@ from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack as pack_ids
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zipmarts.llm.chunks import ChunkEncoder, lower_words
+from zipmarts.llm.chunks import WordEncoder
 
 END_ID = 0
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> ChunkEncoder:
+def _encoder(path: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return WordEncoder(tokenizer)
 
-    def encode_many(texts: list[str]) -> list[bytes]:
-        found = []
-        for i in range(0, len(texts), 1000):
-            for x in tokenizer.encode_batch_fast(texts[i : i + 1000], add_special_tokens=False):
-                ids = x.ids
-                found.append(pack_ids(f"<{len(ids)}I", *ids))
-        return found
 
-    return ChunkEncoder(encode_many, cut=lower_words)
+def _slices(batch: pa.RecordBatch, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``most`` bytes of text, to bound a worker's memory."""
+    size = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    ends = [*(np.flatnonzero(np.diff(size // most)) + 1).tolist(), batch.num_rows]
+    for start, end in zip([0, *ends], ends):
+        if start < end:
+            yield batch.slice(start, end - start)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
@@ -54,20 +54,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) ->
     counts as empty and gives one piece that holds the end id alone.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         end = END_ID.to_bytes(4, "little")
-        for batch in batches:
+        for rows in (part for batch in batches for part in _slices(batch)):
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = (encoder(text) if text else b"") + end
+            for doc_id, found in zip(rows["doc_id"].to_pylist(), encoder(rows["text"])):
+                ids = found.as_py() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            pa.default_memory_pool().release_unused()
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def filling_patterns(lengths: list[int], capacity: int) -> list[tuple[int, ...]]:
